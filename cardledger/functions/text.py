@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from cardledger.functions import rules
 
-# Leading or trailing Unicode white space (tabs, no-break spaces and the like).
-_STRIP = r"(?U)^\s+|\s+$"
-_TRAILING_WS = r"(?U)\s+$"
+# The Unicode White_Space characters: tab to carriage return, space, next line,
+# no-break space, ogham space mark, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+_WS_RANGES = [(0x09, 0x0D), (0x20, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680), (0x2000, 0x200A),
+              (0x2028, 0x2029), (0x202F, 0x202F), (0x205F, 0x205F), (0x3000, 0x3000)]
+WHITESPACE = "".join(chr(c) for lo, hi in _WS_RANGES for c in range(lo, hi + 1))
 # Runs of Unicode white space, the token separator.
 TOKEN_SEPARATOR = r"(?U)\s+"
 # No letter, digit or underscore of any script on either side.
@@ -28,11 +31,12 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), _STRIP, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def rstrip_ws(c: Column | str) -> Column:
-    return F.regexp_replace(_col(c), _TRAILING_WS, "")
+    """Remove trailing Unicode white space."""
+    return F.call_function("rtrim", _col(c), F.lit(WHITESPACE))
 
 
 def tokens(line: Column | str) -> Column:
@@ -110,8 +114,10 @@ def entry_date(month_token: Column, day_token: Column, year: Column) -> Column:
 def payment_flag(description: Column | str) -> Column:
     """True when the upper-cased description contains a payment wording."""
     d = F.upper(F.coalesce(_col(description), F.lit("")))
-    cond = F.lit(False)
-    for w in rules.PAYMENT_WORDS:
+    # A wording that contains another wording adds nothing to the test.
+    words = [w for w in rules.PAYMENT_WORDS if not any(o != w and o in w for o in rules.PAYMENT_WORDS)]
+    cond = d.contains(words[0])
+    for w in words[1:]:
         cond = cond | d.contains(w)
     return cond
 

@@ -71,10 +71,10 @@ def statement_lines(texts: DataFrame) -> DataFrame:
     Keeps every column of ``texts`` except the text itself.
     """
     keep = [c for c in texts.columns if c != "text"]
-    parts = texts.select(*keep, F.posexplode(F.split(F.col("text"), "\n", -1)).alias("_pos", "_part"))
-    return (
-        parts.select(*keep, (F.col("_pos") + 1).cast("int").alias("line_no"), T.strip_ws("_part").alias("line"))
-        .filter(F.col("line") != "")
+    stripped = F.transform(F.split(F.col("text"), "\n", -1), T.strip_ws)
+    parts = texts.select(*keep, F.posexplode(stripped).alias("_pos", "line"))
+    return parts.filter(F.col("line") != "").select(
+        *keep, (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
     )
 
 
@@ -132,29 +132,39 @@ def with_sections(checked: DataFrame) -> DataFrame:
     )
 
 
-def with_entry_fields(sectioned: DataFrame) -> DataFrame:
-    """Dates, raw description, route and category fields of candidate lines."""
+def with_entry_fields(checked: DataFrame) -> DataFrame:
+    """Dates, raw description and payment wording of each line.
+
+    These do not depend on the section, so they are computed before the
+    section window and travel through its shuffle as plain columns.
+    """
     toks = F.col("_toks")
     rest = F.col("_rest")
     raw_desc = F.when(
         F.length(rest) >= F.length("token"),
         T.strip_ws(F.left(rest, F.length(rest) - F.length("token"))),
     ).otherwise(F.lit(""))
-    out = sectioned.withColumns(
+    out = checked.withColumns(
         {
             "trans_date": T.entry_date(F.try_element_at(toks, F.lit(1)), F.try_element_at(toks, F.lit(2)), F.col("year")),
             "post_date": T.entry_date(F.try_element_at(toks, F.lit(3)), F.try_element_at(toks, F.lit(4)), F.col("year")),
             "raw_description": raw_desc,
+            "_printed": T.printed_category(toks),
         }
     )
-    out = out.withColumn(
+    return out.withColumn("_pays", T.payment_flag("raw_description")).drop("_toks", "_rest")
+
+
+def with_route(sectioned: DataFrame) -> DataFrame:
+    """Route each line by section and wording, then cut and rule the charge category."""
+    out = sectioned.withColumn(
         "kind",
-        F.when((F.col("section") == "payments") | T.payment_flag("raw_description"), F.lit("payment")).when(
+        F.when((F.col("section") == "payments") | F.col("_pays"), F.lit("payment")).when(
             F.col("section") == "charges", F.lit("charge")
         ),
     )
     is_charge = F.col("kind") == "charge"
-    out = out.withColumn("printed", F.when(is_charge, T.printed_category(toks)))
+    out = out.withColumn("printed", F.when(is_charge, F.col("_printed")))
     out = out.withColumn(
         "description",
         F.when(is_charge, T.cut_printed("raw_description", "printed")).otherwise(F.col("raw_description")),
@@ -178,7 +188,7 @@ def parsed_lines(texts: DataFrame, default_year: int | None = None, entries_only
     checked = with_line_checks(lines)
     if entries_only:
         checked = checked.filter(F.col("is_marker") | F.col("is_candidate"))
-    return with_entry_fields(with_sections(checked))
+    return with_route(with_sections(with_entry_fields(checked)))
 
 
 def statement_entries(texts: DataFrame, default_year: int | None = None) -> DataFrame:
@@ -219,7 +229,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("amount").isNull(), F.lit("no_amount"))
         .when(F.col("n_tokens") < 6, F.lit("few_tokens"))
-        .when(F.col("_rest").isNull(), F.lit("bad_head"))
+        .when(~F.col("is_candidate"), F.lit("bad_head"))
         .when(F.col("kind").isNull(), F.lit("no_section"))
     )
     return (
