@@ -36,7 +36,7 @@ def strip_ws(c: Column | str) -> Column:
 
 def rstrip_ws(c: Column | str) -> Column:
     """Remove trailing Unicode white space."""
-    return F.call_function("rtrim", _col(c), F.lit(WHITESPACE))
+    return F.call_function("rtrim", F.lit(WHITESPACE), _col(c))
 
 
 def tokens(line: Column | str) -> Column:

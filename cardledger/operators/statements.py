@@ -237,3 +237,17 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         .withColumn("reason", reason)
         .filter(F.col("reason").isNotNull())
     )
+
+
+def charges_of_with_order(entries: DataFrame) -> DataFrame:
+    """Charges with their arrival order (upload time, upload, line) for storing."""
+    return entries.filter(F.col("kind") == "charge").select(
+        "uploaded_at", "doc_id", "line_no", "account_id", *ENTRY_COLUMNS
+    )
+
+
+def payments_of_with_order(entries: DataFrame) -> DataFrame:
+    """Payments with their arrival order (upload time, upload, line) for storing."""
+    return entries.filter(F.col("kind") == "payment").select(
+        "uploaded_at", "doc_id", "line_no", "account_id", *[c for c in ENTRY_COLUMNS if c != "category"]
+    )
