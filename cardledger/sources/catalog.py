@@ -36,6 +36,9 @@ _VALUE_COLUMNS = {
 _TYPES = {
     "entry_id": "BIGINT",
     "account_id": "BIGINT",
+    "seq": "BIGINT",
+    "doc_id": "BIGINT",
+    "line_no": "INT",
     "bank": "STRING",
     "trans_date": "DATE",
     "post_date": "DATE",
@@ -49,8 +52,13 @@ _TYPES = {
 
 
 def ledger_columns(ledger: str) -> list[str]:
-    """Stored column order of a ledger table; ``load_id`` (the partition) is last."""
-    return ["entry_id", "account_id", *_VALUE_COLUMNS[ledger], "stored_at", "row_hash", "load_id"]
+    """Stored column order of a ledger table; ``load_id`` (the partition) is last.
+
+    ``seq`` (batch arrival order) or ``doc_id`` and ``line_no`` (statement
+    line) record where a stored row came from; imported rows have none.
+    """
+    return ["entry_id", "account_id", "seq", "doc_id", "line_no", *_VALUE_COLUMNS[ledger],
+            "stored_at", "row_hash", "load_id"]
 
 
 def value_columns(ledger: str) -> list[str]:
@@ -142,10 +150,10 @@ class LedgerStore:
         return loads.filter((F.col("ledger") == ledger) & (F.col("load_id") == load_id)).limit(1).count() > 0
 
     def write_rows(self, ledger: str, rows: DataFrame, load_id: str) -> None:
-        """Append rows already in ledger layout (without ``load_id``) as one new load."""
-        rows.withColumn("load_id", F.lit(load_id)).select(*ledger_columns(ledger)).write.insertInto(
-            self.table(ledger)
-        )
+        """Append rows in ledger layout as one new load; absent origin columns are null."""
+        cols = [F.col(c) if c in rows.columns else F.lit(None).cast(_TYPES[c]).alias(c)
+                for c in ledger_columns(ledger) if c != "load_id"]
+        rows.select(*cols).withColumn("load_id", F.lit(load_id)).write.insertInto(self.table(ledger))
 
     def import_ledger(self, ledger: str, df: DataFrame, load_id: str = "import") -> int:
         """Bring an existing ledger frame (with ``entry_id``) into the store, adding fingerprints."""
