@@ -149,3 +149,61 @@ def anomaly_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account's fifty most suspicious flagged charges by isolation forest."""
     top, _kpis = anomaly_review(_clean(spark, tables_dir))
     return top
+
+
+# Reference SQL (DuckDB dialect) for the exactly stated anomaly inputs, over
+# views named after the tables. Tests compare the Spark queries with these.
+
+CLEAN_LEDGER_SQL = """
+SELECT * FROM charge_ledger WHERE trans_date IS NOT NULL AND amount IS NOT NULL
+"""
+
+CALENDAR_FEATURES_SQL = """
+SELECT entry_id, CAST(day(trans_date) AS INTEGER) AS day_of_month,
+       CAST(isodow(trans_date) - 1 AS INTEGER) AS day_of_week, CAST(month(trans_date) AS INTEGER) AS month
+FROM charge_ledger WHERE trans_date IS NOT NULL AND amount IS NOT NULL
+"""
+
+LOG_AMOUNT_SQL = """
+SELECT entry_id, CASE WHEN amount > -1 THEN ln(1 + CAST(amount AS DOUBLE)) ELSE 0.0 END AS log_amount
+FROM charge_ledger WHERE trans_date IS NOT NULL AND amount IS NOT NULL
+"""
+
+CATEGORY_MEDIANS_SQL = """
+SELECT account_id, 'category' AS level, category AS group_key,
+       median(CAST(amount AS DOUBLE)) AS median_amount, count(*) AS rows
+FROM charge_ledger
+WHERE trans_date IS NOT NULL AND amount IS NOT NULL AND category IS NOT NULL
+GROUP BY 1, 3
+UNION ALL
+SELECT account_id, 'all', NULL, median(CAST(amount AS DOUBLE)), count(*)
+FROM charge_ledger WHERE trans_date IS NOT NULL AND amount IS NOT NULL
+GROUP BY 1
+"""
+
+CATEGORY_DEVIATION_SQL = """
+WITH c AS (SELECT * FROM charge_ledger WHERE trans_date IS NOT NULL AND amount IS NOT NULL),
+     cat AS (SELECT account_id, category, median(CAST(amount AS DOUBLE)) AS m
+             FROM c WHERE category IS NOT NULL GROUP BY 1, 2),
+     allm AS (SELECT account_id, median(CAST(amount AS DOUBLE)) AS m FROM c GROUP BY 1)
+SELECT c.entry_id, c.account_id, coalesce(cat.m, allm.m) AS cat_median,
+       CAST(c.amount AS DOUBLE) - coalesce(cat.m, allm.m) AS cat_median_delta
+FROM c LEFT JOIN cat ON c.account_id = cat.account_id AND c.category = cat.category
+       JOIN allm ON c.account_id = allm.account_id
+"""
+
+FLAG_BY_CONTAMINATION_SQL = """
+WITH c AS (SELECT * FROM charge_ledger WHERE trans_date IS NOT NULL AND amount IS NOT NULL),
+     big AS (SELECT account_id FROM c GROUP BY 1 HAVING count(*) >= 30),
+     cat AS (SELECT account_id, category, median(CAST(amount AS DOUBLE)) AS m
+             FROM c WHERE category IS NOT NULL GROUP BY 1, 2),
+     allm AS (SELECT account_id, median(CAST(amount AS DOUBLE)) AS m FROM c GROUP BY 1),
+     s AS (SELECT c.entry_id, c.account_id, c.amount,
+                  -abs(CAST(c.amount AS DOUBLE) - coalesce(cat.m, allm.m)) AS raw
+           FROM c LEFT JOIN cat ON c.account_id = cat.account_id AND c.category = cat.category
+                  JOIN allm ON c.account_id = allm.account_id
+           WHERE c.account_id IN (SELECT account_id FROM big)),
+     q AS (SELECT account_id, quantile_cont(raw, 0.03) AS q FROM s GROUP BY 1)
+SELECT s.entry_id, s.account_id, s.amount, s.raw - q.q AS anomaly_score, s.raw - q.q < 0 AS is_anomaly
+FROM s JOIN q USING (account_id)
+"""

@@ -33,3 +33,14 @@ def forecast_spend(spark: SparkSession, tables_dir: str, horizon: int = FC.DEFAU
 def spend_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast every account's monthly spend four months ahead."""
     return forecast_spend(spark, tables_dir, APP_HORIZON)
+
+
+# Reference SQL (DuckDB dialect) for the smoothed monthly series.
+SMOOTHED_SPEND_SQL = """
+WITH m AS (SELECT account_id, CAST(date_trunc('month', trans_date) AS DATE) AS ds,
+                  CAST(sum(amount) AS DOUBLE) AS total
+           FROM charge_ledger WHERE trans_date IS NOT NULL AND amount IS NOT NULL GROUP BY 1, 2)
+SELECT account_id, ds, total,
+       avg(total) OVER (PARTITION BY account_id ORDER BY ds ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS y
+FROM m
+"""

@@ -129,3 +129,110 @@ def duplicate_fingerprint_audit(spark: SparkSession, tables_dir: str) -> DataFra
         .agg(F.count(F.lit(1)).alias("copies"), F.min("entry_id").alias("first_entry_id"))
         .filter(F.col("copies") >= 2)
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the report queries return, over
+# views named after the tables. Tests compare the Spark queries with these.
+
+SPEND_TOTALS_SQL = """
+SELECT account_id, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total_spend, count(*) AS txn_count
+FROM charge_ledger GROUP BY account_id
+"""
+
+PAYMENT_TOTALS_SQL = """
+SELECT account_id, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total_payments, count(*) AS payment_count
+FROM payment_ledger GROUP BY account_id
+"""
+
+MONTHS_COVERED_SQL = """
+SELECT account_id, count(DISTINCT date_trunc('month', trans_date)) AS months_covered
+FROM charge_ledger GROUP BY account_id
+"""
+
+SPEND_VS_PAYMENTS_SQL = """
+WITH c AS (SELECT account_id, sum(amount) AS s FROM charge_ledger GROUP BY 1),
+     p AS (SELECT account_id, sum(amount) AS s FROM payment_ledger GROUP BY 1),
+     a AS (SELECT account_id FROM c UNION SELECT account_id FROM p)
+SELECT a.account_id,
+       CAST(coalesce(c.s, 0) AS DECIMAL(28,2)) AS total_spend,
+       CAST(coalesce(p.s, 0) AS DECIMAL(28,2)) AS total_payments,
+       CAST(coalesce(c.s, 0) - coalesce(p.s, 0) AS DECIMAL(29,2)) AS diff
+FROM a LEFT JOIN c USING (account_id) LEFT JOIN p USING (account_id)
+"""
+
+DASHBOARD_KPIS_SQL = """
+WITH c AS (SELECT account_id, sum(amount) AS s, count(*) AS n,
+                  count(DISTINCT date_trunc('month', trans_date)) AS m
+           FROM charge_ledger GROUP BY 1),
+     p AS (SELECT account_id, sum(amount) AS s FROM payment_ledger GROUP BY 1),
+     a AS (SELECT account_id FROM c UNION SELECT account_id FROM p)
+SELECT a.account_id,
+       CAST(coalesce(c.s, 0) AS DECIMAL(28,2)) AS total_spend,
+       coalesce(c.n, 0) AS txn_count,
+       CAST(coalesce(p.s, 0) AS DECIMAL(28,2)) AS total_payments,
+       coalesce(c.m, 0) AS months_covered,
+       CAST(coalesce(c.s, 0) - coalesce(p.s, 0) AS DECIMAL(29,2)) AS diff
+FROM a LEFT JOIN c USING (account_id) LEFT JOIN p USING (account_id)
+"""
+
+MONTHLY_TREND_SQL = """
+SELECT account_id, strftime(trans_date, '%Y-%m') AS month,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS spend
+FROM charge_ledger WHERE trans_date IS NOT NULL GROUP BY 1, 2
+"""
+
+CATEGORY_BREAKDOWN_SQL = """
+SELECT account_id, category, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS spend
+FROM charge_ledger WHERE category IS NOT NULL GROUP BY 1, 2
+"""
+
+MONTHLY_SPEND_SQL = """
+SELECT account_id, CAST(date_trunc('month', trans_date) AS DATE) AS month,
+       CAST(sum(coalesce(amount, 0)) AS DECIMAL(28,2)) AS total_spend
+FROM charge_ledger GROUP BY 1, 2
+"""
+
+CATEGORY_SPEND_SQL = """
+SELECT account_id, coalesce(nullif(trim(category, ' '), ''), 'Uncategorized') AS category,
+       CAST(sum(coalesce(amount, 0)) AS DECIMAL(28,2)) AS total_spend
+FROM charge_ledger GROUP BY 1, 2
+"""
+
+TOP_MERCHANTS_SQL = """
+SELECT account_id, CAST(rank AS INTEGER) AS rank, merchant_hint, total_spend, txn_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY account_id
+                               ORDER BY total_spend DESC, txn_count DESC, merchant_hint) AS rank
+  FROM (SELECT account_id, left(coalesce(description, ''), 80) AS merchant_hint,
+               CAST(sum(coalesce(amount, 0)) AS DECIMAL(28,2)) AS total_spend, count(*) AS txn_count
+        FROM charge_ledger GROUP BY 1, 2))
+WHERE rank <= 200
+"""
+
+ACCOUNT_MONTHLY_CATEGORY_SPEND_SQL = """
+SELECT account_id, CAST(date_trunc('month', trans_date) AS DATE) AS month,
+       coalesce(nullif(trim(category, ' '), ''), 'Uncategorized') AS category,
+       CAST(sum(coalesce(amount, 0)) AS DECIMAL(28,2)) AS total_spend, count(*) AS txn_count
+FROM charge_ledger GROUP BY 1, 2, 3
+"""
+
+MONTHLY_SPEND_VS_PAYMENTS_SQL = """
+WITH t AS (
+  SELECT account_id, CAST(date_trunc('month', trans_date) AS DATE) AS month, amount, true AS is_charge
+  FROM charge_ledger
+  UNION ALL
+  SELECT account_id, CAST(date_trunc('month', trans_date) AS DATE), amount, false FROM payment_ledger)
+SELECT account_id, month,
+       CAST(coalesce(sum(CASE WHEN is_charge THEN amount END), 0) AS DECIMAL(28,2)) AS spend,
+       CAST(coalesce(sum(CASE WHEN NOT is_charge THEN amount END), 0) AS DECIMAL(28,2)) AS payments,
+       CAST(coalesce(sum(CASE WHEN is_charge THEN amount END), 0)
+            - coalesce(sum(CASE WHEN NOT is_charge THEN amount END), 0) AS DECIMAL(29,2)) AS diff
+FROM t GROUP BY 1, 2
+"""
+
+RECENT_TRANSACTIONS_POSITIONS_SQL = """
+SELECT account_id,
+       CAST(row_number() OVER (PARTITION BY account_id ORDER BY trans_date DESC NULLS FIRST, entry_id DESC)
+            AS INTEGER) AS position,
+       entry_id
+FROM charge_ledger
+"""
