@@ -1,0 +1,51 @@
+import os
+
+import duckdb
+import pytest
+
+from cardledger.plans import statements
+
+from brute_parser import parse, year_of
+
+
+def _texts(tables_dir):
+    con = duckdb.connect()
+    rows = con.execute(
+        f"""
+        SELECT u.doc_id, coalesce(string_agg(coalesce(p.page_text, ''), chr(10) ORDER BY p.page_no), '')
+        FROM read_parquet('{tables_dir}/statement_uploads.parquet') u
+        LEFT JOIN read_parquet('{tables_dir}/statement_pages.parquet') p USING (doc_id)
+        GROUP BY u.doc_id
+        """
+    ).fetchall()
+    return dict(rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_text_scan_matches(spark, data_root, scale):
+    tables_dir = os.path.join(data_root, scale)
+    want = _texts(tables_dir)
+    got = {r.doc_id: r.text for r in statements.statement_text_scan(spark, tables_dir).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_entries_match_brute_force(spark, data_root, scale):
+    tables_dir = os.path.join(data_root, scale)
+    want = set()
+    for doc_id, text in _texts(tables_dir).items():
+        for line_no, kind, td, pdate, desc, cat, amount in parse(text, 2031):
+            want.add((doc_id, line_no, kind, td, pdate, desc, cat, amount))
+    got = {
+        (r.doc_id, r.line_no, r.kind, r.trans_date, r.post_date, r.description, r.category, r.amount)
+        for r in statements.combine_statements(spark, tables_dir, default_year=2031).collect()
+    }
+    assert len(got) == len(want)
+    assert got == want
+
+
+def test_years_match_brute_force(spark, data_root):
+    tables_dir = os.path.join(data_root, "odd")
+    want = {d: year_of(t, 2031) for d, t in _texts(tables_dir).items()}
+    got = {r.doc_id: (r.year, r.found) for r in statements.statement_year(spark, tables_dir, 2031).collect()}
+    assert got == want
