@@ -7,11 +7,13 @@ huge account costs no more than a small one. One ``applyInPandas`` call per
 account builds the trees with NumPy; each tree draws ``min(subsample, n)``
 rows of the pool without replacement (Liu, Ting and Zhou, 2008).
 
-Score: rows are salted into ``ceil(n / rows_per_task)`` slices per account
-and the account's forest is copied to each slice; a cogroup of rows and
-forest per (account, slice) computes path lengths. No task ever holds more
-than ``rows_per_task`` rows of one account, and the ledger never reaches the
-driver.
+Score: an account of at most ``rows_per_task`` rows is pooled, fitted and
+scored inside one grouped task, so its trees never leave that task. A larger
+account is fitted once on its pool; its rows are salted into
+``ceil(n / rows_per_task)`` slices and the trees are copied to each slice; a
+cogroup of rows and trees per (account, slice) computes path lengths. No task
+ever holds more than ``rows_per_task`` rows of one account, and the ledger
+never reaches the driver.
 """
 
 from __future__ import annotations
@@ -69,31 +71,32 @@ def grow_forest(x: np.ndarray, n_trees: int, psi: int, rng: np.random.Generator)
     threshold = np.zeros(n_trees * nodes)
     size = np.zeros(n_trees * nodes, dtype=np.int32)
     for level in range(depth + 1):
+        # Active samples in (tree, node) order, so each node's samples are one segment.
         idx = np.flatnonzero(active)
         key = tree_of[idx] * nodes + node[idx]
         order = np.argsort(key, kind="stable")
-        sorted_key = key[order]
-        starts = np.flatnonzero(np.r_[True, sorted_key[1:] != sorted_key[:-1]])
-        here = sorted_key[starts]
-        counts = np.diff(np.r_[starts, sorted_key.size])
+        idx, key = idx[order], key[order]
+        starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+        here = key[starts]
+        counts = np.diff(np.r_[starts, key.size])
         size[here] = counts
         if level == depth:
             break
-        xa = xs[idx]
-        lo = np.minimum.reduceat(xa[order], starts, axis=0)
-        hi = np.maximum.reduceat(xa[order], starts, axis=0)
+        xo = xs[idx]
+        lo = np.minimum.reduceat(xo, starts, axis=0)
+        hi = np.maximum.reduceat(xo, starts, axis=0)
         spread = hi > lo
         can = (counts >= 2) & spread.any(axis=1)
         draw = rng.random((here.size, n_feat))
         draw[~spread] = -1.0
         f = draw.argmax(axis=1)
-        pick_rows = np.arange(here.size)
-        t = lo[pick_rows, f] + rng.random(here.size) * (hi[pick_rows, f] - lo[pick_rows, f])
+        seg = np.arange(here.size)
+        t = lo[seg, f] + rng.random(here.size) * (hi[seg, f] - lo[seg, f])
         feature[here[can]] = f[can]
         threshold[here[can]] = t[can]
         f_of = feature[key]
         moving = f_of >= 0
-        go_left = xa[np.arange(xa.shape[0]), np.maximum(f_of, 0)] <= threshold[key]
+        go_left = xo[np.arange(xo.shape[0]), np.maximum(f_of, 0)] <= threshold[key]
         local = node[idx]
         child = np.where(go_left, 2 * local + 1, 2 * local + 2)
         node[idx[moving]] = child[moving]
@@ -170,24 +173,52 @@ def score_slice(features: list[str]):
     return score
 
 
+def fit_and_score(features: list[str], n_trees: int = N_TREES, subsample: int = SUBSAMPLE, seed: int = SEED):
+    """A grouped-map function for an account small enough for one task: pool, fit and score in place."""
+    fit = fit_forest(features, n_trees, subsample, seed)
+    score = score_slice(features)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pool = pdf.sort_values(["_h", "entry_id"]).head(n_trees * subsample)
+        return score(pdf, fit(pool))
+
+    return run
+
+
 def raw_scores(feats: DataFrame, features: list[str], groups: DataFrame, by: list[str],
                n_trees: int = N_TREES, subsample: int = SUBSAMPLE, seed: int = SEED,
                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Raw isolation scores ``raw`` of every row of the eligible ``groups`` (with row count ``n``)."""
-    rows = join_small(feats.select("entry_id", *by, *features), groups.select(*by, "n"), by)
+    """Raw isolation scores ``raw`` of every row of the eligible ``groups`` (with row count ``n``).
+
+    Groups of at most ``rows_per_task`` rows are fitted and scored inside one
+    grouped task each, so their trees never leave the task. Larger groups fit
+    on their bounded pool and are scored slice by slice through a cogroup with
+    a copy of their trees per slice.
+    """
+    rows = join_small(feats.select("entry_id", *by, *features), groups.select(*by, "n"), by).withColumn(
+        "_h", F.xxhash64(F.col("entry_id"), F.lit(seed))
+    )
+    small = rows.filter(F.col("n") <= rows_per_task).select("entry_id", *by, *features, "_h")
+    scored_small = small.groupBy(*by).applyInPandas(
+        fit_and_score(features, n_trees, subsample, seed), "entry_id BIGINT, raw DOUBLE"
+    )
+    large = rows.filter(F.col("n") > rows_per_task)
     pool = top_per_group(
-        rows.withColumn("_h", F.xxhash64(F.col("entry_id"), F.lit(seed))),
-        by, [F.col("_h"), F.col("entry_id")], n_trees * subsample, name="_pick",
+        large, by, [F.col("_h"), F.col("entry_id")], n_trees * subsample, name="_pick",
     ).select(*by, *features)
     forest = pool.groupBy(*by).applyInPandas(fit_forest(features, n_trees, subsample, seed), FOREST_SCHEMA)
-    slices = groups.select(*by, F.ceil(F.col("n") / F.lit(rows_per_task)).cast("int").alias("_slices"))
-    salted_rows = rows.withColumn("_slice", F.pmod(F.xxhash64("entry_id"), F.ceil(F.col("n") / F.lit(rows_per_task))).cast("int"))
+    slices = groups.filter(F.col("n") > rows_per_task).select(
+        *by, F.ceil(F.col("n") / F.lit(rows_per_task)).cast("int").alias("_slices")
+    )
+    salted_rows = large.withColumn(
+        "_slice", F.pmod(F.xxhash64("entry_id"), F.ceil(F.col("n") / F.lit(rows_per_task))).cast("int")
+    )
     salted_forest = join_small(forest, slices, by).withColumn(
         "_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
     ).drop("_slices")
-    scored = (
+    scored_large = (
         salted_rows.groupBy(*by, "_slice")
         .cogroup(salted_forest.groupBy(*by, "_slice"))
         .applyInPandas(score_slice(features), "entry_id BIGINT, raw DOUBLE")
     )
-    return scored
+    return scored_small.unionByName(scored_large)

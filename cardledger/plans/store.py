@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cardledger.functions.fingerprint import row_fingerprint
 from cardledger.operators import statements as S
 from cardledger.operators import store as ST
-from cardledger.session import scratch_path
+from cardledger.session import checkpoint_dir, scratch_path
 from cardledger.sources import tables
 from cardledger.sources.catalog import LedgerStore
 
@@ -106,8 +106,14 @@ def batch_save_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def save_statements(store: LedgerStore, entries: DataFrame) -> DataFrame:
-    """Upsert parsed statement entries into both ledgers in upload order; report counts."""
+    """Upsert parsed statement entries into both ledgers in upload order; report counts.
+
+    The entries are checkpointed once: both ledgers read them, and a parse
+    should not run twice.
+    """
     spark = entries.sparkSession
+    checkpoint_dir(spark)
+    entries = entries.checkpoint(eager=True)
     c = ST.upsert(store, "charges", S.charges_of_with_order(entries), STATEMENT_ORDER)
     p = ST.upsert(store, "payments", S.payments_of_with_order(entries), STATEMENT_ORDER)
     store.define_views()
