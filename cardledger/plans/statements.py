@@ -176,3 +176,58 @@ def issuer_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("account_id", "issuer")
         .agg(F.count(F.lit(1)).alias("statements"), F.sum(F.col("page_count").cast("bigint")).alias("pages"))
     )
+
+
+def duplicate_upload_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads whose statement text equals an earlier upload of the same account.
+
+    One row per later copy, naming the first upload (earliest ``uploaded_at``,
+    then smallest ``doc_id``). Uploads without text are not compared. Texts
+    are compared by their SHA-256, grouped per (account, hash) with partial
+    aggregation, so a much re-uploaded file collapses before the shuffle.
+    """
+    up = tables.uploads(spark, tables_dir)
+    txt = S.statement_texts(up, tables.pages(spark, tables_dir)).filter(F.col("text") != "")
+    hashed = txt.select("doc_id", "account_id", "uploaded_at", F.sha2("text", 256).alias("_h"))
+    first = hashed.groupBy("account_id", "_h").agg(F.min(F.struct("uploaded_at", "doc_id")).alias("_first"))
+    copies = hashed.join(first, ["account_id", "_h"]).filter(F.col("doc_id") != F.col("_first.doc_id"))
+    return copies.join(up.select("doc_id", "file_name"), "doc_id").select(
+        "doc_id", "account_id", "file_name", "uploaded_at",
+        F.col("_first.doc_id").alias("first_doc_id"), F.col("_first.uploaded_at").alias("first_uploaded_at"),
+    )
+
+
+def parse_coverage_trend(spark: SparkSession, tables_dir: str, default_year: int | None = None) -> DataFrame:
+    """Per account and upload month: month-bearing lines, entries parsed and their share.
+
+    A falling share means uploads the parser cannot read (another layout or
+    issuer) are arriving.
+    """
+    up = tables.uploads(spark, tables_dir)
+    lines = S.parsed_lines(S.statement_texts(up, tables.pages(spark, tables_dir)), default_year, entries_only=False)
+    month_lines = ~F.col("is_marker") & F.col("has_month")
+    is_entry = F.col("is_candidate") & F.col("kind").isNotNull()
+    out = lines.groupBy("account_id", F.trunc(F.to_date("uploaded_at"), "month").alias("month")).agg(
+        F.count_if(month_lines).alias("month_lines"), F.count_if(is_entry).alias("entries")
+    )
+    return out.withColumn(
+        "coverage",
+        F.when(F.col("month_lines") > 0, F.col("entries") / F.col("month_lines")).otherwise(F.lit(None).cast("double")),
+    )
+
+
+# Reference SQL (DuckDB dialect) for the re-upload audit, over views named after the tables.
+DUPLICATE_UPLOAD_AUDIT_SQL = """
+WITH t AS (
+  SELECT u.doc_id, u.account_id, u.file_name, u.uploaded_at,
+         coalesce(string_agg(coalesce(p.page_text, ''), chr(10) ORDER BY p.page_no), '') AS text
+  FROM statement_uploads u LEFT JOIN statement_pages p USING (doc_id)
+  GROUP BY u.doc_id, u.account_id, u.file_name, u.uploaded_at),
+f AS (
+  SELECT account_id, text, arg_min(doc_id, (uploaded_at, doc_id)) AS first_doc_id,
+         min(uploaded_at) AS first_uploaded_at
+  FROM t WHERE text <> '' GROUP BY 1, 2)
+SELECT t.doc_id, t.account_id, t.file_name, t.uploaded_at, f.first_doc_id, f.first_uploaded_at
+FROM t JOIN f USING (account_id, text)
+WHERE t.doc_id <> f.first_doc_id
+"""

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from cardledger.plans import anomalies, forecast, reports
+from cardledger.plans import anomalies, forecast, reports, statements
 
 from oracle import assert_same, duck
 
@@ -25,6 +25,7 @@ CASES = [
     (anomalies.category_deviation, anomalies.CATEGORY_DEVIATION_SQL),
     (anomalies.flag_by_contamination, anomalies.FLAG_BY_CONTAMINATION_SQL),
     (forecast.smoothed_spend, forecast.SMOOTHED_SPEND_SQL),
+    (statements.duplicate_upload_audit, statements.DUPLICATE_UPLOAD_AUDIT_SQL),
 ]
 
 
@@ -45,3 +46,12 @@ def test_recent_positions_match_row_number(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.01")
     got = reports.recent_transactions(spark, tables_dir).select("account_id", "position", "entry_id")
     assert_same(got, duck(tables_dir), reports.RECENT_TRANSACTIONS_POSITIONS_SQL)
+
+
+def test_parse_coverage_agrees_with_the_audit(spark, data_root):
+    from pyspark.sql import functions as F
+
+    tables_dir = os.path.join(data_root, "sf0.01")
+    cov = statements.parse_coverage_trend(spark, tables_dir).agg(F.sum("entries")).collect()[0][0]
+    audit = statements.statement_parse_audit(spark, tables_dir).agg(F.sum(F.col("charges") + F.col("payments")))
+    assert cov == audit.collect()[0][0]
