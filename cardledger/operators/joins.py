@@ -16,15 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup, in rows, that is shipped to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
                null_safe: bool = False, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``big`` with ``small`` on ``on``, broadcasting ``small`` only if it is proven small."""
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = small.count()
-    side = F.broadcast(small) if rows <= row_limit else small
+    cached = small.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cached.count()
+    if rows <= row_limit:
+        side = F.broadcast(cached)
+    else:
+        # Too large to ship: do not hold it either; the planner joins it by key.
+        cached.unpersist()
+        side = small
     if not null_safe:
         return big.join(side, on, how)
     renamed = side.select(*[F.col(c).alias(f"_k_{c}") if c in on else F.col(c) for c in side.columns])
