@@ -63,12 +63,12 @@ def grow_forest(x: np.ndarray, n_trees: int, psi: int, rng: np.random.Generator)
     nodes = 2 ** (depth + 1) - 1
     n_feat = x.shape[1]
     pick = np.stack([rng.choice(x.shape[0], size=psi, replace=False) for _ in range(n_trees)])
-    xs = x[pick].reshape(n_trees * psi, n_feat)
-    tree_of = np.repeat(np.arange(n_trees), psi)
-    node = np.zeros(n_trees * psi, dtype=np.int64)
+    xs = x[pick].reshape(n_trees * psi, n_feat).astype(np.float32)
+    tree_of = np.repeat(np.arange(n_trees, dtype=np.int32), psi)
+    node = np.zeros(n_trees * psi, dtype=np.int32)
     active = np.ones(n_trees * psi, dtype=bool)
     feature = np.full(n_trees * nodes, -1, dtype=np.int32)
-    threshold = np.zeros(n_trees * nodes)
+    threshold = np.zeros(n_trees * nodes, dtype=np.float32)
     size = np.zeros(n_trees * nodes, dtype=np.int32)
     for level in range(depth + 1):
         # Active samples in (tree, node) order, so each node's samples are one segment.
@@ -91,7 +91,7 @@ def grow_forest(x: np.ndarray, n_trees: int, psi: int, rng: np.random.Generator)
         draw[~spread] = -1.0
         f = draw.argmax(axis=1)
         seg = np.arange(here.size)
-        t = lo[seg, f] + rng.random(here.size) * (hi[seg, f] - lo[seg, f])
+        t = lo[seg, f] + rng.random(here.size, dtype=np.float32) * (hi[seg, f] - lo[seg, f])
         feature[here[can]] = f[can]
         threshold[here[can]] = t[can]
         f_of = feature[key]
@@ -163,10 +163,10 @@ def score_slice(features: list[str]):
             return pd.DataFrame({"entry_id": pd.Series([], dtype="int64"), "raw": pd.Series([], dtype=float)})
         forest = forest.sort_values("tree")
         feature = np.stack(forest["feature"].to_numpy()).astype(np.int64)
-        threshold = np.stack(forest["threshold"].to_numpy()).astype(float)
+        threshold = np.stack(forest["threshold"].to_numpy()).astype(np.float32)
         size = np.stack(forest["size"].to_numpy()).astype(float)
         psi = int(forest["psi"].iloc[0])
-        mean_path = path_lengths(rows[features].to_numpy(dtype=float), feature, threshold, size)
+        mean_path = path_lengths(rows[features].to_numpy(dtype=np.float32), feature, threshold, size)
         raw = -np.power(2.0, -mean_path / average_path([psi])[0])
         return pd.DataFrame({"entry_id": rows["entry_id"].to_numpy(dtype="int64"), "raw": raw})
 
