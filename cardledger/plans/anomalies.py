@@ -151,7 +151,7 @@ def anomaly_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top
 
 
-# Reference SQL (DuckDB dialect) for the exactly stated anomaly inputs, over
+# DuckDB SQL for the exactly stated anomaly inputs, over
 # views named after the tables. Tests compare the Spark queries with these.
 
 CLEAN_LEDGER_SQL = """

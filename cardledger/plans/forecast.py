@@ -35,7 +35,7 @@ def spend_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast_spend(spark, tables_dir, APP_HORIZON)
 
 
-# Reference SQL (DuckDB dialect) for the smoothed monthly series.
+# DuckDB SQL for the smoothed monthly series.
 SMOOTHED_SPEND_SQL = """
 WITH m AS (SELECT account_id, CAST(date_trunc('month', trans_date) AS DATE) AS ds,
                   CAST(sum(amount) AS DOUBLE) AS total

@@ -131,7 +131,7 @@ def duplicate_fingerprint_audit(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-# Reference SQL (DuckDB dialect) stating what the report queries return, over
+# DuckDB SQL stating what the report queries return, over
 # views named after the tables. Tests compare the Spark queries with these.
 
 SPEND_TOTALS_SQL = """

@@ -216,7 +216,7 @@ def parse_coverage_trend(spark: SparkSession, tables_dir: str, default_year: int
     )
 
 
-# Reference SQL (DuckDB dialect) for the re-upload audit, over views named after the tables.
+# DuckDB SQL for the re-upload audit, over views named after the tables.
 DUPLICATE_UPLOAD_AUDIT_SQL = """
 WITH t AS (
   SELECT u.doc_id, u.account_id, u.file_name, u.uploaded_at,

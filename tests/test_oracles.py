@@ -31,7 +31,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, data_root, scale, query, sql):
+def test_query_matches_duckdb_sql(spark, data_root, scale, query, sql):
     tables_dir = os.path.join(data_root, scale)
     assert_same(query(spark, tables_dir), duck(tables_dir), sql)
 
