@@ -12,7 +12,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cardledger.functions import rules
 from cardledger.operators.joins import join_small
@@ -217,5 +216,3 @@ def anomaly_kpis(clean: DataFrame, flagged: DataFrame, by: list[str] = BY) -> Da
         pct_amount.alias("pct_amount"),
     )
 
-
-FEATURE_SCHEMA = T.StructType([T.StructField(f, T.DoubleType()) for f in FEATURES])

@@ -145,10 +145,6 @@ class LedgerStore:
             "ledger STRING, load_id STRING, first_entry_id BIGINT, rows BIGINT, loaded_at TIMESTAMP",
         ).write.insertInto(self.table("ledger_loads"))
 
-    def has_load(self, ledger: str, load_id: str) -> bool:
-        loads = self.spark.table(self.table("ledger_loads"))
-        return loads.filter((F.col("ledger") == ledger) & (F.col("load_id") == load_id)).limit(1).count() > 0
-
     def write_rows(self, ledger: str, rows: DataFrame, load_id: str) -> None:
         """Append rows in ledger layout as one new load; absent origin columns are null."""
         cols = [F.col(c) if c in rows.columns else F.lit(None).cast(_TYPES[c]).alias(c)

@@ -72,6 +72,7 @@ def test_quantile_matches_numpy(spark):
 
 
 def _charges(n, outliers, account=1):
+    """Invented charges; the first ``outliers`` rows are 100 times the usual amount."""
     rng = np.random.default_rng(11)
     base = dt.date(2023, 1, 1)
     rows = []
