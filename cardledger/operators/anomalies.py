@@ -8,8 +8,6 @@ after counting it.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,20 +75,27 @@ def amount_medians(clean: DataFrame, by: list[str] = BY, exact: bool = True, acc
     """
     amount = F.col("amount").cast("double")
     med = F.median(amount) if exact else F.percentile_approx(amount, 0.5, accuracy)
-    aggs = [med.cast("double").alias("median_amount"), F.count(F.lit(1)).alias("rows")]
     keyed = clean.select(*by, "amount", "category", merchant_key().alias("merchant"))
-    cat = keyed.filter(F.col("category").isNotNull()).groupBy(*by, F.col("category").alias("group_key")).agg(*aggs)
-    mer = keyed.groupBy(*by, F.col("merchant").alias("group_key")).agg(*aggs)
-    everything = keyed.groupBy(*by).agg(*aggs).withColumn("group_key", F.lit(None).cast("string"))
-    cols = [*by, "level", "group_key", "median_amount", "rows"]
-    return reduce(
-        DataFrame.unionByName,
-        [
-            cat.withColumn("level", F.lit("category")).select(*cols),
-            mer.withColumn("level", F.lit("merchant")).select(*cols),
-            everything.withColumn("level", F.lit("all")).select(*cols),
-        ],
+    # One scan and one shuffle for all three levels: grouping sets expand each
+    # row per level before the partial aggregation.
+    sets = [[*by, "category"], [*by, "merchant"], list(by)]
+    grouped = keyed.groupingSets(sets, *by, "category", "merchant").agg(
+        med.cast("double").alias("median_amount"),
+        F.count(F.lit(1)).alias("rows"),
+        F.grouping_id().alias("_gid"),
+    )
+    # grouping_id bits, highest first, follow (*by, category, merchant); a set bit is an absent column.
+    level = (
+        F.when(F.col("_gid") == 1, F.lit("category"))
+        .when(F.col("_gid") == 2, F.lit("merchant"))
+        .otherwise(F.lit("all"))
+    )
+    out = grouped.withColumn("level", level).withColumn(
+        "group_key",
+        F.when(F.col("level") == "category", F.col("category")).when(F.col("level") == "merchant", F.col("merchant")),
     )
+    out = out.filter(~((F.col("level") == "category") & F.col("group_key").isNull()))
+    return out.select(*by, "level", "group_key", "median_amount", "rows")
 
 
 def with_deviations(clean: DataFrame, medians: DataFrame, by: list[str] = BY) -> DataFrame:

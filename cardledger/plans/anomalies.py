@@ -86,7 +86,10 @@ def _stand_in_flags(spark: SparkSession, tables_dir: str, exact: bool) -> DataFr
     scored = join_small(devs, eligible.select("account_id"), ["account_id"], "left_semi").withColumn(
         "raw", -F.abs(F.col("cat_median_delta"))
     )
-    return A.flag_by_contamination(scored.select("entry_id", "account_id", *PASSTHROUGH, "raw"), exact=exact)
+    checkpoint_dir(spark)
+    # The quantile and the flags both read the scores; compute the baselines once.
+    scored = scored.select("entry_id", "account_id", *PASSTHROUGH, "raw").checkpoint(eager=True)
+    return A.flag_by_contamination(scored, exact=exact)
 
 
 def flag_by_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

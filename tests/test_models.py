@@ -141,3 +141,17 @@ def test_forecast_skips_short_histories(spark):
     cal = FC.forecast_calendar(_series(spark, [5.0]), horizon=3)
     assert FC.forecast_spend(cal).count() == 0
     assert FC.forecast_calendar(_series(spark, [5.0, 6.0]), horizon=0).count() == 2
+
+
+def test_merchant_medians_equal_a_plain_grouping(spark, data_root):
+    import os
+
+    from cardledger.plans import anomalies as P
+
+    clean = P.clean_ledger(spark, os.path.join(data_root, "odd"))
+    got = A.amount_medians(clean).filter("level = 'merchant'").select("account_id", "group_key", "median_amount", "rows")
+    want = clean.groupBy("account_id", A.merchant_key().alias("group_key")).agg(
+        F.median(F.col("amount").cast("double")).alias("median_amount"), F.count(F.lit(1)).alias("rows")
+    )
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
