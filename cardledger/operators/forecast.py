@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from cardledger.session import ship_package
 
 BY = ["account_id"]
 SMOOTHING_ROWS = 3
@@ -102,6 +103,7 @@ def fit_predict(frame: pd.DataFrame, penalty: float = RIDGE_PENALTY) -> pd.DataF
 
 def forecast_spend(calendar: DataFrame, by: list[str] = BY) -> DataFrame:
     """Per-account fit and prediction over a forecast calendar; under two history months gives no rows."""
+    ship_package(calendar.sparkSession)
     months = calendar.filter(~F.col("is_future")).groupBy(*by).agg(F.count(F.lit(1)).alias("_m"))
     eligible = calendar.join(months.filter(F.col("_m") >= 2).select(*by), by, "left_semi")
     return eligible.groupBy(*by).applyInPandas(lambda pdf: fit_predict(pdf), FORECAST_SCHEMA)

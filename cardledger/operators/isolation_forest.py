@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cardledger.operators.joins import join_small
 from cardledger.operators.ordering import top_per_group
+from cardledger.session import ship_package
 
 N_TREES = 200
 SUBSAMPLE = 256
@@ -195,6 +196,7 @@ def raw_scores(feats: DataFrame, features: list[str], groups: DataFrame, by: lis
     on their bounded pool and are scored slice by slice through a cogroup with
     a copy of their trees per slice.
     """
+    ship_package(feats.sparkSession)
     rows = join_small(feats.select("entry_id", *by, *features), groups.select(*by, "n"), by).withColumn(
         "_h", F.xxhash64(F.col("entry_id"), F.lit(seed))
     )

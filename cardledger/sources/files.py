@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardledger.session import ship_package
+
 Decoder = Callable[[bytes], list]
 
 PAGE_SCHEMA = "path STRING, page_no INT, page_text STRING"
@@ -62,6 +64,7 @@ def statement_files(spark: SparkSession, folder: str, decoder: Decoder = text_pa
     modification time, and ``account_id`` the number captured by
     ``account_pattern`` from the path (null when it does not match).
     """
+    ship_package(spark)
     files = (
         spark.read.format("binaryFile").option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true").load(folder)
