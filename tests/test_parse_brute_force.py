@@ -49,3 +49,40 @@ def test_years_match_brute_force(spark, data_root):
     want = {d: year_of(t, 2031) for d, t in _texts(tables_dir).items()}
     got = {r.doc_id: (r.year, r.found) for r in statements.statement_year(spark, tables_dir, 2031).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_line_level_queries_match_brute_force(spark, data_root, scale):
+    from brute_parser import issuer_of, lines_of, rejected_of, sections_of, trailing_amounts
+
+    tables_dir = os.path.join(data_root, scale)
+    texts = _texts(tables_dir)
+    want_lines = {(d, i, l) for d, t in texts.items() for i, l in lines_of(t)}
+    got_lines = {(r.doc_id, r.line_no, r.line) for r in statements.statement_lines(spark, tables_dir).collect()}
+    assert got_lines == want_lines
+    want_sec = {(d, i, s, m) for d, t in texts.items() for i, s, m in sections_of(t)}
+    got_sec = {(r.doc_id, r.line_no, r.section, r.is_marker)
+               for r in statements.statement_sections(spark, tables_dir).collect()}
+    assert got_sec == want_sec
+    want_amt = {(d, i, tok, a) for d, t in texts.items() for i, tok, a in trailing_amounts(t)}
+    got_amt = {(r.doc_id, r.line_no, r.token, r.amount) for r in statements.trailing_amount(spark, tables_dir).collect()}
+    assert got_amt == want_amt
+    want_iss = {d: issuer_of(t) for d, t in texts.items()}
+    got_iss = {r.doc_id: r.issuer for r in statements.detect_issuer(spark, tables_dir).collect()}
+    assert got_iss == want_iss
+    want_rej = {(d, i, l, why) for d, t in texts.items() for i, l, why in rejected_of(t, 2031)}
+    got_rej = {(r.doc_id, r.line_no, r.line, r.reason)
+               for r in statements.rejected_entry_lines(spark, tables_dir).collect()}
+    assert got_rej == want_rej
+
+
+def test_audit_counts_add_up(spark, data_root):
+    from pyspark.sql import functions as F
+
+    tables_dir = os.path.join(data_root, "odd")
+    audit = statements.statement_parse_audit(spark, tables_dir)
+    no_section = statements.rejected_entry_lines(spark, tables_dir).filter("reason = 'no_section'").groupBy(
+        "doc_id").agg(F.count(F.lit(1)).alias("ns"))
+    joined = audit.join(no_section, "doc_id", "left").fillna(0, ["ns"])
+    bad = joined.filter(F.col("candidates") != F.col("charges") + F.col("payments") + F.col("ns"))
+    assert bad.count() == 0
