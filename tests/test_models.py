@@ -155,3 +155,21 @@ def test_merchant_medians_equal_a_plain_grouping(spark, data_root):
     )
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_approx_medians_within_rank_tolerance(spark, data_root):
+    import os
+
+    from cardledger.plans import anomalies as P
+
+    clean = P.clean_ledger(spark, os.path.join(data_root, "odd"))
+    approx = A.amount_medians(clean, exact=False, accuracy=1000).filter("level = 'all'")
+    rows = clean.select("account_id", F.col("amount").cast("double").alias("a"))
+    ranks = rows.join(approx.select("account_id", "median_amount", "rows"), "account_id").groupBy(
+        "account_id", "rows").agg(
+        F.count_if(F.col("a") < F.col("median_amount")).alias("lt"),
+        F.count_if(F.col("a") <= F.col("median_amount")).alias("le"),
+    )
+    for r in ranks.collect():
+        slack = 0.01 * r.rows + 1
+        assert r.lt - slack <= r.rows / 2 <= r.le + slack
