@@ -61,3 +61,28 @@ def top_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k:
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k).withColumn(
         name, F.col(name).cast("int")
     )
+
+
+def dense_ids(df: DataFrame, first: int, name: str = "entry_id") -> tuple[DataFrame, int]:
+    """Number the rows of a checkpointed frame ``first, first + 1, ...`` in partition order.
+
+    Only per-partition row counts (one row per partition) reach the driver;
+    the ids follow from them and from each row's place in its partition. The
+    frame must have fixed partitions (a checkpoint or a table scan of fixed
+    files), so that both passes see the same rows in the same places.
+    Returns the numbered frame and the number of rows.
+    """
+    tagged = df.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), F.min("_row").alias("lo")).collect()
+    offsets, total = {}, 0
+    for r in sorted(counts, key=lambda r: r["_part"]):
+        offsets[r["_part"]] = (total, r["lo"])
+        total += r["n"]
+    if not offsets:
+        return tagged.withColumn(name, F.lit(None).cast("bigint")).drop("_part", "_row"), 0
+    # One row per partition: bounded by the partition count, so it is broadcast.
+    bases = df.sparkSession.createDataFrame(
+        [(part, first + before - lo) for part, (before, lo) in offsets.items()], "_part INT, _base BIGINT"
+    )
+    out = tagged.join(F.broadcast(bases), "_part")
+    return out.withColumn(name, (F.col("_base") + F.col("_row")).cast("bigint")).drop("_part", "_row", "_base"), total

@@ -10,8 +10,9 @@ The upsert is one plan over the whole batch:
    ledger is bucketed on the same keys, so only the batch is shuffled;
 4. the classified keys are checkpointed before anything is written, so the
    counts and the inserted rows cannot change once the ledger grows;
-5. new rows get storage ids after the last registered load and are appended
-   as one new load.
+5. new rows get dense storage ids after the last registered load (from
+   per-partition counts of the checkpoint, no sort) and are appended as one
+   new load.
 
 Stored rows are never updated. Rerunning the same batch inserts nothing.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.fingerprint import row_fingerprint
-from cardledger.operators.ordering import positions
+from cardledger.operators.ordering import dense_ids
 from cardledger.session import checkpoint_dir
 from cardledger.sources.catalog import LedgerStore, new_load_id, value_columns
 
@@ -123,14 +124,9 @@ def upsert(store: LedgerStore, ledger: str, batch: DataFrame, order: list[str],
     load_id = load_id or new_load_id(ledger)
     if c["inserted"]:
         first_id = store.next_entry_id(ledger)
-        numbered = positions(inserted, [], [F.col(o).asc_nulls_first() for o in order] + [F.col("row_hash")])
-        rows = numbered.withColumns(
-            {
-                "entry_id": F.col("position").cast("bigint") + F.lit(first_id - 1),
-                "stored_at": F.current_timestamp(),
-            }
-        )
-        store.register_load(ledger, load_id, first_id, int(c["inserted"]))
+        numbered, n = dense_ids(inserted, first_id)
+        rows = numbered.withColumn("stored_at", F.current_timestamp())
+        store.register_load(ledger, load_id, first_id, n)
         store.write_rows(ledger, rows, load_id)
     return UpsertResult(inserted, int(c["received"]), int(c["known"]), int(c["collapsed"]),
                         int(c["inserted"]), load_id)

@@ -173,3 +173,12 @@ def test_approx_medians_within_rank_tolerance(spark, data_root):
     for r in ranks.collect():
         slack = 0.01 * r.rows + 1
         assert r.lt - slack <= r.rows / 2 <= r.le + slack
+
+
+def test_dense_ids_are_consecutive(spark):
+    from cardledger.operators.ordering import dense_ids
+
+    df = spark.range(0, 1000, numPartitions=7).filter("id % 3 <> 0").checkpoint()
+    numbered, n = dense_ids(df, 101)
+    ids = sorted(r.entry_id for r in numbered.collect())
+    assert n == len(ids) and ids == list(range(101, 101 + n))
