@@ -112,3 +112,35 @@ def test_append_as_is_keeps_repeats(spark):
     assert store.append_as_is("charges", _batch(spark, rows)) == 3
     assert store.read("charges").count() == 3
     assert store.read("charges").filter(F.col("row_hash").isNull()).count() == 3
+
+
+def test_ensure_on_an_empty_catalog_then_again(spark):
+    store = LedgerStore(spark, f"t_{uuid.uuid4().hex[:10]}", tempfile.mkdtemp(prefix="cardledger-store-"))
+    first = {r.table_name: (r.existed, r.rows) for r in store.ensure().collect()}
+    assert first == {"charges": (False, 0), "payments": (False, 0)}
+    second = {r.table_name: (r.existed, r.rows) for r in store.ensure().collect()}
+    assert second == {"charges": (True, 0), "payments": (True, 0)}
+
+
+def test_views_follow_the_ledger(spark):
+    store = _store(spark)
+    views = store.define_views()
+    assert {r.view_name: r.rows for r in views.collect()}["v_monthly_spend"] == 0
+    d = dt.date(2024, 3, 1)
+    pay = spark.createDataFrame([], "seq BIGINT, account_id BIGINT, bank STRING, trans_date DATE, "
+                                    "post_date DATE, description STRING, amount DECIMAL(18,2)")
+    save_batches(store, _batch(spark, [(1, 1, "CIBC", d, d, "SHOP", "Retail", D("4.00"))]), pay).collect()
+    monthly = spark.table(store.table("v_monthly_spend")).collect()
+    assert [(r.account_id, r.month, r.total_spend) for r in monthly] == [(1, dt.date(2024, 3, 1), D("4.00"))]
+
+
+def test_rerun_after_a_stop_between_the_ledgers(spark):
+    uploads, pages = golden_tables(spark)
+    entries = S.statement_entries(S.statement_texts(uploads, pages), default_year=1999)
+    store = _store(spark)
+    # A save that stopped after the charges were written.
+    ST.upsert(store, "charges", S.charges_of_with_order(entries), ["uploaded_at", "doc_id", "line_no"])
+    rerun = {r.ledger: r for r in save_statements(store, entries).collect()}
+    assert (rerun["charges"].known, rerun["charges"].inserted) == (11, 0)
+    assert rerun["payments"].inserted == 4
+    assert store.read("charges").count() == 10 and store.read("payments").count() == 4
