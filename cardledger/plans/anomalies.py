@@ -142,10 +142,15 @@ def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def anomaly_review(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Score once, then derive the review list and the KPIs from the same scores."""
+    """Score once, then derive the review list and the KPIs from the same scores.
+
+    The scores are checkpointed, so both outputs see one model run; the KPIs
+    (one row per account) are materialised as well.
+    """
     checkpoint_dir(clean.sparkSession)
     scored = scored_charges(clean).checkpoint(eager=True)
-    return _top(scored), A.anomaly_kpis(clean, scored)
+    kpis = A.anomaly_kpis(clean, scored).checkpoint(eager=True)
+    return _top(scored), kpis
 
 
 def anomaly_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:

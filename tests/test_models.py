@@ -182,3 +182,15 @@ def test_dense_ids_are_consecutive(spark):
     numbered, n = dense_ids(df, 101)
     ids = sorted(r.entry_id for r in numbered.collect())
     assert n == len(ids) and ids == list(range(101, 101 + n))
+
+
+def test_review_list_and_kpis_share_one_scoring(spark):
+    from cardledger.plans.anomalies import anomaly_review
+
+    clean = A.clean_ledger(_ledger(spark, _charges(400, 8, account=5)))
+    top, kpis = anomaly_review(clean)
+    k = kpis.collect()[0]
+    listed = top.collect()
+    assert k.flagged == len(listed) and len(listed) <= 50
+    assert sorted(r.rank for r in listed) == list(range(1, len(listed) + 1))
+    assert all(r.anomaly_score < 0 for r in listed)
