@@ -83,21 +83,39 @@ def grow_forest(x: np.ndarray, n_trees: int, psi: int, rng: np.random.Generator)
         size[here] = counts
         if level == depth:
             break
-        xo = xs[idx]
-        lo = np.minimum.reduceat(xo, starts, axis=0)
-        hi = np.maximum.reduceat(xo, starts, axis=0)
-        spread = hi > lo
-        can = (counts >= 2) & spread.any(axis=1)
-        draw = rng.random((here.size, n_feat))
-        draw[~spread] = -1.0
-        f = draw.argmax(axis=1)
-        seg = np.arange(here.size)
-        t = lo[seg, f] + rng.random(here.size, dtype=np.float32) * (hi[seg, f] - lo[seg, f])
+        # Draw one feature per node and reduce only that column; a node whose
+        # draw is constant falls back to the spread of every feature, so the
+        # split feature is uniform among the features not constant in it.
+        seg = np.repeat(np.arange(here.size), counts)
+        f = rng.integers(0, n_feat, size=here.size)
+        vals = xs[idx, f[seg]]
+        lo_f = np.minimum.reduceat(vals, starts)
+        hi_f = np.maximum.reduceat(vals, starts)
+        ok = hi_f > lo_f
+        redo = np.flatnonzero((counts >= 2) & ~ok)
+        if redo.size:
+            pick = np.isin(seg, redo)
+            sub_seg = seg[pick]
+            sub_starts = np.flatnonzero(np.r_[True, sub_seg[1:] != sub_seg[:-1]])
+            xsub = xs[idx[pick]]
+            lo = np.minimum.reduceat(xsub, sub_starts, axis=0)
+            hi = np.maximum.reduceat(xsub, sub_starts, axis=0)
+            spread = hi > lo
+            draw = rng.random((redo.size, n_feat))
+            draw[~spread] = -1.0
+            g = draw.argmax(axis=1)
+            rows = np.arange(redo.size)
+            f[redo] = g
+            lo_f[redo] = lo[rows, g]
+            hi_f[redo] = hi[rows, g]
+            ok[redo] = spread.any(axis=1)
+        can = (counts >= 2) & ok
+        t = lo_f + rng.random(here.size, dtype=np.float32) * (hi_f - lo_f)
         feature[here[can]] = f[can]
         threshold[here[can]] = t[can]
         f_of = feature[key]
         moving = f_of >= 0
-        go_left = xo[np.arange(xo.shape[0]), np.maximum(f_of, 0)] <= threshold[key]
+        go_left = xs[idx, np.maximum(f_of, 0)] <= threshold[key]
         local = node[idx]
         child = np.where(go_left, 2 * local + 1, 2 * local + 2)
         node[idx[moving]] = child[moving]
