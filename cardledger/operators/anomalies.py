@@ -8,12 +8,13 @@ after counting it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions import rules
 from cardledger.operators.joins import join_small
 from cardledger.operators.ordering import positions, top_per_group
+from cardledger.session import checkpoint_dir
 
 BY = ["account_id"]
 CONTAMINATION = 0.03
@@ -69,41 +70,55 @@ def log_amount(amount: str = "amount") -> Column:
 def amount_medians(clean: DataFrame, by: list[str] = BY, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Median amount per group at three levels: category, merchant key and all rows.
 
-    ``exact`` uses the exact median (its buffer holds the group's distinct
-    amounts, bounded by the cent values that occur); otherwise an approximate
-    quantile sketch whose rank error is at most rows / accuracy.
+    ``exact`` reads the median from a histogram of each group's amounts: rows
+    are counted per (group, amount) with partial aggregation, and a running
+    count over the group's distinct amounts finds the one or two middle values
+    (averaged for an even count). Work per group is bounded by its distinct
+    amounts, which are cent values, never by its rows. Otherwise an
+    approximate quantile sketch whose rank error is at most rows / accuracy.
     """
-    amount = F.col("amount").cast("double")
-    med = F.median(amount) if exact else F.percentile_approx(amount, 0.5, accuracy)
-    keyed = clean.select(*by, "amount", "category", merchant_key().alias("merchant"))
-    # One scan and one shuffle for all three levels: grouping sets expand each
-    # row per level before the partial aggregation.
-    sets = [[*by, "category"], [*by, "merchant"], list(by)]
-    grouped = keyed.groupingSets(sets, *by, "category", "merchant").agg(
-        med.cast("double").alias("median_amount"),
-        F.count(F.lit(1)).alias("rows"),
-        F.grouping_id().alias("_gid"),
+    levels = F.array(
+        F.struct(F.lit("category").alias("level"), F.col("category").alias("group_key")),
+        F.struct(F.lit("merchant").alias("level"), merchant_key().alias("group_key")),
+        F.struct(F.lit("all").alias("level"), F.lit(None).cast("string").alias("group_key")),
+    )
+    keyed = (
+        clean.select(*by, F.col("amount").cast("double").alias("a"), F.explode(levels).alias("g"))
+        .select(*by, "g.level", "g.group_key", "a")
+        .filter(~((F.col("level") == "category") & F.col("group_key").isNull()))
     )
-    # grouping_id bits, highest first, follow (*by, category, merchant); a set bit is an absent column.
-    level = (
-        F.when(F.col("_gid") == 1, F.lit("category"))
-        .when(F.col("_gid") == 2, F.lit("merchant"))
-        .otherwise(F.lit("all"))
+    group = [*by, "level", "group_key"]
+    if not exact:
+        return keyed.groupBy(*group).agg(
+            F.percentile_approx("a", 0.5, accuracy).cast("double").alias("median_amount"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+    hist = keyed.groupBy(*group, "a").agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy(*group).orderBy("a")
+    hist = hist.withColumns(
+        {
+            "cum": F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)),
+            "n": F.sum("c").over(Window.partitionBy(*group)),
+        }
     )
-    out = grouped.withColumn("level", level).withColumn(
-        "group_key",
-        F.when(F.col("level") == "category", F.col("category")).when(F.col("level") == "merchant", F.col("merchant")),
+    k1 = F.floor((F.col("n") - 1) / 2) + 1
+    k2 = F.ceil((F.col("n") - 1) / 2) + 1
+    covers = lambda k: (F.col("cum") - F.col("c") < k) & (k <= F.col("cum"))
+    return hist.filter(covers(k1) | covers(k2)).groupBy(*group).agg(
+        ((F.max(F.when(covers(k1), F.col("a"))) + F.max(F.when(covers(k2), F.col("a")))) / 2).alias("median_amount"),
+        F.first("n").alias("rows"),
     )
-    out = out.filter(~((F.col("level") == "category") & F.col("group_key").isNull()))
-    return out.select(*by, "level", "group_key", "median_amount", "rows")
 
 
 def with_deviations(clean: DataFrame, medians: DataFrame, by: list[str] = BY) -> DataFrame:
     """Add category and merchant medians and the amount's distance from each.
 
     A null category takes the group's overall median; categories match
-    exactly (case and padding kept).
+    exactly (case and padding kept). The medians (one row per group and key)
+    are checkpointed once, since all three levels are read from them.
     """
+    checkpoint_dir(clean.sparkSession)
+    medians = medians.checkpoint(eager=True)
     cat = medians.filter(F.col("level") == "category").select(
         *by, F.col("group_key").alias("category"), F.col("median_amount").alias("_cat_median")
     )
