@@ -68,7 +68,7 @@ def prepare(df: DataFrame, ledger: str, keep: list[str] | None = None) -> DataFr
 
 def new_rows(prepared: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Batch rows whose ``(account_id, row_hash)`` is not stored; batch repeats kept."""
-    return prepared.join(stored_keys, ["account_id", "row_hash"], "left_anti")
+    return prepared.join(stored_keys, ["account_id", "row_hash"], "left_anti").select(*prepared.columns)
 
 
 def classify(prepared: DataFrame, stored_keys: DataFrame, order: list[str]) -> DataFrame:

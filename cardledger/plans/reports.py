@@ -236,3 +236,64 @@ SELECT account_id,
        entry_id
 FROM charge_ledger
 """
+
+# Unicode white space as a DuckDB string literal, and text canonicalisation in DuckDB SQL:
+# stripped, upper-cased (DuckDB upper-cases the sharp s to a capital sharp s, Spark to SS).
+_WS_SQL = "'" + T.WHITESPACE + "'"
+
+
+def _norm_text_sql(col: str) -> str:
+    return f"coalesce(replace(upper(trim({col}, {_WS_SQL})), 'ẞ', 'SS'), '')"
+
+
+def _fingerprint_sql(category: str | None) -> str:
+    cat = _norm_text_sql(category) if category else "''"
+    return (
+        "sha256(concat_ws('|', " + _norm_text_sql("bank") + ", coalesce(strftime(trans_date, '%Y-%m-%d'), ''), "
+        "coalesce(strftime(post_date, '%Y-%m-%d'), ''), " + _norm_text_sql("description") + ", " + cat
+        + ", coalesce(CAST(amount AS VARCHAR), '')))"
+    )
+
+
+NORMALIZE_FIELDS_SQL = (
+    "SELECT entry_id, " + _norm_text_sql("bank") + " AS n_bank, coalesce(strftime(trans_date, '%Y-%m-%d'), '') "
+    "AS n_trans_date, coalesce(strftime(post_date, '%Y-%m-%d'), '') AS n_post_date, "
+    + _norm_text_sql("description") + " AS n_description, " + _norm_text_sql("category")
+    + " AS n_category, coalesce(CAST(amount AS VARCHAR), '') AS n_amount FROM charge_ledger"
+)
+
+ROW_FINGERPRINT_SQL = (
+    "SELECT 'charges' AS ledger, entry_id, account_id, " + _fingerprint_sql("category") + " AS row_hash "
+    "FROM charge_ledger UNION ALL "
+    "SELECT 'payments', entry_id, account_id, " + _fingerprint_sql(None) + " FROM payment_ledger"
+)
+
+CATEGORIZE_SQL = """
+SELECT entry_id,
+       CASE WHEN description IS NULL OR description = '' THEN category
+            WHEN contains(upper(description), 'DENTAL') THEN 'Health'
+            WHEN contains(upper(description), 'DENTIST') THEN 'Health'
+            WHEN contains(upper(description), 'PHARMACY') THEN 'Health'
+            WHEN contains(upper(description), 'UBER EATS') THEN 'Restaurants'
+            WHEN contains(upper(description), 'PIZZA') THEN 'Restaurants'
+            WHEN contains(upper(description), 'STARBUCKS') THEN 'Restaurants'
+            WHEN contains(upper(description), 'TIM HORTONS') THEN 'Restaurants'
+            WHEN contains(upper(description), 'LOBLAW') THEN 'Grocery'
+            WHEN contains(upper(description), 'WALMART') THEN 'Grocery'
+            WHEN contains(upper(description), 'COSTCO') THEN 'Grocery'
+            WHEN contains(upper(description), 'NETFLIX') THEN 'Subscriptions'
+            WHEN contains(upper(description), 'SPOTIFY') THEN 'Subscriptions'
+            ELSE category END AS new_category
+FROM charge_ledger
+"""
+
+PAYMENT_FLAG_SQL = """
+SELECT 'charges' AS ledger, entry_id,
+       contains(upper(coalesce(description, '')), 'PAYMENT') OR contains(upper(coalesce(description, '')), 'E-PMT')
+       AS is_payment
+FROM charge_ledger
+UNION ALL
+SELECT 'payments', entry_id,
+       contains(upper(coalesce(description, '')), 'PAYMENT') OR contains(upper(coalesce(description, '')), 'E-PMT')
+FROM payment_ledger
+"""

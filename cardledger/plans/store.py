@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cardledger.functions.fingerprint import row_fingerprint
 from cardledger.operators import statements as S
 from cardledger.operators import store as ST
+from cardledger.plans.reports import _fingerprint_sql
 from cardledger.session import checkpoint_dir, scratch_path
 from cardledger.sources import tables
 from cardledger.sources.catalog import LedgerStore
@@ -160,3 +161,23 @@ def report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Define the three report views over the stored charges and count their rows."""
     store = seeded_store(spark, tables_dir, ("charges",))
     return store.define_views()
+
+
+# DuckDB SQL for the rows an insert-if-absent load adds, over views named after the tables.
+_BATCH_HASH_SQL = "SELECT *, " + _fingerprint_sql("category") + " AS row_hash FROM charge_batch"
+_STORED_KEYS_SQL = "SELECT DISTINCT account_id, " + _fingerprint_sql("category") + " AS row_hash FROM charge_ledger"
+
+NEW_ROWS_SQL = (
+    "WITH b AS (" + _BATCH_HASH_SQL + "), s AS (" + _STORED_KEYS_SQL + ") "
+    "SELECT seq, account_id, bank, trans_date, post_date, description, category, amount, row_hash "
+    "FROM b WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.account_id = b.account_id AND s.row_hash = b.row_hash)"
+)
+
+UPSERT_CHARGES_SQL = (
+    "WITH b AS (" + _BATCH_HASH_SQL + "), s AS (" + _STORED_KEYS_SQL + "), "
+    "n AS (SELECT * FROM b WHERE NOT EXISTS "
+    "(SELECT 1 FROM s WHERE s.account_id = b.account_id AND s.row_hash = b.row_hash)), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY account_id, row_hash ORDER BY seq) AS k FROM n) "
+    "SELECT account_id, row_hash, seq, bank, trans_date, post_date, description, category, amount "
+    "FROM r WHERE k = 1"
+)

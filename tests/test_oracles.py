@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from cardledger.plans import anomalies, forecast, reports, statements
+from cardledger.plans import anomalies, forecast, reports, statements, store
 
 from oracle import assert_same, duck
 
@@ -26,6 +26,12 @@ CASES = [
     (anomalies.flag_by_contamination, anomalies.FLAG_BY_CONTAMINATION_SQL),
     (forecast.smoothed_spend, forecast.SMOOTHED_SPEND_SQL),
     (statements.duplicate_upload_audit, statements.DUPLICATE_UPLOAD_AUDIT_SQL),
+    (reports.normalize_fields, reports.NORMALIZE_FIELDS_SQL),
+    (reports.row_fingerprint_query, reports.ROW_FINGERPRINT_SQL),
+    (reports.categorize, reports.CATEGORIZE_SQL),
+    (reports.payment_flag, reports.PAYMENT_FLAG_SQL),
+    (store.new_rows, store.NEW_ROWS_SQL),
+    (store.upsert_charges, store.UPSERT_CHARGES_SQL),
 ]
 
 
