@@ -215,3 +215,11 @@ WITH c AS (SELECT * FROM charge_ledger WHERE trans_date IS NOT NULL AND amount I
 SELECT s.entry_id, s.account_id, s.amount, s.raw - q.q AS anomaly_score, s.raw - q.q < 0 AS is_anomaly
 FROM s JOIN q USING (account_id)
 """
+
+MERCHANT_KEY_SQL = """
+SELECT entry_id, account_id,
+       left(split_part(replace(upper(coalesce(description, '')), 'ẞ', 'SS'), chr(10), 1), 30) AS merchant
+FROM charge_ledger
+"""
+
+STANDARDIZE_COLUMNS_SQL = "SELECT *, 'Uncategorized' AS category FROM payment_batch"

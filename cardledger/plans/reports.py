@@ -297,3 +297,9 @@ SELECT 'payments', entry_id,
        contains(upper(coalesce(description, '')), 'PAYMENT') OR contains(upper(coalesce(description, '')), 'E-PMT')
 FROM payment_ledger
 """
+
+DUPLICATE_FINGERPRINT_AUDIT_SQL = (
+    "WITH f AS (" + ROW_FINGERPRINT_SQL + ") "
+    "SELECT ledger, account_id, row_hash, count(*) AS copies, min(entry_id) AS first_entry_id "
+    "FROM f GROUP BY 1, 2, 3 HAVING count(*) >= 2"
+)

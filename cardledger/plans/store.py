@@ -181,3 +181,36 @@ UPSERT_CHARGES_SQL = (
     "SELECT account_id, row_hash, seq, bank, trans_date, post_date, description, category, amount "
     "FROM r WHERE k = 1"
 )
+
+PREPARE_TRANSACTIONS_SQL = (
+    "SELECT seq, account_id, bank, trans_date, post_date, description, category, amount, "
+    + _fingerprint_sql("category") + " AS row_hash FROM charge_batch"
+)
+
+PREPARE_PAYMENTS_SQL = (
+    "SELECT seq, account_id, bank, trans_date, post_date, description, amount, "
+    + _fingerprint_sql(None) + " AS row_hash FROM payment_batch"
+)
+
+UPSERT_PAYMENTS_SQL = (
+    "WITH b AS (SELECT *, " + _fingerprint_sql(None) + " AS row_hash FROM payment_batch), "
+    "s AS (SELECT DISTINCT account_id, " + _fingerprint_sql(None) + " AS row_hash FROM payment_ledger), "
+    "n AS (SELECT * FROM b WHERE NOT EXISTS "
+    "(SELECT 1 FROM s WHERE s.account_id = b.account_id AND s.row_hash = b.row_hash)), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY account_id, row_hash ORDER BY seq) AS k FROM n) "
+    "SELECT account_id, row_hash, seq, bank, trans_date, post_date, description, amount FROM r WHERE k = 1"
+)
+
+READ_TABLE_SQL = "SELECT * FROM charge_ledger"
+
+APPEND_TABLE_SQL = """
+SELECT 'stored' AS source, account_id, bank, trans_date, post_date, description, category, amount FROM charge_ledger
+UNION ALL
+SELECT 'appended', account_id, bank, trans_date, post_date, description, category, amount FROM charge_batch
+"""
+
+ENSURE_LEDGERS_SQL = """
+SELECT 'charges' AS table_name, true AS existed, count(*) AS rows FROM charge_ledger
+UNION ALL
+SELECT 'payments', true, count(*) FROM payment_ledger
+"""

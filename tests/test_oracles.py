@@ -32,6 +32,15 @@ CASES = [
     (reports.payment_flag, reports.PAYMENT_FLAG_SQL),
     (store.new_rows, store.NEW_ROWS_SQL),
     (store.upsert_charges, store.UPSERT_CHARGES_SQL),
+    (store.prepare_transactions, store.PREPARE_TRANSACTIONS_SQL),
+    (store.prepare_payments, store.PREPARE_PAYMENTS_SQL),
+    (store.upsert_payments, store.UPSERT_PAYMENTS_SQL),
+    (store.read_table, store.READ_TABLE_SQL),
+    (store.append_table, store.APPEND_TABLE_SQL),
+    (store.ensure_ledgers, store.ENSURE_LEDGERS_SQL),
+    (reports.duplicate_fingerprint_audit, reports.DUPLICATE_FINGERPRINT_AUDIT_SQL),
+    (anomalies.merchant_key, anomalies.MERCHANT_KEY_SQL),
+    (anomalies.standardize_columns, anomalies.STANDARDIZE_COLUMNS_SQL),
 ]
 
 
