@@ -303,3 +303,15 @@ DUPLICATE_FINGERPRINT_AUDIT_SQL = (
     "SELECT ledger, account_id, row_hash, count(*) AS copies, min(entry_id) AS first_entry_id "
     "FROM f GROUP BY 1, 2, 3 HAVING count(*) >= 2"
 )
+
+RECENT_TRANSACTIONS_SQL = (
+    "SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id "
+    "ORDER BY trans_date DESC NULLS FIRST, entry_id DESC) AS INTEGER) AS position, entry_id, bank, trans_date, "
+    "post_date, description, category, amount, " + _fingerprint_sql("category") + " AS row_hash FROM charge_ledger"
+)
+
+RECENT_PAYMENTS_SQL = (
+    "SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id "
+    "ORDER BY trans_date DESC NULLS FIRST, entry_id DESC) AS INTEGER) AS position, entry_id, bank, trans_date, "
+    "post_date, description, amount, " + _fingerprint_sql(None) + " AS row_hash FROM payment_ledger"
+)

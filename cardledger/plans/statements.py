@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardledger.functions.text import WHITESPACE
 from cardledger.operators import reports
 from cardledger.operators import statements as S
 from cardledger.sources import tables
@@ -231,3 +232,19 @@ SELECT t.doc_id, t.account_id, t.file_name, t.uploaded_at, f.first_doc_id, f.fir
 FROM t JOIN f USING (account_id, text)
 WHERE t.doc_id <> f.first_doc_id
 """
+
+_TEXTS_SQL = """
+SELECT u.doc_id, u.account_id,
+       coalesce(string_agg(coalesce(p.page_text, ''), chr(10) ORDER BY p.page_no), '') AS text
+FROM statement_uploads u LEFT JOIN statement_pages p USING (doc_id)
+GROUP BY u.doc_id, u.account_id
+"""
+
+STATEMENT_TEXT_SCAN_SQL = _TEXTS_SQL
+
+STATEMENT_LINES_SQL = (
+    "WITH t AS (" + _TEXTS_SQL + "), p AS (SELECT doc_id, unnest(string_split(text, chr(10))) AS part, "
+    "generate_subscripts(string_split(text, chr(10)), 1) AS line_no FROM t) "
+    "SELECT doc_id, CAST(line_no AS INTEGER) AS line_no, trim(part, '" + WHITESPACE + "') AS line "
+    "FROM p WHERE line <> ''"
+)

@@ -41,6 +41,10 @@ CASES = [
     (reports.duplicate_fingerprint_audit, reports.DUPLICATE_FINGERPRINT_AUDIT_SQL),
     (anomalies.merchant_key, anomalies.MERCHANT_KEY_SQL),
     (anomalies.standardize_columns, anomalies.STANDARDIZE_COLUMNS_SQL),
+    (statements.statement_text_scan, statements.STATEMENT_TEXT_SCAN_SQL),
+    (statements.statement_lines, statements.STATEMENT_LINES_SQL),
+    (reports.recent_transactions, reports.RECENT_TRANSACTIONS_SQL),
+    (reports.recent_payments, reports.RECENT_PAYMENTS_SQL),
 ]
 
 
