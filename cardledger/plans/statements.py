@@ -248,3 +248,30 @@ STATEMENT_LINES_SQL = (
     "SELECT doc_id, CAST(line_no AS INTEGER) AS line_no, trim(part, '" + WHITESPACE + "') AS line "
     "FROM p WHERE line <> ''"
 )
+
+# Whole words in RE2, which has no look-behind: a non-word character or an end on each side.
+_ISSUER_CASE_SQL = r"""
+CASE WHEN contains(upper(text), 'CIBC') THEN 'CIBC'
+     WHEN regexp_matches(upper(text), '(^|[^\pL\pN_])ROYAL BANK([^\pL\pN_]|$)')
+       OR regexp_matches(upper(text), '(^|[^\pL\pN_])RBC([^\pL\pN_]|$)') THEN 'RBC'
+     WHEN contains(upper(text), 'SCOTIABANK') OR contains(upper(text), 'SCOTIA') THEN 'SCOTIA'
+     WHEN contains(upper(text), 'TORONTO-DOMINION')
+       OR regexp_matches(upper(text), '(^|[^\pL\pN_])TD([^\pL\pN_]|$)') THEN 'TD'
+     WHEN contains(upper(text), 'BANK OF MONTREAL') OR contains(upper(text), 'BMO') THEN 'BMO'
+     ELSE 'UNKNOWN' END
+"""
+
+DETECT_ISSUER_SQL = "WITH t AS (" + _TEXTS_SQL + ") SELECT doc_id, account_id, " + _ISSUER_CASE_SQL + " AS issuer FROM t"
+
+ISSUER_MIX_SQL = (
+    "WITH t AS (" + _TEXTS_SQL + "), i AS (SELECT doc_id, " + _ISSUER_CASE_SQL + " AS issuer FROM t) "
+    "SELECT u.account_id, i.issuer, count(*) AS statements, CAST(sum(u.page_count) AS BIGINT) AS pages "
+    "FROM statement_uploads u JOIN i USING (doc_id) GROUP BY 1, 2"
+)
+
+STATEMENT_YEAR_SQL = (
+    "WITH t AS (" + _TEXTS_SQL + r"), y AS (SELECT doc_id, "
+    r"nullif(regexp_extract(text, '(^|[^\pL\pN_])(20[0-9]{2})([^\pL\pN_]|$)', 2), '') AS found_year FROM t) "
+    "SELECT doc_id, CAST(coalesce(CAST(found_year AS INTEGER), year(current_date)) AS INTEGER) AS year, "
+    "found_year IS NOT NULL AS found FROM y"
+)

@@ -45,6 +45,9 @@ CASES = [
     (statements.statement_lines, statements.STATEMENT_LINES_SQL),
     (reports.recent_transactions, reports.RECENT_TRANSACTIONS_SQL),
     (reports.recent_payments, reports.RECENT_PAYMENTS_SQL),
+    (statements.detect_issuer, statements.DETECT_ISSUER_SQL),
+    (statements.issuer_mix, statements.ISSUER_MIX_SQL),
+    (statements.statement_year, statements.STATEMENT_YEAR_SQL),
 ]
 
 
