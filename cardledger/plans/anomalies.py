@@ -223,3 +223,67 @@ FROM charge_ledger
 """
 
 STANDARDIZE_COLUMNS_SQL = "SELECT *, 'Uncategorized' AS category FROM payment_batch"
+
+_CLEAN_SQL = "SELECT * FROM charge_ledger WHERE trans_date IS NOT NULL AND amount IS NOT NULL"
+_MERCHANT_SQL = "left(split_part(replace(upper(coalesce(description, '')), 'ẞ', 'SS'), chr(10), 1), 30)"
+
+AMOUNT_MEDIANS_SQL = (
+    "WITH c AS (" + _CLEAN_SQL + ") "
+    "SELECT account_id, 'category' AS level, category AS group_key, median(CAST(amount AS DOUBLE)) AS median_amount, "
+    "count(*) AS rows FROM c WHERE category IS NOT NULL GROUP BY 1, 3 "
+    "UNION ALL SELECT account_id, 'merchant', " + _MERCHANT_SQL + ", median(CAST(amount AS DOUBLE)), count(*) "
+    "FROM c GROUP BY 1, 3 "
+    "UNION ALL SELECT account_id, 'all', NULL, median(CAST(amount AS DOUBLE)), count(*) FROM c GROUP BY 1"
+)
+
+_FEATURES_SQL = (
+    "WITH c AS (SELECT *, " + _MERCHANT_SQL + " AS merchant FROM (" + _CLEAN_SQL + ")), "
+    "cat AS (SELECT account_id, category, median(CAST(amount AS DOUBLE)) AS m FROM c "
+    "WHERE category IS NOT NULL GROUP BY 1, 2), "
+    "mer AS (SELECT account_id, merchant, median(CAST(amount AS DOUBLE)) AS m FROM c GROUP BY 1, 2), "
+    "allm AS (SELECT account_id, median(CAST(amount AS DOUBLE)) AS m FROM c GROUP BY 1) "
+    "SELECT c.*, coalesce(cat.m, allm.m) AS cat_median, mer.m AS merch_median FROM c "
+    "LEFT JOIN cat ON c.account_id = cat.account_id AND c.category = cat.category "
+    "JOIN mer ON c.account_id = mer.account_id AND c.merchant = mer.merchant "
+    "JOIN allm ON c.account_id = allm.account_id"
+)
+
+MERCHANT_DEVIATION_SQL = (
+    "WITH f AS (" + _FEATURES_SQL + ") SELECT entry_id, account_id, merch_median, "
+    "CAST(amount AS DOUBLE) - merch_median AS merch_median_delta FROM f"
+)
+
+ANOMALY_FEATURES_SQL = (
+    "WITH f AS (" + _FEATURES_SQL + ") SELECT entry_id, account_id, CAST(amount AS DOUBLE) AS amount, "
+    "CASE WHEN amount > -1 THEN ln(1 + CAST(amount AS DOUBLE)) ELSE 0.0 END AS log_amount, "
+    "CAST(day(trans_date) AS DOUBLE) AS day_of_month, CAST(isodow(trans_date) - 1 AS DOUBLE) AS day_of_week, "
+    "CAST(month(trans_date) AS DOUBLE) AS month, CAST(amount AS DOUBLE) - cat_median AS cat_median_delta, "
+    "CAST(amount AS DOUBLE) - merch_median AS merch_median_delta FROM f"
+)
+
+_FLAGS_WITH_ROWS_SQL = (
+    "WITH f AS (" + _FEATURES_SQL + "), big AS (SELECT account_id FROM f GROUP BY 1 HAVING count(*) >= 30), "
+    "s AS (SELECT entry_id, account_id, trans_date, description, category, amount, "
+    "-abs(CAST(amount AS DOUBLE) - cat_median) AS raw FROM f WHERE account_id IN (SELECT account_id FROM big)), "
+    "q AS (SELECT account_id, quantile_cont(raw, 0.03) AS q FROM s GROUP BY 1) "
+    "SELECT s.*, s.raw - q.q AS anomaly_score, s.raw - q.q < 0 AS is_anomaly FROM s JOIN q USING (account_id)"
+)
+
+TOP_ANOMALIES_SQL = (
+    "WITH g AS (" + _FLAGS_WITH_ROWS_SQL + "), r AS (SELECT *, row_number() OVER (PARTITION BY account_id "
+    "ORDER BY anomaly_score, entry_id) AS rank FROM g WHERE is_anomaly) "
+    "SELECT account_id, CAST(rank AS INTEGER) AS rank, entry_id, trans_date, description, category, amount, "
+    "anomaly_score FROM r WHERE rank <= 50"
+)
+
+ANOMALY_KPIS_SQL = (
+    "WITH g AS (" + _FLAGS_WITH_ROWS_SQL + "), c AS (" + _CLEAN_SQL + "), "
+    "base AS (SELECT account_id, count(*) AS n, sum(amount) AS total FROM c GROUP BY 1), "
+    "fl AS (SELECT account_id, count(*) AS flagged, sum(amount) AS flagged_amount FROM g WHERE is_anomaly GROUP BY 1) "
+    "SELECT base.account_id, coalesce(fl.flagged, 0) AS flagged, "
+    "coalesce(fl.flagged, 0) * 100.0 / base.n AS pct_rows, "
+    "CAST(coalesce(fl.flagged_amount, 0) AS DECIMAL(28,2)) AS flagged_amount, "
+    "CASE WHEN base.total <> 0 THEN CAST(coalesce(fl.flagged_amount, 0) AS DOUBLE) * 100.0 "
+    "/ CAST(base.total AS DOUBLE) ELSE 0.0 END AS pct_amount "
+    "FROM base LEFT JOIN fl USING (account_id)"
+)

@@ -44,3 +44,10 @@ SELECT account_id, ds, total,
        avg(total) OVER (PARTITION BY account_id ORDER BY ds ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS y
 FROM m
 """
+
+FORECAST_CALENDAR_SQL = (
+    "WITH s AS (" + SMOOTHED_SPEND_SQL + "), last AS (SELECT account_id, max(ds) AS d FROM s GROUP BY 1) "
+    "SELECT account_id, ds, y, false AS is_future FROM s "
+    "UNION ALL SELECT account_id, CAST(d + to_months(CAST(i AS INTEGER)) AS DATE), NULL, true "
+    "FROM last, range(1, 4) r(i)"
+)

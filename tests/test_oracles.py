@@ -48,6 +48,12 @@ CASES = [
     (statements.detect_issuer, statements.DETECT_ISSUER_SQL),
     (statements.issuer_mix, statements.ISSUER_MIX_SQL),
     (statements.statement_year, statements.STATEMENT_YEAR_SQL),
+    (anomalies.amount_medians, anomalies.AMOUNT_MEDIANS_SQL),
+    (anomalies.merchant_deviation, anomalies.MERCHANT_DEVIATION_SQL),
+    (anomalies.anomaly_features, anomalies.ANOMALY_FEATURES_SQL),
+    (anomalies.top_anomalies, anomalies.TOP_ANOMALIES_SQL),
+    (anomalies.anomaly_kpis, anomalies.ANOMALY_KPIS_SQL),
+    (forecast.forecast_calendar, forecast.FORECAST_CALENDAR_SQL),
 ]
 
 
