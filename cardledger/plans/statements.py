@@ -275,3 +275,22 @@ STATEMENT_YEAR_SQL = (
     "SELECT doc_id, CAST(coalesce(CAST(found_year AS INTEGER), year(current_date)) AS INTEGER) AS year, "
     "found_year IS NOT NULL AS found FROM y"
 )
+
+TRAILING_AMOUNT_SQL = (
+    "WITH l AS (" + STATEMENT_LINES_SQL + r"), t AS (SELECT doc_id, line_no, "
+    r"nullif(regexp_extract(line, '(-?\$?[0-9][0-9,]*\.?[0-9]{0,2})$', 1), '') AS token FROM l) "
+    "SELECT doc_id, line_no, token, amount FROM (SELECT *, "
+    "TRY_CAST(replace(replace(token, '$', ''), ',', '') AS DECIMAL(18,2)) AS amount FROM t) "
+    "WHERE amount IS NOT NULL"
+)
+
+STATEMENT_SECTIONS_SQL = (
+    "WITH l AS (" + STATEMENT_LINES_SQL + "), m AS (SELECT doc_id, line_no, "
+    "CASE WHEN contains(line, 'Your payments') THEN 'payments' "
+    "WHEN contains(line, 'Your new charges and credits') THEN 'charges' "
+    "WHEN contains(line, 'Important Notice') OR contains(line, 'Spend Report') OR contains(line, 'Prepared for:') "
+    "OR contains(line, 'Trademark') THEN 'none' END AS opens FROM l) "
+    "SELECT doc_id, line_no, coalesce(opens, last_value(opens IGNORE NULLS) OVER (PARTITION BY doc_id "
+    "ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 'none') AS section, "
+    "opens IS NOT NULL AS is_marker FROM m"
+)

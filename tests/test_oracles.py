@@ -54,6 +54,8 @@ CASES = [
     (anomalies.top_anomalies, anomalies.TOP_ANOMALIES_SQL),
     (anomalies.anomaly_kpis, anomalies.ANOMALY_KPIS_SQL),
     (forecast.forecast_calendar, forecast.FORECAST_CALENDAR_SQL),
+    (statements.trailing_amount, statements.TRAILING_AMOUNT_SQL),
+    (statements.statement_sections, statements.STATEMENT_SECTIONS_SQL),
 ]
 
 
