@@ -294,3 +294,99 @@ STATEMENT_SECTIONS_SQL = (
     "ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 'none') AS section, "
     "opens IS NOT NULL AS is_marker FROM m"
 )
+
+
+def _month_number_sql(tok: str) -> str:
+    """DuckDB CASE giving the month number of an English month word (any case), else NULL."""
+    names = ["january", "february", "march", "april", "may", "june",
+             "july", "august", "september", "october", "november", "december"]
+    arms = [f"WHEN '{n}' THEN {i + 1} WHEN '{n[:3]}' THEN {i + 1}" for i, n in enumerate(names)]
+    return f"CASE lower({tok}) " + " ".join(arms) + " WHEN 'sept' THEN 9 END"
+
+
+def _date_sql(mon: str, day: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({day}, '[0-9]+') AND {_month_number_sql(mon)} IS NOT NULL THEN "
+        f"TRY_CAST(printf('%04d-%02d-%02d', year, {_month_number_sql(mon)}, TRY_CAST({day} AS INTEGER)) AS DATE) END"
+    )
+
+
+_NOT_WS = "[^" + WHITESPACE + "]+"
+_HEAD_LEN = "(length(toks[1]) + length(toks[2]) + length(toks[3]) + length(toks[4]) + 4)"
+_MONTH_WORDS = " OR ".join(f"contains(line, '{m}')" for m in
+                           ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"])
+
+PARSED_LINES_SQL = (
+    "WITH l AS (" + STATEMENT_LINES_SQL + "), y AS (" + STATEMENT_YEAR_SQL + "), s AS (" + STATEMENT_SECTIONS_SQL
+    + "), b AS (SELECT l.doc_id, l.line_no, l.line, s.section, s.is_marker, y.year, u.account_id, "
+    "(" + _MONTH_WORDS + ") AS has_month, "
+    r"nullif(regexp_extract(l.line, '(-?\$?[0-9][0-9,]*\.?[0-9]{0,2})$', 1), '') AS token, "
+    "string_split_regex(l.line, '[" + WHITESPACE + "]+') AS toks, "
+    "regexp_matches(l.line, '^" + _NOT_WS + " " + _NOT_WS + " " + _NOT_WS + " " + _NOT_WS + " ') AS head_ok "
+    "FROM l JOIN s USING (doc_id, line_no) JOIN y USING (doc_id) JOIN statement_uploads u USING (doc_id)), "
+    "c AS (SELECT *, TRY_CAST(replace(replace(token, '$', ''), ',', '') AS DECIMAL(18,2)) AS amount, "
+    "len(toks) AS n_tokens FROM b), "
+    "k AS (SELECT *, NOT is_marker AND has_month AND amount IS NOT NULL AND n_tokens >= 6 AND head_ok "
+    "AS is_candidate FROM c), "
+    "f AS (SELECT *, " + _date_sql("toks[1]", "toks[2]") + " AS trans_date, " + _date_sql("toks[3]", "toks[4]")
+    + " AS post_date, CASE WHEN length(line) - length(token) >= " + _HEAD_LEN + " THEN trim(substr(line, "
+    + _HEAD_LEN + " + 1, length(line) - length(token) - " + _HEAD_LEN + "), '" + WHITESPACE + "') ELSE '' END "
+    "AS raw_description, CASE WHEN regexp_full_match(toks[-2], '[A-Za-z-]+') THEN toks[-2] END AS p "
+    "FROM k WHERE is_candidate), "
+    "r AS (SELECT *, CASE WHEN section = 'payments' OR contains(upper(raw_description), 'PAYMENT') "
+    "OR contains(upper(raw_description), 'E-PMT') THEN 'payment' WHEN section = 'charges' THEN 'charge' END "
+    "AS kind FROM f), "
+    "d AS (SELECT *, CASE WHEN kind = 'charge' THEN p END AS printed, CASE WHEN kind = 'charge' AND p IS NOT NULL "
+    "AND ends_with(raw_description, p) THEN rtrim(left(raw_description, length(raw_description) - length(p)), '"
+    + WHITESPACE + "') ELSE raw_description END AS description FROM r) "
+    "SELECT *, CASE WHEN kind <> 'charge' THEN NULL WHEN description = '' THEN printed "
+    "WHEN contains(upper(description), 'DENTAL') THEN 'Health' "
+    "WHEN contains(upper(description), 'DENTIST') THEN 'Health' "
+    "WHEN contains(upper(description), 'PHARMACY') THEN 'Health' "
+    "WHEN contains(upper(description), 'UBER EATS') THEN 'Restaurants' "
+    "WHEN contains(upper(description), 'PIZZA') THEN 'Restaurants' "
+    "WHEN contains(upper(description), 'STARBUCKS') THEN 'Restaurants' "
+    "WHEN contains(upper(description), 'TIM HORTONS') THEN 'Restaurants' "
+    "WHEN contains(upper(description), 'LOBLAW') THEN 'Grocery' "
+    "WHEN contains(upper(description), 'WALMART') THEN 'Grocery' "
+    "WHEN contains(upper(description), 'COSTCO') THEN 'Grocery' "
+    "WHEN contains(upper(description), 'NETFLIX') THEN 'Subscriptions' "
+    "WHEN contains(upper(description), 'SPOTIFY') THEN 'Subscriptions' ELSE printed END AS category FROM d"
+)
+
+CANDIDATE_LINES_SQL = "SELECT doc_id, line_no, line, section FROM (" + PARSED_LINES_SQL + ")"
+ENTRY_DATES_SQL = "SELECT doc_id, line_no, trans_date, post_date FROM (" + PARSED_LINES_SQL + ")"
+LINE_FIELDS_SQL = (
+    "SELECT doc_id, line_no, section, trans_date, post_date, raw_description AS description, amount "
+    "FROM (" + PARSED_LINES_SQL + ")"
+)
+ROUTE_ENTRIES_SQL = "SELECT doc_id, line_no, kind FROM (" + PARSED_LINES_SQL + ") WHERE kind IS NOT NULL"
+PRINTED_CATEGORY_SQL = (
+    "SELECT doc_id, line_no, description, printed FROM (" + PARSED_LINES_SQL + ") WHERE kind = 'charge'"
+)
+INGEST_STATEMENT_CHARGES_SQL = (
+    "SELECT doc_id, account_id, line_no, 'CIBC' AS bank, trans_date, post_date, description, category, amount "
+    "FROM (" + PARSED_LINES_SQL + ") WHERE kind = 'charge'"
+)
+INGEST_STATEMENT_PAYMENTS_SQL = (
+    "SELECT doc_id, account_id, line_no, 'CIBC' AS bank, trans_date, post_date, description, amount "
+    "FROM (" + PARSED_LINES_SQL + ") WHERE kind = 'payment'"
+)
+COMBINE_STATEMENTS_SQL = (
+    "SELECT doc_id, line_no, kind, account_id, 'CIBC' AS bank, trans_date, post_date, description, category, "
+    "amount FROM (" + PARSED_LINES_SQL + ") WHERE kind IS NOT NULL"
+)
+CATEGORY_SPEND_FROM_STATEMENTS_SQL = (
+    "SELECT account_id, coalesce(nullif(trim(category, ' '), ''), 'Uncategorized') AS category, "
+    "CAST(sum(amount) AS DECIMAL(28,2)) AS total_spend, count(*) AS txn_count "
+    "FROM (" + PARSED_LINES_SQL + ") WHERE kind = 'charge' GROUP BY 1, 2"
+)
+STATEMENT_DASHBOARD_KPIS_SQL = (
+    "SELECT account_id, CAST(coalesce(sum(CASE WHEN kind = 'charge' THEN amount END), 0) AS DECIMAL(28,2)) "
+    "AS total_spend, count(*) FILTER (WHERE kind = 'charge') AS txn_count, "
+    "CAST(coalesce(sum(CASE WHEN kind = 'payment' THEN amount END), 0) AS DECIMAL(28,2)) AS total_payments, "
+    "count(DISTINCT CASE WHEN kind = 'charge' THEN date_trunc('month', trans_date) END) AS months_covered, "
+    "CAST(coalesce(sum(CASE WHEN kind = 'charge' THEN amount END), 0) "
+    "- coalesce(sum(CASE WHEN kind = 'payment' THEN amount END), 0) AS DECIMAL(29,2)) AS diff "
+    "FROM (" + PARSED_LINES_SQL + ") WHERE kind IS NOT NULL GROUP BY 1"
+)

@@ -56,6 +56,16 @@ CASES = [
     (forecast.forecast_calendar, forecast.FORECAST_CALENDAR_SQL),
     (statements.trailing_amount, statements.TRAILING_AMOUNT_SQL),
     (statements.statement_sections, statements.STATEMENT_SECTIONS_SQL),
+    (statements.candidate_lines, statements.CANDIDATE_LINES_SQL),
+    (statements.entry_dates, statements.ENTRY_DATES_SQL),
+    (statements.line_fields, statements.LINE_FIELDS_SQL),
+    (statements.route_entries, statements.ROUTE_ENTRIES_SQL),
+    (statements.printed_category, statements.PRINTED_CATEGORY_SQL),
+    (statements.ingest_statement_charges, statements.INGEST_STATEMENT_CHARGES_SQL),
+    (statements.ingest_statement_payments, statements.INGEST_STATEMENT_PAYMENTS_SQL),
+    (statements.combine_statements, statements.COMBINE_STATEMENTS_SQL),
+    (statements.category_spend_from_statements, statements.CATEGORY_SPEND_FROM_STATEMENTS_SQL),
+    (statements.statement_dashboard_kpis, statements.STATEMENT_DASHBOARD_KPIS_SQL),
 ]
 
 
