@@ -316,7 +316,7 @@ _HEAD_LEN = "(length(toks[1]) + length(toks[2]) + length(toks[3]) + length(toks[
 _MONTH_WORDS = " OR ".join(f"contains(line, '{m}')" for m in
                            ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"])
 
-PARSED_LINES_SQL = (
+_CHECKED_LINES_SQL = (
     "WITH l AS (" + STATEMENT_LINES_SQL + "), y AS (" + STATEMENT_YEAR_SQL + "), s AS (" + STATEMENT_SECTIONS_SQL
     + "), b AS (SELECT l.doc_id, l.line_no, l.line, s.section, s.is_marker, y.year, u.account_id, "
     "(" + _MONTH_WORDS + ") AS has_month, "
@@ -325,9 +325,13 @@ PARSED_LINES_SQL = (
     "regexp_matches(l.line, '^" + _NOT_WS + " " + _NOT_WS + " " + _NOT_WS + " " + _NOT_WS + " ') AS head_ok "
     "FROM l JOIN s USING (doc_id, line_no) JOIN y USING (doc_id) JOIN statement_uploads u USING (doc_id)), "
     "c AS (SELECT *, TRY_CAST(replace(replace(token, '$', ''), ',', '') AS DECIMAL(18,2)) AS amount, "
-    "len(toks) AS n_tokens FROM b), "
-    "k AS (SELECT *, NOT is_marker AND has_month AND amount IS NOT NULL AND n_tokens >= 6 AND head_ok "
-    "AS is_candidate FROM c), "
+    "len(toks) AS n_tokens FROM b) "
+    "SELECT *, NOT is_marker AND has_month AND amount IS NOT NULL AND n_tokens >= 6 AND head_ok "
+    "AS is_candidate FROM c"
+)
+
+PARSED_LINES_SQL = (
+    "WITH k AS (" + _CHECKED_LINES_SQL + "), "
     "f AS (SELECT *, " + _date_sql("toks[1]", "toks[2]") + " AS trans_date, " + _date_sql("toks[3]", "toks[4]")
     + " AS post_date, CASE WHEN length(line) - length(token) >= " + _HEAD_LEN + " THEN trim(substr(line, "
     + _HEAD_LEN + " + 1, length(line) - length(token) - " + _HEAD_LEN + "), '" + WHITESPACE + "') ELSE '' END "
@@ -390,3 +394,26 @@ STATEMENT_DASHBOARD_KPIS_SQL = (
     "- coalesce(sum(CASE WHEN kind = 'payment' THEN amount END), 0) AS DECIMAL(29,2)) AS diff "
     "FROM (" + PARSED_LINES_SQL + ") WHERE kind IS NOT NULL GROUP BY 1"
 )
+
+REJECTED_ENTRY_LINES_SQL = (
+    "WITH k AS (" + _CHECKED_LINES_SQL + "), p AS (SELECT doc_id, line_no, kind FROM (" + PARSED_LINES_SQL + ")) "
+    "SELECT k.doc_id, k.line_no, k.line, CASE WHEN k.amount IS NULL THEN 'no_amount' "
+    "WHEN k.n_tokens < 6 THEN 'few_tokens' WHEN NOT k.head_ok THEN 'bad_head' ELSE 'no_section' END AS reason "
+    "FROM k LEFT JOIN p USING (doc_id, line_no) "
+    "WHERE NOT k.is_marker AND k.has_month AND NOT (k.is_candidate AND p.kind IS NOT NULL)"
+)
+
+STATEMENT_PARSE_AUDIT_SQL = (
+    "WITH i AS (" + DETECT_ISSUER_SQL + "), y AS (" + STATEMENT_YEAR_SQL + "), k AS (" + _CHECKED_LINES_SQL + "), "
+    "p AS (" + PARSED_LINES_SQL + "), r AS (" + REJECTED_ENTRY_LINES_SQL + "), "
+    "kl AS (SELECT doc_id, count(*) AS lines, count(*) FILTER (WHERE is_candidate) AS candidates FROM k GROUP BY 1), "
+    "pl AS (SELECT doc_id, count(*) FILTER (WHERE kind = 'charge') AS charges, "
+    "count(*) FILTER (WHERE kind = 'payment') AS payments, sum(CASE WHEN kind = 'charge' THEN amount END) AS ct, "
+    "sum(CASE WHEN kind = 'payment' THEN amount END) AS pt FROM p GROUP BY 1), "
+    "rl AS (SELECT doc_id, count(*) AS rejected FROM r GROUP BY 1) "
+    "SELECT i.doc_id, i.account_id, i.issuer, y.year, y.found AS year_found, coalesce(kl.lines, 0) AS lines, "
+    "coalesce(kl.candidates, 0) AS candidates, coalesce(pl.charges, 0) AS charges, "
+    "coalesce(pl.payments, 0) AS payments, CAST(coalesce(pl.ct, 0) AS DECIMAL(28,2)) AS charge_total, "
+    "CAST(coalesce(pl.pt, 0) AS DECIMAL(28,2)) AS payment_total, coalesce(rl.rejected, 0) AS rejected "
+    "FROM i JOIN y USING (doc_id) LEFT JOIN kl USING (doc_id) LEFT JOIN pl USING (doc_id) LEFT JOIN rl USING (doc_id)"
+)

@@ -66,6 +66,8 @@ CASES = [
     (statements.combine_statements, statements.COMBINE_STATEMENTS_SQL),
     (statements.category_spend_from_statements, statements.CATEGORY_SPEND_FROM_STATEMENTS_SQL),
     (statements.statement_dashboard_kpis, statements.STATEMENT_DASHBOARD_KPIS_SQL),
+    (statements.rejected_entry_lines, statements.REJECTED_ENTRY_LINES_SQL),
+    (statements.statement_parse_audit, statements.STATEMENT_PARSE_AUDIT_SQL),
 ]
 
 
