@@ -315,3 +315,9 @@ RECENT_PAYMENTS_SQL = (
     "ORDER BY trans_date DESC NULLS FIRST, entry_id DESC) AS INTEGER) AS position, entry_id, bank, trans_date, "
     "post_date, description, amount, " + _fingerprint_sql(None) + " AS row_hash FROM payment_ledger"
 )
+
+REPORT_VIEWS_SQL = (
+    "SELECT 'v_monthly_spend' AS view_name, count(*) AS rows FROM (" + MONTHLY_SPEND_SQL + ") "
+    "UNION ALL SELECT 'v_category_spend', count(*) FROM (" + CATEGORY_SPEND_SQL + ") "
+    "UNION ALL SELECT 'v_top_merchants', count(*) FROM (" + TOP_MERCHANTS_SQL + ")"
+)

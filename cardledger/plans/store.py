@@ -214,3 +214,18 @@ SELECT 'charges' AS table_name, true AS existed, count(*) AS rows FROM charge_le
 UNION ALL
 SELECT 'payments', true, count(*) FROM payment_ledger
 """
+
+BATCH_SAVE_JOB_SQL = (
+    "WITH cb AS (SELECT account_id, " + _fingerprint_sql("category") + " AS h FROM charge_batch), "
+    "cs AS (SELECT DISTINCT account_id, " + _fingerprint_sql("category") + " AS h FROM charge_ledger), "
+    "pb AS (SELECT account_id, " + _fingerprint_sql(None) + " AS h FROM payment_batch), "
+    "ps AS (SELECT DISTINCT account_id, " + _fingerprint_sql(None) + " AS h FROM payment_ledger), "
+    "c AS (SELECT cb.*, cs.h IS NOT NULL AS known FROM cb LEFT JOIN cs USING (account_id, h)), "
+    "p AS (SELECT pb.*, ps.h IS NOT NULL AS known FROM pb LEFT JOIN ps USING (account_id, h)) "
+    "SELECT 'charges' AS ledger, count(*) AS received, count(*) FILTER (WHERE known) AS known, "
+    "count(*) FILTER (WHERE NOT known) - count(DISTINCT (account_id, h)) FILTER (WHERE NOT known) AS collapsed, "
+    "count(DISTINCT (account_id, h)) FILTER (WHERE NOT known) AS inserted FROM c "
+    "UNION ALL SELECT 'payments', count(*), count(*) FILTER (WHERE known), "
+    "count(*) FILTER (WHERE NOT known) - count(DISTINCT (account_id, h)) FILTER (WHERE NOT known), "
+    "count(DISTINCT (account_id, h)) FILTER (WHERE NOT known) FROM p"
+)

@@ -68,6 +68,8 @@ CASES = [
     (statements.statement_dashboard_kpis, statements.STATEMENT_DASHBOARD_KPIS_SQL),
     (statements.rejected_entry_lines, statements.REJECTED_ENTRY_LINES_SQL),
     (statements.statement_parse_audit, statements.STATEMENT_PARSE_AUDIT_SQL),
+    (store.batch_save_job, store.BATCH_SAVE_JOB_SQL),
+    (store.report_views, reports.REPORT_VIEWS_SQL),
 ]
 
 
