@@ -417,3 +417,14 @@ STATEMENT_PARSE_AUDIT_SQL = (
     "CAST(coalesce(pl.pt, 0) AS DECIMAL(28,2)) AS payment_total, coalesce(rl.rejected, 0) AS rejected "
     "FROM i JOIN y USING (doc_id) LEFT JOIN kl USING (doc_id) LEFT JOIN pl USING (doc_id) LEFT JOIN rl USING (doc_id)"
 )
+
+PARSE_COVERAGE_TREND_SQL = (
+    "WITH k AS (" + _CHECKED_LINES_SQL + "), p AS (SELECT doc_id, line_no, kind FROM (" + PARSED_LINES_SQL + ")), "
+    "u AS (SELECT doc_id, CAST(date_trunc('month', CAST(uploaded_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month "
+    "FROM statement_uploads) "
+    "SELECT k.account_id, u.month, count(*) FILTER (WHERE NOT k.is_marker AND k.has_month) AS month_lines, "
+    "count(*) FILTER (WHERE p.kind IS NOT NULL) AS entries, "
+    "CASE WHEN count(*) FILTER (WHERE NOT k.is_marker AND k.has_month) > 0 THEN "
+    "count(*) FILTER (WHERE p.kind IS NOT NULL) / count(*) FILTER (WHERE NOT k.is_marker AND k.has_month) END "
+    "AS coverage FROM k JOIN u USING (doc_id) LEFT JOIN p USING (doc_id, line_no) GROUP BY 1, 2"
+)

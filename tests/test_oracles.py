@@ -70,6 +70,7 @@ CASES = [
     (statements.statement_parse_audit, statements.STATEMENT_PARSE_AUDIT_SQL),
     (store.batch_save_job, store.BATCH_SAVE_JOB_SQL),
     (store.report_views, reports.REPORT_VIEWS_SQL),
+    (statements.parse_coverage_trend, statements.PARSE_COVERAGE_TREND_SQL),
 ]
 
 
