@@ -17,6 +17,7 @@ from cardledger.functions.fingerprint import row_fingerprint
 from cardledger.operators import statements as S
 from cardledger.operators import store as ST
 from cardledger.plans.reports import _fingerprint_sql
+from cardledger.plans.statements import PARSED_LINES_SQL
 from cardledger.session import checkpoint_dir, scratch_path
 from cardledger.sources import tables
 from cardledger.sources.catalog import LedgerStore
@@ -229,3 +230,24 @@ BATCH_SAVE_JOB_SQL = (
     "count(*) FILTER (WHERE NOT known) - count(DISTINCT (account_id, h)) FILTER (WHERE NOT known), "
     "count(DISTINCT (account_id, h)) FILTER (WHERE NOT known) FROM p"
 )
+
+_PARSED_HASHED_SQL = (
+    "SELECT p.*, u.uploaded_at, CASE WHEN kind = 'charge' THEN " + _fingerprint_sql("category") + " ELSE "
+    + _fingerprint_sql(None) + " END AS row_hash FROM (SELECT *, 'CIBC' AS bank FROM ("
+    + PARSED_LINES_SQL + ") WHERE kind IS NOT NULL) p JOIN statement_uploads u USING (doc_id)"
+)
+
+STATEMENT_SAVE_JOB_SQL = (
+    "WITH e AS (" + _PARSED_HASHED_SQL + "), "
+    "cs AS (SELECT DISTINCT account_id, " + _fingerprint_sql("category") + " AS row_hash FROM charge_ledger), "
+    "ps AS (SELECT DISTINCT account_id, " + _fingerprint_sql(None) + " AS row_hash FROM payment_ledger), "
+    "k AS (SELECT e.kind, e.account_id, e.row_hash, "
+    "CASE WHEN e.kind = 'charge' THEN cs.row_hash IS NOT NULL ELSE ps.row_hash IS NOT NULL END AS known FROM e "
+    "LEFT JOIN cs ON e.kind = 'charge' AND cs.account_id = e.account_id AND cs.row_hash = e.row_hash "
+    "LEFT JOIN ps ON e.kind = 'payment' AND ps.account_id = e.account_id AND ps.row_hash = e.row_hash) "
+    "SELECT CASE kind WHEN 'charge' THEN 'charges' ELSE 'payments' END AS ledger, count(*) AS parsed, "
+    "count(*) FILTER (WHERE known) AS known, "
+    "count(*) FILTER (WHERE NOT known) - count(DISTINCT (account_id, row_hash)) FILTER (WHERE NOT known) "
+    "AS collapsed, count(DISTINCT (account_id, row_hash)) FILTER (WHERE NOT known) AS inserted "
+    "FROM k GROUP BY kind"
+)

@@ -71,6 +71,7 @@ CASES = [
     (store.batch_save_job, store.BATCH_SAVE_JOB_SQL),
     (store.report_views, reports.REPORT_VIEWS_SQL),
     (statements.parse_coverage_trend, statements.PARSE_COVERAGE_TREND_SQL),
+    (store.statement_save_job, store.STATEMENT_SAVE_JOB_SQL),
 ]
 
 
