@@ -18,7 +18,7 @@ from cardledger.session import scratch_path, ship_package
 #: Tokens of a sequence.
 WINDOW = 4096
 #: Tokens after which a shard of the index is closed and packed.
-SHARD_TOKENS = 1 << 20
+SHARD_TOKENS = 1 << 19
 #: BM25's saturation of repeated terms and its share of length normalisation.
 K1, B = 1.2, 0.75
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
