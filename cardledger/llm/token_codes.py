@@ -34,7 +34,7 @@ def encode_levels(ids: np.ndarray) -> list[dict[str, bytes]]:
     while len(rest):
         high = rest >> 8
         more = np.packbits(high > 0, bitorder="little")
-        marked = np.bitwise_count(np.pad(more, (0, -len(more) % (RANK_BITS // 8)))).reshape(-1, RANK_BITS // 8).sum(1)
+        marked = np.add.reduceat(np.bitwise_count(more), np.arange(0, len(more), RANK_BITS // 8), dtype=np.int64)
         ranks = np.concatenate(([0], np.cumsum(marked)[:-1])).astype("<u4")
         levels.append({"chunks": rest.astype(np.uint8).tobytes(), "more": more.tobytes(), "ranks": ranks.tobytes()})
         rest = high[high > 0]
