@@ -26,7 +26,7 @@ SECTION_CHARGES_MARKER = "Your new charges and credits"
 SECTION_CLOSING_MARKERS = ["Important Notice", "Spend Report", "Prepared for:", "Trademark"]
 
 # Payment wordings; a description containing any of them (upper-cased) is a payment.
-PAYMENT_WORDS = ["PAYMENT", "PAYMENT - THANK YOU", "ONLINE PAYMENT", "MOBILE PAYMENT", "E-PMT"]
+PAYMENT_WORDS = ["PAYMENT", "E-PMT"]
 
 # Category override rules: keyword (upper-case substring) then category, first match wins.
 CATEGORY_RULES = [
@@ -49,7 +49,7 @@ CATEGORY_RULES = [
 ISSUER_RULES = [
     ("CIBC", ["CIBC"], []),
     ("RBC", [], ["ROYAL BANK", "RBC"]),
-    ("SCOTIA", ["SCOTIABANK", "SCOTIA"], []),
+    ("SCOTIA", ["SCOTIA"], []),
     ("TD", ["TORONTO-DOMINION"], ["TD"]),
     ("BMO", ["BANK OF MONTREAL", "BMO"], []),
 ]

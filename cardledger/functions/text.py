@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -114,12 +116,7 @@ def entry_date(month_token: Column, day_token: Column, year: Column) -> Column:
 def payment_flag(description: Column | str) -> Column:
     """True when the upper-cased description contains a payment wording."""
     d = F.upper(F.coalesce(_col(description), F.lit("")))
-    # A wording that contains another wording adds nothing to the test.
-    words = [w for w in rules.PAYMENT_WORDS if not any(o != w and o in w for o in rules.PAYMENT_WORDS)]
-    cond = d.contains(words[0])
-    for w in words[1:]:
-        cond = cond | d.contains(w)
-    return cond
+    return reduce(or_, [d.contains(word) for word in rules.PAYMENT_WORDS])
 
 
 def categorize(description: Column | str, category: Column | str) -> Column:

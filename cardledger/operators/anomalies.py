@@ -2,8 +2,8 @@
 
 All per-account baselines are grouped aggregations joined back to the rows
 (never windows over an account, which would put a large account in one
-task). Joins go through ``join_small``, which broadcasts a baseline table only
-after counting it.
+task). Joins go through ``join_lookup``, which leaves it to adaptive execution
+to broadcast a baseline table that is small.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions import rules
-from cardledger.operators.joins import join_small
+from cardledger.operators.joins import join_lookup
 from cardledger.operators.ordering import positions, top_per_group
 from cardledger.session import checkpoint_dir
 
@@ -127,9 +127,9 @@ def with_deviations(clean: DataFrame, medians: DataFrame, by: list[str] = BY) ->
     )
     overall = medians.filter(F.col("level") == "all").select(*by, F.col("median_amount").alias("_all_median"))
     rows = clean.withColumn("merchant", merchant_key())
-    rows = join_small(rows, cat, [*by, "category"], "left")
-    rows = join_small(rows, mer, [*by, "merchant"], "left")
-    rows = join_small(rows, overall, by, "left")
+    rows = join_lookup(rows, cat, [*by, "category"], "left")
+    rows = join_lookup(rows, mer, [*by, "merchant"], "left")
+    rows = join_lookup(rows, overall, by, "left")
     amount = F.col("amount").cast("double")
     return rows.withColumns(
         {
@@ -175,7 +175,7 @@ def group_quantile(df: DataFrame, value: str, p: float, by: list[str] = BY, exac
     ranked = positions(df.select(*by, value, tie), by, [F.col(value).asc(), F.col(tie).asc()], name="_pos")
     h = (F.col("_n") - 1) * F.lit(p)
     lo = F.floor(h).cast("long")
-    picked = join_small(ranked, counts, by).filter(
+    picked = join_lookup(ranked, counts, by).filter(
         (F.col("_pos") == lo + 1) | (F.col("_pos") == F.least(lo + 2, F.col("_n")))
     )
     return picked.groupBy(*by).agg(
@@ -194,7 +194,7 @@ def flag_by_contamination(scored: DataFrame, raw: str = "raw", contamination: fl
     ``anomaly_score = raw - q`` and ``is_anomaly = anomaly_score < 0``.
     """
     q = group_quantile(scored, raw, contamination, by, exact=exact)
-    out = join_small(scored, q, by)
+    out = join_lookup(scored, q, by)
     return out.withColumn("anomaly_score", F.col(raw) - F.col("q")).withColumn(
         "is_anomaly", F.col("anomaly_score") < 0
     ).drop("q")

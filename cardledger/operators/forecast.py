@@ -28,6 +28,8 @@ FOURIER_ORDER = 10
 PERIOD_DAYS = 365.25
 RIDGE_PENALTY = 0.01
 BAND_Z = 1.2816
+# The first months average fewer months than the others; they count this much in the fit.
+WARM_UP_WEIGHT = 0.001
 
 FORECAST_SCHEMA = (
     "account_id BIGINT, ds DATE, y DOUBLE, yhat DOUBLE, yhat_lower DOUBLE, yhat_upper DOUBLE, n_months INT"
@@ -79,12 +81,15 @@ def fit_predict(frame: pd.DataFrame, penalty: float = RIDGE_PENALTY) -> pd.DataF
     design = np.column_stack([np.ones(len(frame)), x_all])
     scale = float(np.max(np.abs(y))) or 1.0
     a = design[hist]
+    weight = np.ones(n_months)
+    if n_months >= SMOOTHING_ROWS:
+        weight[:SMOOTHING_ROWS - 1] = WARM_UP_WEIGHT
     reg = np.eye(a.shape[1]) * penalty
     reg[0, 0] = 0.0
-    beta = np.linalg.solve(a.T @ a + reg, a.T @ (y / scale))
+    beta = np.linalg.solve((a * weight[:, None]).T @ a + reg, a.T @ (weight * y / scale))
     fitted = design @ beta * scale
     resid = y - fitted[hist]
-    sigma = float(np.sqrt(np.mean(resid ** 2)))
+    sigma = float(np.sqrt(np.average(resid ** 2, weights=weight)))
     yhat = np.maximum(fitted, 0.0)
     lower = np.maximum(fitted - BAND_Z * sigma, 0.0)
     upper = np.maximum(fitted + BAND_Z * sigma, 0.0)

@@ -1,19 +1,14 @@
-"""Isolation forest per account, fitted on a bounded sample and scored on every row.
-
-Fit: each account's training pool is its rows ordered by a seeded hash of
-``entry_id`` and cut at ``trees * subsample`` rows -- a uniform sample that
-does not depend on partitioning, taken with a partial per-group limit so a
-huge account costs no more than a small one. One ``applyInPandas`` call per
-account builds the trees with NumPy; each tree draws ``min(subsample, n)``
-rows of the pool without replacement (Liu, Ting and Zhou, 2008).
-
-Score: an account of at most ``rows_per_task`` rows is pooled, fitted and
-scored inside one grouped task, so its trees never leave that task. A larger
-account is fitted once on its pool; its rows are salted into
-``ceil(n / rows_per_task)`` slices and the trees are copied to each slice; a
-cogroup of rows and trees per (account, slice) computes path lengths. No task
-ever holds more than ``rows_per_task`` rows of one account, and the ledger
-never reaches the driver.
+"""Isolation forest per account, fitted on and applied to all rows of the account.
+
+Each tree draws ``min(subsample, n)`` of the account's ``n`` rows without
+replacement (Liu, Ting and Zhou, 2008), by their place in ``entry_id`` order.
+
+An account of at most ``rows_per_task`` rows is fitted and scored inside one
+grouped task, so its trees never leave that task. In a larger account the rows
+are numbered across tasks and joined with the drawn places; one task grows the
+trees from these, at most ``trees * subsample`` rows. The account's rows are
+then scored in slices, each with a copy of the trees. Both ways draw the same
+rows and give the same scores.
 """
 
 from __future__ import annotations
@@ -25,9 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.operators.joins import join_small
-from cardledger.operators.ordering import top_per_group
-from cardledger.session import ship_package
+from cardledger.operators.joins import join_lookup
+from cardledger.operators.ordering import positions
+from cardledger.session import checkpoint_dir, ship_package
 
 N_TREES = 200
 SUBSAMPLE = 256
@@ -50,8 +45,14 @@ def average_path(k):
     return out
 
 
-def grow_forest(x: np.ndarray, n_trees: int, psi: int, rng: np.random.Generator):
-    """Grow ``n_trees`` isolation trees at once, level by level.
+def drawn_places(account: int, n: int, n_trees: int, subsample: int, seed: int) -> np.ndarray:
+    """For each tree the places (from 0) of its rows among the account's ``n``."""
+    rng = np.random.default_rng([seed, account & 0x7FFFFFFF, 0])
+    return np.stack([rng.choice(n, size=min(subsample, n), replace=False) for _ in range(n_trees)])
+
+
+def grow_forest(drawn: np.ndarray, rng: np.random.Generator):
+    """Grow one isolation tree from each row sample in ``drawn`` (trees, rows, features), level by level.
 
     Trees are complete binary trees in implicit layout (children of node i are
     2i+1 and 2i+2) of depth ceil(log2(psi)). A node splits on a feature drawn
@@ -60,11 +61,10 @@ def grow_forest(x: np.ndarray, n_trees: int, psi: int, rng: np.random.Generator)
     Returns (feature, threshold, size) arrays of shape (n_trees, nodes);
     feature is -1 for leaves and unused slots.
     """
+    n_trees, psi, n_feat = drawn.shape
     depth = int(math.ceil(math.log2(max(psi, 2))))
     nodes = 2 ** (depth + 1) - 1
-    n_feat = x.shape[1]
-    pick = np.stack([rng.choice(x.shape[0], size=psi, replace=False) for _ in range(n_trees)])
-    xs = x[pick].reshape(n_trees * psi, n_feat).astype(np.float32)
+    xs = drawn.reshape(n_trees * psi, n_feat).astype(np.float32)
     tree_of = np.repeat(np.arange(n_trees, dtype=np.int32), psi)
     node = np.zeros(n_trees * psi, dtype=np.int32)
     active = np.ones(n_trees * psi, dtype=bool)
@@ -126,25 +126,27 @@ def grow_forest(x: np.ndarray, n_trees: int, psi: int, rng: np.random.Generator)
     return feature.reshape(shape), threshold.reshape(shape), size.reshape(shape)
 
 
-def fit_forest(features: list[str], n_trees: int = N_TREES, subsample: int = SUBSAMPLE, seed: int = SEED):
-    """A grouped-map function: one account's training pool in, its trees out."""
+def _trees(account: int, drawn: np.ndarray, seed: int) -> pd.DataFrame:
+    """The trees of one account as rows."""
+    feature, threshold, size = grow_forest(drawn, np.random.default_rng([seed, account & 0x7FFFFFFF, 1]))
+    return pd.DataFrame(
+        {
+            "account_id": account,
+            "tree": np.arange(len(drawn), dtype=np.int32),
+            "psi": drawn.shape[1],
+            "feature": list(feature),
+            "threshold": list(threshold),
+            "size": list(size),
+        }
+    )
+
+
+def fit_forest(features: list[str], n_trees: int = N_TREES, seed: int = SEED):
+    """A grouped-map function: one account's drawn rows (with tree and slot) in, its trees out."""
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        account = int(pdf["account_id"].iloc[0])
-        x = pdf[features].to_numpy(dtype=float)
-        psi = int(min(subsample, len(x)))
-        rng = np.random.default_rng([seed, account & 0x7FFFFFFF])
-        feature, threshold, size = grow_forest(x, n_trees, psi, rng)
-        return pd.DataFrame(
-            {
-                "account_id": account,
-                "tree": np.arange(n_trees, dtype=np.int32),
-                "psi": psi,
-                "feature": list(feature),
-                "threshold": list(threshold),
-                "size": list(size),
-            }
-        )
+        drawn = pdf.sort_values(["tree", "slot"])[features].to_numpy(dtype=float)
+        return _trees(int(pdf["account_id"].iloc[0]), drawn.reshape(n_trees, -1, len(features)), seed)
 
     return fit
 
@@ -194,48 +196,61 @@ def score_slice(features: list[str]):
 
 def fit_and_score(features: list[str], n_trees: int = N_TREES, subsample: int = SUBSAMPLE, seed: int = SEED):
     """A grouped-map function for an account small enough for one task: pool, fit and score in place."""
-    fit = fit_forest(features, n_trees, subsample, seed)
     score = score_slice(features)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pool = pdf.sort_values(["_h", "entry_id"]).head(n_trees * subsample)
-        return score(pdf, fit(pool))
+        account = int(pdf["account_id"].iloc[0])
+        x = pdf.sort_values("entry_id")[features].to_numpy(dtype=float)
+        return score(pdf, _trees(account, x[drawn_places(account, len(x), n_trees, subsample, seed)], seed))
 
     return run
 
 
+def draw_rows(n_trees: int, subsample: int, seed: int):
+    """A map function: accounts with their row counts in, the drawn position (from 1) of each tree and slot out."""
+
+    def draw(frames):
+        for frame in frames:
+            for account, n in zip(frame["account_id"], frame["n"]):
+                places = drawn_places(int(account), int(n), n_trees, subsample, seed)
+                tree, slot = np.indices(places.shape)
+                yield pd.DataFrame({"account_id": account, "tree": tree.ravel(), "slot": slot.ravel(),
+                                    "_pos": places.ravel() + 1})
+
+    return draw
+
+
 def raw_scores(feats: DataFrame, features: list[str], groups: DataFrame, by: list[str],
                n_trees: int = N_TREES, subsample: int = SUBSAMPLE, seed: int = SEED,
                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Raw isolation scores ``raw`` of every row of the eligible ``groups`` (with row count ``n``).
 
     Groups of at most ``rows_per_task`` rows are fitted and scored inside one
-    grouped task each, so their trees never leave the task. Larger groups fit
-    on their bounded pool and are scored slice by slice through a cogroup with
-    a copy of their trees per slice.
+    grouped task each. Larger groups are fitted once and scored slice by slice
+    through a cogroup with a copy of their trees per slice.
     """
     ship_package(feats.sparkSession)
-    rows = join_small(feats.select("entry_id", *by, *features), groups.select(*by, "n"), by).withColumn(
-        "_h", F.xxhash64(F.col("entry_id"), F.lit(seed))
-    )
-    small = rows.filter(F.col("n") <= rows_per_task).select("entry_id", *by, *features, "_h")
+    checkpoint_dir(feats.sparkSession)
+    # The features are read by every step below; compute them once.
+    rows = join_lookup(feats.select("entry_id", *by, *features), groups.select(*by, "n"), by).checkpoint()
+    small = rows.filter(F.col("n") <= rows_per_task)
     scored_small = small.groupBy(*by).applyInPandas(
         fit_and_score(features, n_trees, subsample, seed), "entry_id BIGINT, raw DOUBLE"
     )
     large = rows.filter(F.col("n") > rows_per_task)
-    pool = top_per_group(
-        large, by, [F.col("_h"), F.col("entry_id")], n_trees * subsample, name="_pick",
-    ).select(*by, *features)
-    forest = pool.groupBy(*by).applyInPandas(fit_forest(features, n_trees, subsample, seed), FOREST_SCHEMA)
-    slices = groups.filter(F.col("n") > rows_per_task).select(
-        *by, F.ceil(F.col("n") / F.lit(rows_per_task)).cast("int").alias("_slices")
+    if large.isEmpty():
+        return scored_small
+    sizes = large.select(*by, "n").distinct()
+    draws = sizes.mapInPandas(
+        draw_rows(n_trees, subsample, seed), "account_id BIGINT, tree INT, slot INT, _pos INT"
     )
-    salted_rows = large.withColumn(
-        "_slice", F.pmod(F.xxhash64("entry_id"), F.ceil(F.col("n") / F.lit(rows_per_task))).cast("int")
+    numbered = positions(large.select("entry_id", *by, *features), by, [F.col("entry_id")], name="_pos")
+    forest = numbered.join(draws, [*by, "_pos"]).groupBy(*by).applyInPandas(
+        fit_forest(features, n_trees, seed), FOREST_SCHEMA
     )
-    salted_forest = join_small(forest, slices, by).withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    ).drop("_slices")
+    slices = F.ceil(F.col("n") / F.lit(rows_per_task)).cast("int")
+    salted_rows = large.withColumn("_slice", F.pmod(F.xxhash64("entry_id"), slices).cast("int"))
+    salted_forest = join_lookup(forest, sizes, by).withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     scored_large = (
         salted_rows.groupBy(*by, "_slice")
         .cogroup(salted_forest.groupBy(*by, "_slice"))

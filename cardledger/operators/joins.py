@@ -1,37 +1,25 @@
-"""Joins of a large frame with a derived lookup whose size is checked first.
+"""Joins of a large frame with a lookup derived from it.
 
-A lookup derived by aggregation (per-account medians, per-account quantiles,
-per-range offsets) is usually small, but its size grows with the number of
-accounts. ``join_small`` counts it and broadcasts it only under a row bound;
-above the bound it leaves the join to the planner (sort-merge, with adaptive
-skew splitting of hot keys).
+A lookup derived by aggregation (medians, quantiles, counts per account) grows
+with the number of accounts. It is neither cached nor broadcast by force:
+adaptive execution knows its real size in bytes once it is computed, ships it
+to every task where that is small, and otherwise joins by key and splits hot
+accounts.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
 
-
-def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
-               null_safe: bool = False, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` with ``small`` on ``on``, broadcasting ``small`` only if it is proven small."""
-    cached = small.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = cached.count()
-    if rows <= row_limit:
-        side = F.broadcast(cached)
-    else:
-        # Too large to ship: do not hold it either; the planner joins it by key.
-        cached.unpersist()
-        side = small
+def join_lookup(big: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner",
+                null_safe: bool = False) -> DataFrame:
+    """Join ``big`` with ``lookup`` on ``on``; with ``null_safe``, null keys equal each other."""
     if not null_safe:
-        return big.join(side, on, how)
-    renamed = side.select(*[F.col(c).alias(f"_k_{c}") if c in on else F.col(c) for c in side.columns])
+        return big.join(lookup, on, how)
+    renamed = lookup.select(*[F.col(c).alias(f"_k_{c}") if c in on else F.col(c) for c in lookup.columns])
     cond = reduce(lambda a, b: a & b, [big[c].eqNullSafe(renamed[f"_k_{c}"]) for c in on])
     return big.join(renamed, cond, how).drop(*[f"_k_{c}" for c in on])

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardledger.operators.joins import join_small
+from cardledger.operators.joins import join_lookup
 
 
 def positions(df: DataFrame, group_cols: list[str], order: list[Column], name: str = "position",
@@ -48,12 +48,32 @@ def positions(df: DataFrame, group_cols: list[str], order: list[Column], name: s
     )
     w = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    joined = join_small(ranged, offsets, group_cols + ["_range"], null_safe=True)
+    joined = join_lookup(ranged, offsets, group_cols + ["_range"], null_safe=True)
     return joined.withColumn(
         name, (F.col("_before") + (F.col("_row") - F.col("_first")) + 1).cast("int")
     ).drop("_range", "_row", "_first", "_before")
 
 
+def positions_by(df: DataFrame, group_cols: list[str], leading: Column, order: list[Column],
+                 name: str = "position", newest_first: bool = True) -> DataFrame:
+    """Position of each row in its group, by a ``leading`` value that many rows share, then ``order``.
+
+    Rows are counted per (group, value) and the counts summed up along the
+    values, so no sort holds more than the rows of one value. Null values
+    come first. ``order`` must be total among the rows of a value.
+    """
+    by = F.col("_lead").desc_nulls_first() if newest_first else F.col("_lead").asc_nulls_first()
+    rows = df.withColumn("_lead", leading)
+    keys = [*group_cols, "_lead"]
+    earlier = Window.partitionBy(*group_cols).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
+        *keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    placed = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    joined = join_lookup(placed, offsets, keys, null_safe=True)
+    return joined.withColumn(name, (F.col("_before") + F.col("_place")).cast("int")).drop("_lead", "_place", "_before")
+
+
 def top_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int,
                   name: str = "rank") -> DataFrame:
     """First ``k`` rows of each group under ``order``, with their 1-based rank."""

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from cardledger.functions import rules
 from cardledger.functions.fingerprint import row_fingerprint
-from cardledger.operators.ordering import positions, top_per_group
+from cardledger.operators.ordering import positions_by, top_per_group
 
 BY = ["account_id"]
+# Largest k for which Spark cuts groups before the shuffle (windowGroupLimitThreshold).
+GROUP_LIMIT = 1000
 TOP_MERCHANTS = 200
 
 
@@ -170,14 +172,15 @@ def recent_rows(ledger: DataFrame, limit: int | None = None, by: list[str] = BY,
     ``limit`` of None or 0 keeps every row; a positive limit keeps the first
     positions of each group. The fingerprint is added as ``row_hash``.
     """
-    order = [F.col("trans_date").desc_nulls_first(), F.col("entry_id").desc()]
     hashed = ledger.withColumn(
         "row_hash", row_fingerprint(category="category" if with_category else None)
     )
-    if limit:
+    if limit and limit <= GROUP_LIMIT:
+        order = [F.col("trans_date").desc_nulls_first(), F.col("entry_id").desc()]
         out = top_per_group(hashed, by, order, int(limit), name="position")
     else:
-        out = positions(hashed, by, order, name="position")
+        out = positions_by(hashed, by, F.col("trans_date"), [F.col("entry_id").desc()])
+        out = out.filter(F.col("position") <= int(limit)) if limit else out
     cols = [*by, "position", "entry_id", "bank", "trans_date", "post_date", "description"]
     if with_category:
         cols.append("category")

@@ -71,14 +71,20 @@ def new_rows(prepared: DataFrame, stored_keys: DataFrame) -> DataFrame:
     return prepared.join(stored_keys, ["account_id", "row_hash"], "left_anti").select(*prepared.columns)
 
 
-def classify(prepared: DataFrame, stored_keys: DataFrame, order: list[str]) -> DataFrame:
-    """One row per batch ``(account_id, row_hash)``: its row count, first row and whether it is stored."""
+def classify(prepared: DataFrame, stored_keys: list[DataFrame], order: list[str]) -> DataFrame:
+    """One row per batch ``(account_id, row_hash)``: its row count, first row and whether it is stored.
+
+    Each table of stored keys is joined by itself, so bucketed ones need no shuffle.
+    """
     payload = [c for c in prepared.columns if c not in ("account_id", "row_hash")]
     first = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload if c not in order]))
     grouped = prepared.groupBy("account_id", "row_hash").agg(F.count(F.lit(1)).alias("_rows"), first.alias("_first"))
-    known = stored_keys.distinct().withColumn("_known", F.lit(True))
-    joined = grouped.join(known, ["account_id", "row_hash"], "left")
-    return joined.withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
+    found = F.lit(False)
+    for k, keys in enumerate(stored_keys):
+        known = keys.distinct().withColumn(f"_known{k}", F.lit(True))
+        grouped = grouped.join(known, ["account_id", "row_hash"], "left")
+        found = found | F.coalesce(F.col(f"_known{k}"), F.lit(False))
+    return grouped.select("account_id", "row_hash", "_rows", "_first", found.alias("_known"))
 
 
 def counts_of(classified: DataFrame) -> DataFrame:
@@ -116,7 +122,8 @@ def upsert(store: LedgerStore, ledger: str, batch: DataFrame, order: list[str],
     wins within a fingerprint. Validation happens before anything is written.
     """
     keep = list(dict.fromkeys(["account_id", *order, *(keep or [])]))
-    prepared = prepare(batch, ledger, keep=keep)
+    # Dealt like the stored keys, so only the batch moves, whatever the session's partition count.
+    prepared = prepare(batch, ledger, keep=keep).repartition(store.buckets, "account_id", "row_hash")
     checkpoint_dir(batch.sparkSession)
     classified = classify(prepared, store.fingerprints(ledger), order).checkpoint(eager=True)
     c = counts_of(classified).collect()[0]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardledger.operators import anomalies as A
 from cardledger.operators.isolation_forest import raw_scores
-from cardledger.operators.joins import join_small
+from cardledger.operators.joins import join_lookup
 from cardledger.session import checkpoint_dir
 from cardledger.sources import tables
 
@@ -83,7 +83,7 @@ def _stand_in_flags(spark: SparkSession, tables_dir: str, exact: bool) -> DataFr
     clean = _clean(spark, tables_dir)
     devs = A.with_deviations(clean, A.amount_medians(clean))
     eligible = A.eligible_groups(clean)
-    scored = join_small(devs, eligible.select("account_id"), ["account_id"], "left_semi").withColumn(
+    scored = join_lookup(devs, eligible.select("account_id"), ["account_id"], "left_semi").withColumn(
         "raw", -F.abs(F.col("cat_median_delta"))
     )
     checkpoint_dir(spark)

@@ -208,9 +208,11 @@ def parse_coverage_trend(spark: SparkSession, tables_dir: str, default_year: int
     lines = S.parsed_lines(S.statement_texts(up, tables.pages(spark, tables_dir)), default_year, entries_only=False)
     month_lines = ~F.col("is_marker") & F.col("has_month")
     is_entry = F.col("is_candidate") & F.col("kind").isNotNull()
-    out = lines.groupBy("account_id", F.trunc(F.to_date("uploaded_at"), "month").alias("month")).agg(
-        F.count_if(month_lines).alias("month_lines"), F.count_if(is_entry).alias("entries")
-    )
+    per_upload = lines.groupBy("doc_id").agg(F.count_if(month_lines).alias("m"), F.count_if(is_entry).alias("e"))
+    # From the uploads on, so that scanned files without any text lower the share's month too.
+    out = up.join(per_upload, "doc_id", "left").groupBy(
+        "account_id", F.trunc(F.to_date("uploaded_at"), "month").alias("month")
+    ).agg(F.coalesce(F.sum("m"), F.lit(0)).alias("month_lines"), F.coalesce(F.sum("e"), F.lit(0)).alias("entries"))
     return out.withColumn(
         "coverage",
         F.when(F.col("month_lines") > 0, F.col("entries") / F.col("month_lines")).otherwise(F.lit(None).cast("double")),
@@ -254,7 +256,7 @@ _ISSUER_CASE_SQL = r"""
 CASE WHEN contains(upper(text), 'CIBC') THEN 'CIBC'
      WHEN regexp_matches(upper(text), '(^|[^\pL\pN_])ROYAL BANK([^\pL\pN_]|$)')
        OR regexp_matches(upper(text), '(^|[^\pL\pN_])RBC([^\pL\pN_]|$)') THEN 'RBC'
-     WHEN contains(upper(text), 'SCOTIABANK') OR contains(upper(text), 'SCOTIA') THEN 'SCOTIA'
+     WHEN contains(upper(text), 'SCOTIA') THEN 'SCOTIA'
      WHEN contains(upper(text), 'TORONTO-DOMINION')
        OR regexp_matches(upper(text), '(^|[^\pL\pN_])TD([^\pL\pN_]|$)') THEN 'TD'
      WHEN contains(upper(text), 'BANK OF MONTREAL') OR contains(upper(text), 'BMO') THEN 'BMO'
@@ -420,11 +422,11 @@ STATEMENT_PARSE_AUDIT_SQL = (
 
 PARSE_COVERAGE_TREND_SQL = (
     "WITH k AS (" + _CHECKED_LINES_SQL + "), p AS (SELECT doc_id, line_no, kind FROM (" + PARSED_LINES_SQL + ")), "
-    "u AS (SELECT doc_id, CAST(date_trunc('month', CAST(uploaded_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month "
+    "u AS (SELECT account_id, doc_id, CAST(date_trunc('month', CAST(uploaded_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month "
     "FROM statement_uploads) "
-    "SELECT k.account_id, u.month, count(*) FILTER (WHERE NOT k.is_marker AND k.has_month) AS month_lines, "
+    "SELECT u.account_id, u.month, count(*) FILTER (WHERE NOT k.is_marker AND k.has_month) AS month_lines, "
     "count(*) FILTER (WHERE p.kind IS NOT NULL) AS entries, "
     "CASE WHEN count(*) FILTER (WHERE NOT k.is_marker AND k.has_month) > 0 THEN "
     "count(*) FILTER (WHERE p.kind IS NOT NULL) / count(*) FILTER (WHERE NOT k.is_marker AND k.has_month) END "
-    "AS coverage FROM k JOIN u USING (doc_id) LEFT JOIN p USING (doc_id, line_no) GROUP BY 1, 2"
+    "AS coverage FROM u LEFT JOIN k ON k.doc_id = u.doc_id LEFT JOIN p ON p.doc_id = k.doc_id AND p.line_no = k.line_no GROUP BY 1, 2"
 )

@@ -1,9 +1,9 @@
 """Store jobs: fingerprints, insert-if-absent loads, table upkeep and report views.
 
 The jobs that write take the tables of ``tables_dir`` as the ledgers' current
-state: the stored ledgers are imported into a fresh ``LedgerStore`` under the
-session's checkpoint folder, and the job then writes there. The given
-folder is only read.
+state: the stored ledgers are attached in place to a fresh ``LedgerStore``
+under the session's checkpoint folder, and the job writes its new rows there.
+The given folder is only read.
 """
 
 from __future__ import annotations
@@ -34,12 +34,12 @@ def scratch_store(spark: SparkSession, name: str = "ledgers") -> LedgerStore:
 
 
 def seeded_store(spark: SparkSession, tables_dir: str, ledgers=("charges", "payments")) -> LedgerStore:
-    """A store holding the stored ledgers of ``tables_dir``."""
+    """A store whose first rows are the stored ledgers of ``tables_dir``, read in place."""
     store = scratch_store(spark)
     if "charges" in ledgers:
-        store.import_ledger("charges", tables.charge_ledger(spark, tables_dir))
+        store.attach("charges", f"{tables_dir}/charge_ledger.parquet")
     if "payments" in ledgers:
-        store.import_ledger("payments", tables.payment_ledger(spark, tables_dir))
+        store.attach("payments", f"{tables_dir}/payment_ledger.parquet")
     return store
 
 
@@ -148,12 +148,12 @@ def read_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append a batch as it is to a copy of the charge ledger and read the table back."""
+    """Append a batch as it is to the charge ledger and read the whole ledger back."""
     store = seeded_store(spark, tables_dir, ("charges",))
     store.append_as_is("charges", tables.charge_batch(spark, tables_dir))
     rows = store.read("charges")
     return rows.select(
-        F.when(F.col("load_id") == "import", F.lit("stored")).otherwise(F.lit("appended")).alias("source"),
+        F.when(F.col("load_id") == "given", F.lit("stored")).otherwise(F.lit("appended")).alias("source"),
         "account_id", "bank", "trans_date", "post_date", "description", "category", "amount",
     )
 

@@ -12,6 +12,8 @@ Layout choices, made for ledgers far larger than any batch:
   moves.
 * Both ledgers are partitioned by ``load_id``: every write is a new partition,
   so a write is atomic at job commit and a load can be found without a scan.
+* An existing ledger given as Parquet files is attached, not copied: its rows
+  stay where they are, and only their keys are stored, bucketed like the loads.
 * ``ledger_loads`` records, per load, the first storage id and the row count.
   New storage ids continue after the largest recorded range, so no write has
   to scan the ledger for its largest id.
@@ -116,19 +118,49 @@ class LedgerStore:
             self._create_ledger(name)
         self._create_registry()
         frames = [
-            self.spark.table(self.table(name)).agg(F.count(F.lit(1)).alias("rows")).select(
+            self.read(name).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("table_name"), F.lit(existed[name]).alias("existed"), "rows"
             )
             for name in LEDGERS
         ]
         return frames[0].unionByName(frames[1])
 
+    def attach(self, ledger: str, path: str) -> None:
+        """Take the Parquet files at ``path`` as the ledger's first rows, without copying them.
+
+        A view reads them in place as load ``given``; the store only writes
+        their ``(account_id, row_hash)`` keys.
+        """
+        stored = self.spark.read.parquet(path)
+        given = {c: c if c in stored.columns else f"CAST(NULL AS {_TYPES[c]}) AS {c}" for c in ledger_columns(ledger)}
+        given["load_id"] = "'given' AS load_id"
+        hashed = stored.select("account_id", "entry_id", row_fingerprint(category="category" if ledger == "charges" else None).alias("row_hash"))
+        self.spark.sql(
+            f"CREATE TABLE {self.table(ledger + '_given_keys')} (account_id BIGINT, row_hash STRING) USING parquet "
+            f"CLUSTERED BY (account_id, row_hash) INTO {self.buckets} BUCKETS LOCATION '{self.location}/{ledger}_given_keys'"
+        )
+        hashed.select("account_id", "row_hash").repartition(self.buckets, "account_id", "row_hash").write.insertInto(
+            self.table(ledger + "_given_keys")
+        )
+        self.spark.sql(f"CREATE VIEW {self.table(ledger + '_given')} AS SELECT {', '.join(given.values())} FROM parquet.`{path}`")
+        lo, hi = stored.agg(F.min("entry_id"), F.max("entry_id")).first()
+        self.register_load(ledger, "given", int(lo or 1), int(hi - lo + 1) if hi is not None else 0)
+
+    def _attached(self, ledger: str) -> bool:
+        return self.exists(ledger + "_given_keys")
+
     def read(self, ledger: str) -> DataFrame:
-        return self.spark.table(self.table(ledger))
+        """All rows of the ledger: those attached and those of every load.
+
+        Attached rows have no stored fingerprint; ``row_hash`` is null for them.
+        """
+        loads = self.spark.table(self.table(ledger))
+        return self.spark.table(self.table(ledger + "_given")).unionByName(loads) if self._attached(ledger) else loads
 
-    def fingerprints(self, ledger: str) -> DataFrame:
-        """Stored ``(account_id, row_hash)`` keys; read bucket by bucket."""
-        return self.read(ledger).select("account_id", "row_hash")
+    def fingerprints(self, ledger: str) -> list[DataFrame]:
+        """Stored ``(account_id, row_hash)`` keys, as tables that are read bucket by bucket."""
+        names = [ledger, ledger + "_given_keys"] if self._attached(ledger) else [ledger]
+        return [self.spark.table(self.table(name)).select("account_id", "row_hash") for name in names]
 
     def next_entry_id(self, ledger: str) -> int:
         row = (
@@ -146,40 +178,31 @@ class LedgerStore:
         ).write.insertInto(self.table("ledger_loads"))
 
     def write_rows(self, ledger: str, rows: DataFrame, load_id: str) -> None:
-        """Append rows in ledger layout as one new load; absent origin columns are null."""
+        """Append rows in ledger layout as one new load, a file for each bucket; absent origin columns are null."""
         cols = [F.col(c) if c in rows.columns else F.lit(None).cast(_TYPES[c]).alias(c)
                 for c in ledger_columns(ledger) if c != "load_id"]
-        rows.select(*cols).withColumn("load_id", F.lit(load_id)).write.insertInto(self.table(ledger))
-
-    def import_ledger(self, ledger: str, df: DataFrame, load_id: str = "import") -> int:
-        """Bring an existing ledger frame (with ``entry_id``) into the store, adding fingerprints."""
-        category = "category" if ledger == "charges" else None
-        rows = df.withColumn("row_hash", row_fingerprint(category=category))
-        for c in ledger_columns(ledger):
-            if c not in rows.columns and c != "load_id":
-                rows = rows.withColumn(c, F.lit(None).cast(_TYPES[c]))
-        stats = rows.agg(F.count(F.lit(1)).alias("n"), F.min("entry_id").alias("lo"), F.max("entry_id").alias("hi"))
-        n, lo, hi = stats.collect()[0]
-        self.register_load(ledger, load_id, int(lo or 1), int(hi - lo + 1) if n else 0)
-        self.write_rows(ledger, rows, load_id)
-        return int(n)
+        dealt = rows.select(*cols).repartition(self.buckets, "account_id", "row_hash")
+        dealt.withColumn("load_id", F.lit(load_id)).write.insertInto(self.table(ledger))
 
     def append_as_is(self, ledger: str, df: DataFrame, load_id: str | None = None) -> int:
-        """Append any frame, matching columns by name, without fingerprint checks.
+        """Append any frame, matching columns by name, whether or not its rows are stored already.
 
-        Columns the frame lacks are stored as null. Returns the rows appended.
+        Columns the frame lacks are stored as null. The rows get fingerprints,
+        so a later upsert recognises them. Returns the rows appended.
         """
         load_id = load_id or new_load_id("append")
         cols = [F.col(c) if c in df.columns else F.lit(None).cast(_TYPES[c]).alias(c)
                 for c in ledger_columns(ledger) if c != "load_id"]
-        rows = df.select(*cols)
-        n = rows.count()
-        self.write_rows(ledger, rows, load_id)
-        return n
+        category = "category" if ledger == "charges" else None
+        self.write_rows(ledger, df.select(*cols).withColumn("row_hash", row_fingerprint(category=category)), load_id)
+        return self.spark.table(self.table(ledger)).where(F.col("load_id") == load_id).count()
 
     def define_views(self) -> DataFrame:
         """Create or replace the three report views; report the rows each returns now."""
         charges = self.table("charges")
+        if self._attached("charges"):
+            used = "account_id, trans_date, description, category, amount"
+            charges = f"(SELECT {used} FROM {self.table('charges_given')} UNION ALL SELECT {used} FROM {charges})"
         views = {
             "v_monthly_spend": (
                 f"SELECT account_id, trunc(trans_date, 'MM') AS month, "

@@ -60,7 +60,7 @@ def upsert_table(batch: DataFrame, url: str, table: str, properties: dict, ledge
     prepared = ST.prepare(batch, ledger, keep=keep)
     stored = read_table(spark, url, table, properties).select("account_id", "row_hash")
     checkpoint_dir(spark)
-    classified = ST.classify(prepared, stored, order).checkpoint(eager=True)
+    classified = ST.classify(prepared, [stored], order).checkpoint(eager=True)
     inserted = ST.inserted_of(classified)
     rows = inserted.select(*[c for c in inserted.columns if c not in order or c == "seq"])
     if rows.limit(1).count():

@@ -20,6 +20,7 @@ count a load twice), and current monthly spend is the sum over the deltas.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardledger.operators import statements as S
 from cardledger.operators import store as ST
 from cardledger.operators.reports import monthly_spend
+from cardledger.session import checkpoint_dir
 from cardledger.sources.catalog import LedgerStore
 
 BATCH_ORDER = ["seq"]
@@ -85,8 +87,9 @@ def upsert_charge_stream(stream: DataFrame, store: LedgerStore, name: str = "cha
 
     def each(batch: DataFrame, epoch: int) -> None:
         load_id = f"{name}-{epoch}"
-        result = ST.upsert(store, "charges", batch, BATCH_ORDER, load_id=load_id)
-        if keep_monthly and result.inserted_count:
+        ST.upsert(store, "charges", batch, BATCH_ORDER, load_id=load_id)
+        if keep_monthly:
+            # Also when nothing was inserted: a replay finds the rows of the stopped run stored, but not their delta.
             _record_monthly_delta(store, load_id)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", _checkpoint(store, name))
@@ -94,18 +97,25 @@ def upsert_charge_stream(stream: DataFrame, store: LedgerStore, name: str = "cha
     return writer.queryName(f"{store.database}_{name}".replace("-", "_")).start()
 
 
-def ingest_statement_stream(uploads: DataFrame, pages: DataFrame, store: LedgerStore,
+def ingest_statement_stream(uploads: DataFrame, read_pages: Callable[[], DataFrame], store: LedgerStore,
                             name: str = "statement-stream", default_year: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
-    """Start a stream that parses arriving uploads (with their stored pages) into both ledgers."""
+    """Start a stream that parses arriving uploads (with their stored pages) into both ledgers.
+
+    ``read_pages`` is called for every micro-batch, so pages count that were
+    stored after the stream started. Of these only the pages of the batch's
+    uploads are gathered.
+    """
 
     def each(batch: DataFrame, epoch: int) -> None:
-        entries = S.statement_entries(S.statement_texts(batch, pages), default_year)
+        pages = read_pages().join(batch.select("doc_id").distinct(), "doc_id", "left_semi")
+        entries = S.statement_entries(S.statement_texts(batch, pages), default_year).checkpoint()
         ST.upsert(store, "charges", S.charges_of_with_order(entries), STATEMENT_ORDER,
                   load_id=f"{name}-charges-{epoch}")
         ST.upsert(store, "payments", S.payments_of_with_order(entries), STATEMENT_ORDER,
                   load_id=f"{name}-payments-{epoch}")
 
+    checkpoint_dir(store.spark)
     writer = uploads.writeStream.foreachBatch(each).option("checkpointLocation", _checkpoint(store, name))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.queryName(f"{store.database}_{name}".replace("-", "_")).start()

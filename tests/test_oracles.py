@@ -2,11 +2,12 @@ import os
 
 import pytest
 
-from cardledger.plans import anomalies, forecast, reports, statements, store
+from cardledger.plans import anomalies, forecast, reports, reviews, statements, store
 
 from oracle import assert_same, duck
 
 CASES = [
+    (reviews.recurring_charges, reviews.RECURRING_CHARGES_SQL),
     (reports.spend_totals, reports.SPEND_TOTALS_SQL),
     (reports.payment_totals, reports.PAYMENT_TOTALS_SQL),
     (reports.months_covered, reports.MONTHS_COVERED_SQL),

@@ -111,7 +111,42 @@ def test_append_as_is_keeps_repeats(spark):
     rows = [(1, 1, "CIBC", d, d, "SHOP", "Retail", D("1.00"))] * 3
     assert store.append_as_is("charges", _batch(spark, rows)) == 3
     assert store.read("charges").count() == 3
-    assert store.read("charges").filter(F.col("row_hash").isNull()).count() == 3
+    assert store.read("charges").filter(F.col("row_hash").isNull()).count() == 0
+    again = ST.upsert(store, "charges", _batch(spark, rows), ["seq"])
+    assert (again.known, again.inserted_count) == (3, 0)
+
+
+def test_attached_ledgers_are_not_copied(spark, sf0001):
+    stored = spark.read.parquet(f"{sf0001}/charge_ledger.parquet")
+    store = _store(spark)
+    store.attach("charges", f"{sf0001}/charge_ledger.parquet")
+    assert store.read("charges").select(*stored.columns).exceptAll(stored).count() == 0
+    assert store.read("charges").count() == stored.count()
+    assert spark.table(store.table("charges")).count() == 0
+    known = ST.upsert(store, "charges", stored.withColumn("seq", F.col("entry_id")), ["seq"])
+    assert (known.known, known.inserted_count) == (stored.count(), 0)
+    assert spark.table(store.table("charges")).count() == 0
+
+
+def test_a_load_has_at_most_one_file_per_bucket(spark):
+    store = _store(spark)
+    d = dt.date(2024, 3, 1)
+    rows = [(n, n % 7, "CIBC", d, d, f"SHOP {n}", "Retail", D("1.00")) for n in range(300)]
+    result = ST.upsert(store, "charges", _batch(spark, rows).repartition(5), ["seq"])
+    load = spark.table(store.table("charges")).where(F.col("load_id") == result.load_id)
+    assert load.count() == 300
+    assert len(load.inputFiles()) <= store.buckets
+
+
+def test_stored_keys_are_not_shuffled(spark):
+    store = LedgerStore(spark, f"t_{uuid.uuid4().hex[:10]}", tempfile.mkdtemp(prefix="cardledger-store-"), buckets=5)
+    store.ensure()
+    d = dt.date(2024, 3, 1)
+    batch = ST.prepare(_batch(spark, [(1, 1, "CIBC", d, d, "A", "B", D("1.00"))]), "charges", keep=["account_id", "seq"])
+    dealt = batch.repartition(store.buckets, "account_id", "row_hash")
+    plan = ST.classify(dealt, store.fingerprints("charges"), ["seq"])._jdf.queryExecution().executedPlan().toString()
+    stored_side = plan[plan.index("FileScan") - 600:plan.index("FileScan")]
+    assert plan.count("Exchange hashpartitioning") == 1, stored_side
 
 
 def test_ensure_on_an_empty_catalog_then_again(spark):
