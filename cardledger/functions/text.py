@@ -119,16 +119,11 @@ def payment_flag(description: Column | str) -> Column:
     return reduce(or_, [d.contains(word) for word in rules.PAYMENT_WORDS])
 
 
-def categorize(description: Column | str, category: Column | str) -> Column:
-    """Category of the first keyword rule the upper-cased description matches."""
-    d = _col(description)
-    up = F.upper(d)
-    expr = None
-    for word, cat in rules.CATEGORY_RULES:
-        cond = up.contains(word)
-        expr = F.when(cond, F.lit(cat)) if expr is None else expr.when(cond, F.lit(cat))
-    ruled = expr.otherwise(_col(category))
-    return F.when(d.isNull() | (d == ""), _col(category)).otherwise(ruled)
+def categorize(description: Column | str, category: Column | str,
+               keywords: list[tuple[str, str]] = rules.CATEGORY_RULES) -> Column:
+    """Category of the first keyword rule the upper-cased description matches, else the given one."""
+    up = F.upper(_col(description))
+    return F.coalesce(*[F.when(up.contains(word), F.lit(cat)) for word, cat in keywords], _col(category))
 
 
 def printed_category(toks: Column | str) -> Column:

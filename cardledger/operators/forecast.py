@@ -31,9 +31,8 @@ BAND_Z = 1.2816
 # The first months average fewer months than the others; they count this much in the fit.
 WARM_UP_WEIGHT = 0.001
 
-FORECAST_SCHEMA = (
-    "account_id BIGINT, ds DATE, y DOUBLE, yhat DOUBLE, yhat_lower DOUBLE, yhat_upper DOUBLE, n_months INT"
-)
+FORECAST_COLUMNS = "ds DATE, y DOUBLE, yhat DOUBLE, yhat_lower DOUBLE, yhat_upper DOUBLE, n_months INT"
+BACKTEST_ORIGINS = 12
 
 
 def monthly_totals(clean: DataFrame, by: list[str] = BY) -> DataFrame:
@@ -71,8 +70,8 @@ def fourier_terms(ds: pd.Series, order: int = FOURIER_ORDER, period: float = PER
     return np.column_stack(cols)
 
 
-def fit_predict(frame: pd.DataFrame, penalty: float = RIDGE_PENALTY) -> pd.DataFrame:
-    """Fit one account's history rows and predict all its rows (history and future)."""
+def fit_predict(frame: pd.DataFrame, by: list[str] = BY, penalty: float = RIDGE_PENALTY) -> pd.DataFrame:
+    """Fit one group's history rows and predict all its rows (history and future)."""
     frame = frame.sort_values("ds").reset_index(drop=True)
     hist = ~frame["is_future"].astype(bool).to_numpy()
     y = frame.loc[hist, "y"].to_numpy(dtype=float)
@@ -95,7 +94,7 @@ def fit_predict(frame: pd.DataFrame, penalty: float = RIDGE_PENALTY) -> pd.DataF
     upper = np.maximum(fitted + BAND_Z * sigma, 0.0)
     return pd.DataFrame(
         {
-            "account_id": frame["account_id"].to_numpy(),
+            **{c: frame[c].to_numpy() for c in by},
             "ds": frame["ds"].to_numpy(),
             "y": frame["y"].to_numpy(dtype=float),
             "yhat": yhat,
@@ -107,8 +106,39 @@ def fit_predict(frame: pd.DataFrame, penalty: float = RIDGE_PENALTY) -> pd.DataF
 
 
 def forecast_spend(calendar: DataFrame, by: list[str] = BY) -> DataFrame:
-    """Per-account fit and prediction over a forecast calendar; under two history months gives no rows."""
+    """Fit and prediction per group over a forecast calendar; under two history months gives no rows."""
     ship_package(calendar.sparkSession)
     months = calendar.filter(~F.col("is_future")).groupBy(*by).agg(F.count(F.lit(1)).alias("_m"))
     eligible = calendar.join(months.filter(F.col("_m") >= 2).select(*by), by, "left_semi")
-    return eligible.groupBy(*by).applyInPandas(lambda pdf: fit_predict(pdf), FORECAST_SCHEMA)
+    types = dict(calendar.dtypes)
+    schema = ", ".join([*(f"{c} {types[c]}" for c in by), FORECAST_COLUMNS])
+    return eligible.groupBy(*by).applyInPandas(lambda pdf: fit_predict(pdf, by), schema)
+
+
+def backtest(months: DataFrame, horizon: int, origins: int = BACKTEST_ORIGINS) -> DataFrame:
+    """Forecasts made at each account's latest ``origins`` months, beside what was then spent.
+
+    ``months`` has account_id, the first day of each month with charges as
+    trans_date, and the month's amount. An account's first and last month are no
+    origins: one has no history, the other nothing to compare with. A forecast
+    sees the months up to its origin only; smoothing looks back, so the
+    smoothed series is the same for all origins.
+    """
+    by = ["account_id", "origin"]
+    smoothed = smoothed_spend(months)
+    ahead = F.row_number().over(Window.partitionBy("account_id").orderBy(F.desc("ds"))) - 1
+    first = F.min("ds").over(Window.partitionBy("account_id"))
+    starts = (
+        smoothed.withColumns({"ahead": ahead, "first": first})
+        .where(F.col("ahead").between(1, origins) & (F.col("ds") > F.col("first")))
+        .select("account_id", F.col("ds").alias("origin"), F.col("y").alias("naive"))
+    )
+    history = smoothed.join(starts, "account_id").where("ds <= origin")
+    predicted = forecast_spend(forecast_calendar(history, horizon, by), by).where("ds > origin").drop("y")
+    spent = months.select("account_id", F.col("trans_date").alias("ds"), F.col("amount").alias("actual"))
+    return (
+        predicted.join(spent, ["account_id", "ds"])
+        .join(starts, by)
+        .withColumn("months_ahead", F.months_between("ds", "origin").cast("int"))
+        .withColumn("in_band", F.col("actual").cast("double").between(F.col("yhat_lower"), F.col("yhat_upper")))
+    )

@@ -9,6 +9,8 @@ are numbered across tasks and joined with the drawn places; one task grows the
 trees from these, at most ``trees * subsample`` rows. The account's rows are
 then scored in slices, each with a copy of the trees. Both ways draw the same
 rows and give the same scores.
+
+Rows marked ``is_new`` are scored like the others, but no tree draws them.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ ROWS_PER_TASK = 200_000
 _EULER = 0.5772156649
 
 FOREST_SCHEMA = "account_id BIGINT, tree INT, psi INT, feature ARRAY<INT>, threshold ARRAY<DOUBLE>, size ARRAY<INT>"
+SCORE_SCHEMA = "entry_id BIGINT, account_id BIGINT, is_new BOOLEAN, raw DOUBLE"
 _SCORE_CHUNK = 4096
 
 
@@ -173,7 +176,8 @@ def path_lengths(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, size
             node = np.where(inner, child, node)
             steps += inner
         out[start:start + xc.shape[0]] = (steps + leaf_extra[tree_idx, node]).mean(axis=0)
-    return out
+    # The order of a sum depends on the chunk's size; rounded, equal rows get equal scores.
+    return out.round(10)
 
 
 def score_slice(features: list[str]):
@@ -181,7 +185,7 @@ def score_slice(features: list[str]):
 
     def score(rows: pd.DataFrame, forest: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or forest.empty:
-            return pd.DataFrame({"entry_id": pd.Series([], dtype="int64"), "raw": pd.Series([], dtype=float)})
+            return rows[["entry_id", "account_id", "is_new"]].head(0).assign(raw=pd.Series([], dtype=float))
         forest = forest.sort_values("tree")
         feature = np.stack(forest["feature"].to_numpy()).astype(np.int64)
         threshold = np.stack(forest["threshold"].to_numpy()).astype(np.float32)
@@ -189,7 +193,7 @@ def score_slice(features: list[str]):
         psi = int(forest["psi"].iloc[0])
         mean_path = path_lengths(rows[features].to_numpy(dtype=np.float32), feature, threshold, size)
         raw = -np.power(2.0, -mean_path / average_path([psi])[0])
-        return pd.DataFrame({"entry_id": rows["entry_id"].to_numpy(dtype="int64"), "raw": raw})
+        return rows[["entry_id", "account_id", "is_new"]].assign(raw=raw)
 
     return score
 
@@ -200,7 +204,7 @@ def fit_and_score(features: list[str], n_trees: int = N_TREES, subsample: int =
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         account = int(pdf["account_id"].iloc[0])
-        x = pdf.sort_values("entry_id")[features].to_numpy(dtype=float)
+        x = pdf[~pdf["is_new"].astype(bool)].sort_values("entry_id")[features].to_numpy(dtype=float)
         return score(pdf, _trees(account, x[drawn_places(account, len(x), n_trees, subsample, seed)], seed))
 
     return run
@@ -225,35 +229,42 @@ def raw_scores(feats: DataFrame, features: list[str], groups: DataFrame, by: lis
                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Raw isolation scores ``raw`` of every row of the eligible ``groups`` (with row count ``n``).
 
+    ``feats`` may mark rows as ``is_new``; these are not counted in ``n``.
     Groups of at most ``rows_per_task`` rows are fitted and scored inside one
     grouped task each. Larger groups are fitted once and scored slice by slice
     through a cogroup with a copy of their trees per slice.
     """
     ship_package(feats.sparkSession)
     checkpoint_dir(feats.sparkSession)
+    groups = groups.select(*by, "n", F.col("n").alias("held"))
+    if "is_new" in feats.columns:
+        added = feats.where("is_new").groupBy(*by).agg(F.count("*").alias("added"))
+        groups = groups.join(added, by, "left").select(*by, "n", (F.col("n") + F.coalesce("added", F.lit(0))).alias("held"))
+    else:
+        feats = feats.withColumn("is_new", F.lit(False))
     # The features are read by every step below; compute them once.
-    rows = join_lookup(feats.select("entry_id", *by, *features), groups.select(*by, "n"), by).checkpoint()
-    small = rows.filter(F.col("n") <= rows_per_task)
+    rows = join_lookup(feats.select("entry_id", "is_new", *by, *features), groups, by).checkpoint()
+    small = rows.filter(F.col("held") <= rows_per_task)
     scored_small = small.groupBy(*by).applyInPandas(
-        fit_and_score(features, n_trees, subsample, seed), "entry_id BIGINT, raw DOUBLE"
+        fit_and_score(features, n_trees, subsample, seed), SCORE_SCHEMA
     )
-    large = rows.filter(F.col("n") > rows_per_task)
+    large = rows.filter(F.col("held") > rows_per_task)
     if large.isEmpty():
         return scored_small
-    sizes = large.select(*by, "n").distinct()
+    sizes = large.select(*by, "n", "held").distinct()
     draws = sizes.mapInPandas(
         draw_rows(n_trees, subsample, seed), "account_id BIGINT, tree INT, slot INT, _pos INT"
     )
-    numbered = positions(large.select("entry_id", *by, *features), by, [F.col("entry_id")], name="_pos")
+    numbered = positions(large.where("not is_new").select("entry_id", *by, *features), by, [F.col("entry_id")], name="_pos")
     forest = numbered.join(draws, [*by, "_pos"]).groupBy(*by).applyInPandas(
         fit_forest(features, n_trees, seed), FOREST_SCHEMA
     )
-    slices = F.ceil(F.col("n") / F.lit(rows_per_task)).cast("int")
+    slices = F.ceil(F.col("held") / F.lit(rows_per_task)).cast("int")
     salted_rows = large.withColumn("_slice", F.pmod(F.xxhash64("entry_id"), slices).cast("int"))
     salted_forest = join_lookup(forest, sizes, by).withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     scored_large = (
         salted_rows.groupBy(*by, "_slice")
         .cogroup(salted_forest.groupBy(*by, "_slice"))
-        .applyInPandas(score_slice(features), "entry_id BIGINT, raw DOUBLE")
+        .applyInPandas(score_slice(features), SCORE_SCHEMA)
     )
     return scored_small.unionByName(scored_large)

@@ -19,13 +19,15 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions import rules
 from cardledger.functions import text as T
 
 ENTRY_COLUMNS = ["bank", "trans_date", "post_date", "description", "category", "amount"]
+# A statement may print dates up to this long after its upload, such as those of instalments.
+DAYS_AFTER_UPLOAD = 31
 
 
 def statement_texts(uploads: DataFrame, pages: DataFrame) -> DataFrame:
@@ -221,6 +223,27 @@ def payments_of(entries: DataFrame) -> DataFrame:
     )
 
 
+def possible_date(date: Column, latest: Column) -> Column:
+    """``date``, or if it is after ``latest`` the last date up to it with the same month and day."""
+    years = F.year(date) - F.year(latest)
+    # Two leap years are at most eight years apart.
+    earlier = [F.add_months(date, -12 * (years + k)) for k in range(9)]
+    same_day = [F.when((d <= latest) & (F.dayofmonth(d) == F.dayofmonth(date)), d) for d in earlier]
+    return F.when(date > latest, F.coalesce(*same_day)).otherwise(date)
+
+
+def repaired_dates(entries: DataFrame, days_after_upload: int = DAYS_AFTER_UPLOAD) -> DataFrame:
+    """Entries dated long after their upload, with the dates they belong to.
+
+    One year serves a whole statement, so a December charge on a January
+    statement, or a card number read as the year, puts entries in the future.
+    """
+    latest = F.date_add(F.to_date("uploaded_at"), days_after_upload)
+    return entries.where((F.col("trans_date") > latest) | (F.col("post_date") > latest)).withColumns(
+        {f"true_{c}": possible_date(F.col(c), latest) for c in ("trans_date", "post_date")}
+    )
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Month-bearing non-marker lines that give no entry, with the first failed check.
 

@@ -21,10 +21,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions.fingerprint import row_fingerprint
+from cardledger.functions.text import categorize
 from cardledger.operators.ordering import dense_ids
 from cardledger.session import checkpoint_dir
 from cardledger.sources.catalog import LedgerStore, new_load_id, value_columns
@@ -137,3 +138,23 @@ def upsert(store: LedgerStore, ledger: str, batch: DataFrame, order: list[str],
         store.write_rows(ledger, rows, load_id)
     return UpsertResult(inserted, int(c["received"]), int(c["known"]), int(c["collapsed"]),
                         int(c["inserted"]), load_id)
+
+
+def recategorize(store: LedgerStore, keywords: list[tuple[str, str]]) -> DataFrame:
+    """Store all charges with the categories that keyword rules give them; list those changed or removed.
+
+    A category is part of the fingerprint, so every charge gets a new one.
+    Charges that thereby become equal are merged: the first stays, rows
+    without a batch order before those with one. The listing reads the
+    contents before the change, whose files stay.
+    """
+    first = Window.partitionBy("account_id", "row_hash").orderBy(F.asc_nulls_first("seq"), "entry_id")
+    charges = (
+        store.read("charges")
+        .withColumn("new_category", categorize("description", "category", keywords))
+        .withColumn("row_hash", row_fingerprint(category="new_category"))
+        .withColumn("stays", F.row_number().over(first) == 1)
+        .withColumnsRenamed({"category": "old_category"})
+    )
+    store.replace("charges", charges.where("stays").withColumn("category", F.col("new_category")))
+    return charges.where(~F.col("stays") | ~F.col("old_category").eqNullSafe(F.col("new_category")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardledger.operators import anomalies as A
 from cardledger.operators.isolation_forest import raw_scores
 from cardledger.operators.joins import join_lookup
+from cardledger.plans.store import added_charges
 from cardledger.session import checkpoint_dir
 from cardledger.sources import tables
 
@@ -130,7 +131,7 @@ def scored_charges(clean: DataFrame, contamination: float = A.CONTAMINATION) ->
     checkpoint_dir(clean.sparkSession)
     # The forest is the costly step; its scores feed both the quantile and the flags.
     raw = raw_scores(feats, model_features, eligible, ["account_id"]).checkpoint(eager=True)
-    rows = clean.select("entry_id", "account_id", *PASSTHROUGH).join(raw, "entry_id")
+    rows = clean.select("entry_id", "account_id", *PASSTHROUGH).join(raw.select("entry_id", "raw"), "entry_id")
     return A.flag_by_contamination(rows, contamination=contamination)
 
 
@@ -141,6 +142,38 @@ def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def scored_incoming(clean: DataFrame, incoming: DataFrame, contamination: float = A.CONTAMINATION) -> DataFrame:
+    """Scores of ``incoming`` charges (with a unique seq) by the forest of their account's stored ones.
+
+    Medians, forest and threshold come from the stored charges alone, so a
+    score does not depend on what else arrives. Charges without date or amount,
+    and those of accounts with few stored charges, are left out.
+    """
+    by = ["account_id"]
+    checkpoint_dir(clean.sparkSession)
+    medians = A.amount_medians(clean).checkpoint()
+    stored = A.anomaly_features(clean, medians=medians).withColumn("is_new", F.lit(False))
+    new = A.anomaly_features(A.clean_ledger(incoming).withColumn("entry_id", F.col("seq")), medians=medians)
+    new = new.withColumn("is_new", F.lit(True)).checkpoint()
+    model = ["entry_id", "is_new", *by, F.col("amount_f").alias("amount"), *A.FEATURES[1:]]
+    feats = stored.select(*model).unionByName(new.select(*model))
+    raw = raw_scores(feats, A.FEATURES, A.eligible_groups(clean), by).checkpoint()
+    threshold = A.group_quantile(raw.where("not is_new"), "raw", contamination)
+    scores = raw.where("is_new").select(F.col("entry_id").alias("seq"), "raw")
+    return (
+        join_lookup(new.join(scores, "seq"), threshold, by)
+        .withColumn("anomaly_score", F.col("raw") - F.col("q"))
+        .withColumn("is_anomaly", F.col("anomaly_score") < 0)
+    )
+
+
+def incoming_charge_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual each charge of the incoming batch is that the ledger does not hold yet."""
+    return scored_incoming(_clean(spark, tables_dir), added_charges(spark, tables_dir)).select(
+        "account_id", "row_hash", "seq", *PASSTHROUGH, "cat_median_delta", "merch_median_delta", "anomaly_score", "is_anomaly"
+    )
+
+
 def anomaly_review(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Score once, then derive the review list and the KPIs from the same scores.
 

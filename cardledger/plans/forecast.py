@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardledger.operators import forecast as FC
 from cardledger.operators.anomalies import clean_ledger
+from cardledger.session import checkpoint_dir
 from cardledger.sources import tables
 
 APP_HORIZON = 4
@@ -35,6 +37,22 @@ def spend_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast_spend(spark, tables_dir, APP_HORIZON)
 
 
+def forecast_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the four-month forecast over each account's latest year and compare it with real spending.
+
+    ``naive`` is the smoothed spend of the month in which the forecast was
+    made; a forecast that is no nearer to ``actual`` is not worth its cost.
+    """
+    months = _clean(spark, tables_dir).groupBy("account_id", F.trunc("trans_date", "month").alias("trans_date")).agg(
+        F.sum("amount").cast("decimal(28,2)").alias("amount")
+    )
+    checkpoint_dir(spark)
+    # A few rows an account, read by several steps.
+    return FC.backtest(months.checkpoint(), APP_HORIZON).select(
+        "account_id", "origin", "ds", "months_ahead", "n_months", "actual", "naive", "yhat", "yhat_lower", "yhat_upper", "in_band"
+    )
+
+
 # DuckDB SQL for the smoothed monthly series.
 SMOOTHED_SPEND_SQL = """
 WITH m AS (SELECT account_id, CAST(date_trunc('month', trans_date) AS DATE) AS ds,

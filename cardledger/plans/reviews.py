@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardledger.functions.fingerprint import norm_text, row_fingerprint
 from cardledger.functions.text import strip_ws
 from cardledger.operators import anomalies as A
-from cardledger.operators import store as ST
+from cardledger.plans.store import added_charges
 from cardledger.sources import tables
 
 MIN_MONTHS = 3
@@ -22,9 +22,7 @@ def restated_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     stores the same purchase again.
     """
     ledger = tables.charge_ledger(spark, tables_dir)
-    keys = ledger.select("account_id", row_fingerprint().alias("row_hash"))
-    batch = ST.prepare(tables.charge_batch(spark, tables_dir), "charges", keep=["seq", "account_id"])
-    added = ST.inserted_of(ST.classify(batch, [keys], ["seq"]))
+    added = added_charges(spark, tables_dir)
     values = ["account_id", "bank", "trans_date", "post_date", "description", "category", "amount"]
     rows = ledger.select(*values, F.struct(F.lit(0).alias("load"), F.col("entry_id").alias("at")).alias("stored")).unionByName(
         added.select(*values, F.struct(F.lit(1).alias("load"), F.col("seq").alias("at")).alias("stored"))

@@ -129,6 +129,14 @@ def statement_dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.dashboard_kpis_from_entries(e)
 
 
+def statement_date_repair(spark: SparkSession, tables_dir: str, default_year: int | None = None) -> DataFrame:
+    """Parsed entries filed under an impossible later year, and the dates they belong to."""
+    ledger = F.when(F.col("kind") == "charge", "charges").otherwise("payments").alias("ledger")
+    return S.repaired_dates(entries(spark, tables_dir, default_year)).select(
+        ledger, "doc_id", "line_no", "account_id", "trans_date", "post_date", "true_trans_date", "true_post_date", "amount"
+    )
+
+
 def rejected_entry_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines naming a month that give no ledger row, with the first check they failed."""
     return S.rejected_lines(_all_lines(spark, tables_dir)).select("doc_id", "line_no", "line", "reason")

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.functions.fingerprint import row_fingerprint
+from cardledger.functions.rules import CATEGORY_RULES
 from cardledger.operators import statements as S
 from cardledger.operators import store as ST
 from cardledger.plans.reports import _fingerprint_sql
 from cardledger.plans.statements import PARSED_LINES_SQL
 from cardledger.session import checkpoint_dir, scratch_path
 from cardledger.sources import tables
-from cardledger.sources.catalog import LedgerStore
+from cardledger.sources.catalog import LEDGERS, LedgerStore
 
 BATCH_ORDER = ["seq"]
 STATEMENT_ORDER = ["uploaded_at", "doc_id", "line_no"]
@@ -59,6 +60,12 @@ def new_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.new_rows(prepare_transactions(spark, tables_dir), stored)
 
 
+def added_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows that saving ``charge_batch`` would add to the stored charges, without saving it."""
+    stored = tables.charge_ledger(spark, tables_dir).select("account_id", row_fingerprint().alias("row_hash"))
+    return ST.inserted_of(ST.classify(prepare_transactions(spark, tables_dir), [stored], BATCH_ORDER))
+
+
 def _inserted(result: ST.UpsertResult, ledger: str) -> DataFrame:
     values = ["bank", "trans_date", "post_date", "description"] + (["category"] if ledger == "charges" else [])
     return result.inserted.select("account_id", "row_hash", "seq", *values, "amount")
@@ -164,6 +171,35 @@ def report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.define_views()
 
 
+def recategorize_ledger_job(spark: SparkSession, tables_dir: str,
+                            keywords: list[tuple[str, str]] = CATEGORY_RULES) -> DataFrame:
+    """Save the incoming batch, then apply category rules to all stored charges and list what changed."""
+    store = seeded_store(spark, tables_dir, ("charges",))
+    ST.upsert(store, "charges", tables.charge_batch(spark, tables_dir), BATCH_ORDER)
+    changes = ST.recategorize(store, keywords)
+    store.define_views()
+    from_batch = F.col("seq").isNotNull()
+    return changes.select(
+        F.when(from_batch, "inserted").otherwise("stored").alias("source"), F.coalesce("seq", "entry_id").alias("id"),
+        "account_id", "old_category", "new_category", "row_hash", "stays",
+    )
+
+
+def compact_ledgers(store: LedgerStore) -> DataFrame:
+    """Merge the files that a store's loads left behind, and report each ledger's rows and files."""
+    rows = []
+    for ledger in LEDGERS:
+        loads, before = len(store.loads(ledger)), len(store.read(ledger).inputFiles())
+        store.merge_loads(ledger)
+        merged = store.read(ledger)
+        held = merged.agg(F.count("*"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)")).first()
+        rows.append((ledger, loads, *held, before, len(merged.inputFiles())))
+    store.define_views()
+    return store.spark.createDataFrame(
+        rows, "ledger STRING, loads BIGINT, row_count BIGINT, amount_total DECIMAL(28,2), files_before BIGINT, files_after BIGINT"
+    )
+
+
 # DuckDB SQL for the rows an insert-if-absent load adds, over views named after the tables.
 _BATCH_HASH_SQL = "SELECT *, " + _fingerprint_sql("category") + " AS row_hash FROM charge_batch"
 _STORED_KEYS_SQL = "SELECT DISTINCT account_id, " + _fingerprint_sql("category") + " AS row_hash FROM charge_ledger"

@@ -17,6 +17,9 @@ Layout choices, made for ledgers far larger than any batch:
 * ``ledger_loads`` records, per load, the first storage id and the row count.
   New storage ids continue after the largest recorded range, so no write has
   to scan the ledger for its largest id.
+* ``replace`` writes a ledger's new contents to a table of its own and then
+  records it in ``ledger_loads``. That one row puts it in force, so a job that
+  stops midway leaves the ledger as it was.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.functions.fingerprint import row_fingerprint
@@ -86,18 +89,26 @@ class LedgerStore:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.table(name))
 
-    def _create_ledger(self, ledger: str) -> None:
-        """Create the table if missing; a table over existing files gets its loads recovered."""
-        if self.exists(ledger):
+    def version(self, ledger: str) -> str:
+        """Name of the table that holds the ledger's loads: that of the latest ``replace``, or the first."""
+        self.spark.catalog.refreshTable(self.table("ledger_loads"))
+        replaced = self.spark.table(self.table("ledger_loads")).where(
+            (F.col("ledger") == ledger) & F.col("load_id").startswith(f"{ledger}_version_")
+        )
+        return replaced.agg(F.max_by("load_id", "loaded_at")).first()[0] or ledger
+
+    def _create_ledger(self, ledger: str, name: str) -> None:
+        """Create a table of the ledger if missing; one over existing files gets its loads recovered."""
+        if self.exists(name):
             return
         cols = ", ".join(f"{c} {_TYPES[c]}" for c in ledger_columns(ledger))
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table(ledger)} ({cols}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.table(name)} ({cols}) USING parquet "
             f"PARTITIONED BY (load_id) CLUSTERED BY (account_id, row_hash) INTO {self.buckets} BUCKETS "
-            f"LOCATION '{self.location}/{ledger}'"
+            f"LOCATION '{self.location}/{name}'"
         )
         try:
-            self.spark.sql(f"ALTER TABLE {self.table(ledger)} RECOVER PARTITIONS")
+            self.spark.sql(f"ALTER TABLE {self.table(name)} RECOVER PARTITIONS")
         except Exception as err:
             # A new table has no folder yet, hence no loads to recover.
             if "does not exist" not in str(err):
@@ -113,10 +124,11 @@ class LedgerStore:
     def ensure(self) -> DataFrame:
         """Create missing ledger tables; report per table whether it existed and its rows."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        existed = {name: self.exists(name) for name in LEDGERS}
-        for name in LEDGERS:
-            self._create_ledger(name)
         self._create_registry()
+        current = {name: self.version(name) for name in LEDGERS}
+        existed = {name: self.exists(table) for name, table in current.items()}
+        for name, table in current.items():
+            self._create_ledger(name, table)
         frames = [
             self.read(name).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("table_name"), F.lit(existed[name]).alias("existed"), "rows"
@@ -146,21 +158,25 @@ class LedgerStore:
         lo, hi = stored.agg(F.min("entry_id"), F.max("entry_id")).first()
         self.register_load(ledger, "given", int(lo or 1), int(hi - lo + 1) if hi is not None else 0)
 
-    def _attached(self, ledger: str) -> bool:
-        return self.exists(ledger + "_given_keys")
+    def _current(self, ledger: str) -> tuple[str, bool]:
+        """The table in force, and whether attached rows belong to the ledger beside it."""
+        name = self.version(ledger)
+        return self.table(name), name == ledger and self.exists(ledger + "_given_keys")
 
     def read(self, ledger: str) -> DataFrame:
         """All rows of the ledger: those attached and those of every load.
 
         Attached rows have no stored fingerprint; ``row_hash`` is null for them.
         """
-        loads = self.spark.table(self.table(ledger))
-        return self.spark.table(self.table(ledger + "_given")).unionByName(loads) if self._attached(ledger) else loads
+        table, attached = self._current(ledger)
+        loads = self.spark.table(table)
+        return self.spark.table(self.table(ledger + "_given")).unionByName(loads) if attached else loads
 
     def fingerprints(self, ledger: str) -> list[DataFrame]:
         """Stored ``(account_id, row_hash)`` keys, as tables that are read bucket by bucket."""
-        names = [ledger, ledger + "_given_keys"] if self._attached(ledger) else [ledger]
-        return [self.spark.table(self.table(name)).select("account_id", "row_hash") for name in names]
+        table, attached = self._current(ledger)
+        names = [table, self.table(ledger + "_given_keys")] if attached else [table]
+        return [self.spark.table(name).select("account_id", "row_hash") for name in names]
 
     def next_entry_id(self, ledger: str) -> int:
         row = (
@@ -177,12 +193,40 @@ class LedgerStore:
             "ledger STRING, load_id STRING, first_entry_id BIGINT, rows BIGINT, loaded_at TIMESTAMP",
         ).write.insertInto(self.table("ledger_loads"))
 
-    def write_rows(self, ledger: str, rows: DataFrame, load_id: str) -> None:
-        """Append rows in ledger layout as one new load, a file for each bucket; absent origin columns are null."""
+    def write_rows(self, ledger: str, rows: DataFrame, load_id: str | Column, version: str | None = None) -> None:
+        """Append rows in ledger layout as one new load, a file for each bucket; absent origin columns are null.
+
+        A column as ``load_id`` deals the rows to several loads at once.
+        """
         cols = [F.col(c) if c in rows.columns else F.lit(None).cast(_TYPES[c]).alias(c)
                 for c in ledger_columns(ledger) if c != "load_id"]
         dealt = rows.select(*cols).repartition(self.buckets, "account_id", "row_hash")
-        dealt.withColumn("load_id", F.lit(load_id)).write.insertInto(self.table(ledger))
+        dealt.withColumn("load_id", F.lit(load_id)).write.insertInto(self.table(version or self.version(ledger)))
+
+    def loads(self, ledger: str) -> list[str]:
+        """The ledger's loads, attached rows among them."""
+        table, attached = self._current(ledger)
+        return [r.partition for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()] + ["given"] * attached
+
+    def replace(self, ledger: str, rows: DataFrame) -> None:
+        """Make ``rows``, in ledger layout with fingerprints, the ledger's whole contents, as one load.
+
+        The earlier files stay for jobs that still read them. A load that
+        arrives meanwhile would be missing from ``rows``; then nothing is
+        replaced and an error is raised.
+        """
+        before, name = self.loads(ledger), f"{ledger}_version_{uuid.uuid4().hex[:12]}"
+        self._create_ledger(ledger, name)
+        self.write_rows(ledger, rows, "all", name)
+        if self.loads(ledger) != before:
+            raise RuntimeError(f"{ledger} received a load while it was rewritten; run the job again")
+        self.register_load(ledger, name, 1, 0)
+
+    def merge_loads(self, ledger: str) -> None:
+        """Rewrite a ledger of several loads with one file for each bucket, every row unchanged."""
+        if len(self.loads(ledger)) > 1:
+            own = row_fingerprint(category="category" if ledger == "charges" else None)
+            self.replace(ledger, self.read(ledger).withColumn("row_hash", F.coalesce("row_hash", own)))
 
     def append_as_is(self, ledger: str, df: DataFrame, load_id: str | None = None) -> int:
         """Append any frame, matching columns by name, whether or not its rows are stored already.
@@ -195,12 +239,12 @@ class LedgerStore:
                 for c in ledger_columns(ledger) if c != "load_id"]
         category = "category" if ledger == "charges" else None
         self.write_rows(ledger, df.select(*cols).withColumn("row_hash", row_fingerprint(category=category)), load_id)
-        return self.spark.table(self.table(ledger)).where(F.col("load_id") == load_id).count()
+        return self.spark.table(self.table(self.version(ledger))).where(F.col("load_id") == load_id).count()
 
     def define_views(self) -> DataFrame:
         """Create or replace the three report views; report the rows each returns now."""
-        charges = self.table("charges")
-        if self._attached("charges"):
+        charges, attached = self._current("charges")
+        if attached:
             used = "account_id, trans_date, description, category, amount"
             charges = f"(SELECT {used} FROM {self.table('charges_given')} UNION ALL SELECT {used} FROM {charges})"
         views = {
