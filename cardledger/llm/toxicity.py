@@ -25,7 +25,9 @@ MIN_DOCUMENTS, MIN_SHARE, MIN_LIFT = 3, 0.01, 5.0
 #: Neighbours that vote, and the weight of the share of toxic documents beside theirs.
 NEIGHBOURS, PRIOR_WEIGHT = 15, 0.05
 #: Lengths of the word starts that count as terms beside whole words; they join inflected forms.
-STARTS = (4, 5, 6)
+STARTS = (4, 5, 6, 7, 8)
+#: What each word of a text weighs in the one term for all words, by which rare uses in a long text differ from a short rant.
+WORD_WEIGHT = 0.05
 #: Examples of one posting block; each block is skipped as a whole where its largest weights can't matter.
 BLOCK = 64
 WORDS = re.compile(r"\w+")
@@ -49,6 +51,7 @@ class Lexicon:
         found: dict[str, list[int | None]] = {}
         for term, number in terms.items():
             found.setdefault(term.removesuffix("-"), [None, None])[term.endswith("-")] = number
+        self.all_words = len(terms)
         self.automaton = ahocorasick.Automaton()
         for written, numbers in found.items():
             self.automaton.add_word(written, (len(written), numbers))
@@ -56,7 +59,10 @@ class Lexicon:
             self.automaton.make_automaton()
 
     def count(self, text: str | None) -> Counter[int]:
-        """How often each known term occurs in a text, as a word or as the start of a longer one."""
+        """How often each known term occurs in a text, as a word or as the start of a longer one.
+
+        If any does, the number of all words is counted as one more term.
+        """
         found: Counter[int] = Counter()
         if not text or not len(self.automaton):
             return found
@@ -66,6 +72,8 @@ class Lexicon:
                 number = numbers[_in_word(text, end + 1)]
                 if number is not None:
                     found[number] += 1
+        if found:
+            found[self.all_words] = len(text.split())
         return found
 
 
@@ -123,7 +131,7 @@ class ExampleIndex:
     def vector(self, counts: Counter[int]) -> tuple[np.ndarray, np.ndarray]:
         """(terms, weights) of unit length."""
         terms = np.fromiter(counts, np.int64, len(counts))
-        weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[terms]
+        weights = np.fromiter(counts.values(), float, len(counts)) * self.idf[terms]
         return terms, weights / np.sqrt((weights**2).sum())
 
     def nearest(self, counts: Counter[int], k: int = NEIGHBOURS, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
@@ -239,6 +247,7 @@ def fit_examples(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
         .collect()
     }
     idf = np.log((1 + held.get(-1, 0)) / (1 + np.array([held.get(k, 0) for k in range(len(terms))]))) + 1
+    idf = np.append(idf, WORD_WEIGHT)
     rows = (
         labelled.select("doc_id", "toxic", "text")
         .mapInArrow(partial(_term_rows, terms=terms), "doc_id long, toxic int, terms array<int>, counts array<int>")
@@ -250,13 +259,13 @@ def fit_examples(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
     toxic = np.array([r.toxic for r in rows], np.int64)
     plain_bad, plain = max(0, bad - int(toxic.sum())), max(0, bad + good - len(rows))
     index = ExampleIndex(terms, idf, np.array([r.doc_id for r in rows], np.int64), toxic, {}, np.zeros((0, 0)), (plain_bad + 1) / (plain + 20))
-    lists: dict[int, tuple[list[int], list[float]]] = {k: ([], []) for k in terms.values()}
+    lists: dict[int, tuple[list[int], list[float]]] = {k: ([], []) for k in range(len(idf))}
     for i, c in enumerate(counts):
         for term, weight in zip(*index.vector(c), strict=True):
             lists[int(term)][0].append(i)
             lists[int(term)][1].append(weight)
     index.postings = {k: (np.array(i, np.int64), np.array(w)) for k, (i, w) in lists.items()}
-    index.ceilings = np.zeros((len(terms), -(-len(rows) // BLOCK)))
+    index.ceilings = np.zeros((len(idf), -(-len(rows) // BLOCK)))
     for k, (i, w) in index.postings.items():
         np.maximum.at(index.ceilings[k], i // BLOCK, w)
     index.calibrate(counts)

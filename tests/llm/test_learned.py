@@ -76,3 +76,13 @@ def test_mixing_without_labels_or_documents(spark, documents):
     none = spark.createDataFrame([], "doc_id long, domain string")
     assert len({r.rate for r in mixing.mixing_rates(documents([(1, "a b"), (2, "C!")]), none).collect()}) == 1
     assert mixing.mixing_rates(documents([]), none).count() == 0
+
+
+def test_a_rare_use_in_a_long_text_is_not_like_a_rant(spark, documents):
+    # Texts made up for the test: "grumf" stands for an insult that clean texts also use now and then.
+    rows = [(n, " ".join(["grumf"] * 4 + [f"w{n * i}" for i in range(60)])) for n in range(1, 31)]
+    rows += [(n, " ".join(f"w{n * i}" for i in range(60))) for n in range(31, 500)]
+    rows += [(n, " ".join(["grumf"] + [f"w{n * i}" for i in range(900)])) for n in range(500, 520)]
+    labels = spark.createDataFrame([(n, int(n <= 30)) for n, _ in rows if n % 5], "doc_id long, toxic int")
+    found = {r.doc_id: r.score for r in toxicity.score_toxicity(documents(rows), labels).collect()}
+    assert all((found[n] >= 0.5) == (n <= 30) for n in found if n % 5 == 0)
