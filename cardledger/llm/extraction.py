@@ -41,10 +41,12 @@ CLOSED_BY_BLOCKS = frozenset(
 #: Elements, and words of a class, id or role, that mark what surrounds an article.
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog head".split())
 ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
+    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
     "disqus footer menu nav navbar navigation newsletter notice pagination popup promo promoted related search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Classes that only say what a page has beside an element, such as no-sidebar or has-comments.
+BESIDE = re.compile(r"\b(?:no|has|with|without)[-_][\w-]+")
 MAIN_WORDS = frozenset("article articlebody content entry main maincontent post story".split())
 
 
@@ -64,14 +66,15 @@ class Element:
 
 def _label(tag: str, attributes: str) -> tuple[str, bool]:
     """The label of an element and whether it surrounds the article."""
-    words, hidden = [], False
+    words, marks, hidden = [], set(), False
     for name, *values in NAMED.findall(attributes) if attributes.strip(" /") else ():
         value = next(filter(None, values), "").lower()
         if name.lower() in ("hidden", "aria-hidden"):
             hidden |= value != "false"
         else:
             words += re.findall(r"[a-z]+", value)
-    aside = tag in ASIDE_TAGS or hidden or tag not in ("body", "html", "article", "main") and not ASIDE_WORDS.isdisjoint(words)
+            marks.update(re.findall(r"[a-z]+", BESIDE.sub("", value)))
+    aside = tag in ASIDE_TAGS or hidden or tag not in ("body", "html", "article", "main") and not ASIDE_WORDS.isdisjoint(marks)
     return ".".join((tag, *sorted(set(words)))), aside
 
 

@@ -45,3 +45,8 @@ def test_long_and_broken_pages():
     assert X.main_text("<div><p>" + "word " * 200_000, None).count("word") == 200_000
     assert X.main_text("<p title='unclosed>text", None) is not None
     assert X.main_text("a <!-- never closed", None) == "a"
+
+
+def test_classes_that_name_what_is_beside_an_element():
+    html = '<body><div class="page no-sidebar has-comments"><p>a</p><p>b</p></div><ol class="commentlist"><li>c</li></ol><div class="left-sidebar">d</div></body>'
+    assert X.main_text(html, None) == "a\nb"
