@@ -33,6 +33,8 @@ TEMPLATES = (
 )
 #: The share of a notice's different words that a block must hold.
 CONTAINMENT = 0.9
+#: A wrapped notice is sought in a line and those after it, up to so many times the notice's words; the surplus is for words put in.
+WRAPPED = 2
 
 
 def _spaces(text: Column) -> Column:
@@ -53,16 +55,37 @@ def _phrase_places(phrases: Sequence[str]) -> list[Column]:
     return [count.alias("n_base"), F.least(*firsts, pad, pad).cast("long").alias("first_word"), F.greatest(*lasts, pad, pad).cast("long").alias("last_word")]
 
 
-def _matches(blocks: DataFrame, templates: Sequence[tuple[str, str]], containment: float) -> DataFrame:
-    """(row_id, label, share) of every block that holds a template's words up to the threshold.
+def _run_share(lines: Column, notice: Column, n_words: Column) -> Column:
+    """The largest share of a notice's different words in a line together with those after it that a wrapped notice can reach."""
 
-    ``blocks`` has row_id and ``tokens``, the different template words of a
-    block. Words are replaced by their rank, the rarest in the corpus first. If
-    a block has ``need`` of a template's words, then one of them is among the
-    template's first ``size - need + 1`` and among the block's first
-    ``len - need + 1``; only blocks that share such a prefix word are compared.
+    def held(line: Column, place: Column) -> Column:
+        start = F.struct((n_words * WRAPPED).cast("int").alias("room"), line["tokens"].alias("tokens"))
+        # Each line has a word at least, so no more lines than words can follow.
+        return F.aggregate(
+            F.slice(lines, place + 2, n_words * WRAPPED),
+            start,
+            lambda run, x: F.when(
+                run["room"] > 0, F.struct((run["room"] - x["words"]).alias("room"), F.array_union(run["tokens"], x["tokens"]).alias("tokens"))
+            ).otherwise(run),
+            lambda run: F.size(F.array_intersect(run["tokens"], notice)),
+        )
+
+    return F.array_max(F.transform(lines, held)) / F.size(notice)
+
+
+def _matches(paragraphs: DataFrame, templates: Sequence[tuple[str, str]], containment: float) -> DataFrame:
+    """(row_id, label, share) of every paragraph with a block that holds a template's words up to the threshold.
+
+    ``paragraphs`` has row_id and ``lines``, each with its different template
+    words (``tokens``) and its number of words. Words are replaced by their
+    rank, the rarest in the corpus first. If a paragraph has ``need`` of a
+    template's words, then one of them is among the template's first
+    ``size - need + 1`` and among the paragraph's first ``len - need + 1``; only
+    paragraphs that share such a prefix word are compared, and the lines only of
+    those that hold enough words as a whole.
     """
-    spark = blocks.sparkSession
+    spark = paragraphs.sparkSession
+    blocks = paragraphs.withColumn("tokens", F.array_distinct(F.flatten("lines.tokens")))
     words = sorted({w for _, notice in templates for w in notice.split()})
     # One row for each template word, so the collected table is as small as the templates.
     counted = {r.word: r.n for r in blocks.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()}
@@ -71,22 +94,26 @@ def _matches(blocks: DataFrame, templates: Sequence[tuple[str, str]], containmen
     for number, (label, notice) in enumerate(templates):
         tokens = sorted({rank[w] for w in notice.split()})
         need = max(1, math.ceil(containment * len(tokens) - 1e-9))
-        rows += [(number, label, tokens, need, place, tokens[place]) for place in range(len(tokens) - need + 1)]
-    index = F.broadcast(spark.createDataFrame(rows, "template int, label string, wanted array<int>, need int, place int, token int"))
+        notice = (sorted(set(notice.split())), len(notice.split()))
+        rows += [(number, label, tokens, need, place, tokens[place], *notice) for place in range(len(tokens) - need + 1)]
+    kinds = "template int, label string, wanted array<int>, need int, place int, token int, notice array<string>, notice_words int"
+    index = F.broadcast(spark.createDataFrame(rows, kinds))
     least = min(r[3] for r in rows)
     ranks = F.create_map(*[F.lit(x) for w, k in rank.items() for x in (w, k)])
     own = blocks.where(F.size("tokens") >= least).select(
-        "row_id", F.sort_array(F.transform("tokens", lambda w: F.element_at(ranks, w))).alias("own")
+        "row_id", "lines", F.sort_array(F.transform("tokens", lambda w: F.element_at(ranks, w))).alias("own")
     )
-    prefix = own.select("row_id", "own", F.posexplode(F.slice("own", F.lit(1), F.size("own") - least + 1)).alias("at", "token"))
+    prefix = own.select("row_id", "lines", "own", F.posexplode(F.slice("own", F.lit(1), F.size("own") - least + 1)).alias("at", "token"))
     shared = prefix.join(index, "token")
-    # Length: a block needs that many words. Position: what can still follow the shared word must suffice.
+    # Length: a paragraph needs that many words. Position: what can still follow the shared word must suffice.
     ahead = F.least(F.col("at"), F.col("place")) + F.least(F.size("own") - F.col("at"), F.size("wanted") - F.col("place"))
-    share = F.size(F.array_intersect("own", "wanted")) / F.size("wanted")
+    enough = F.size(F.array_intersect("own", "wanted")) >= F.col("need")
+    share = _run_share(F.col("lines"), F.col("notice"), F.col("notice_words"))
     return (
         shared.where((F.size("own") >= F.col("need")) & (ahead >= F.col("need")))
-        .select("row_id", "label", share.alias("share"), (share * F.size("wanted") >= F.col("need") - 1e-6).alias("found"))
-        .where("found")
+        .where(enough)
+        .select("row_id", "label", share.alias("share"), (F.col("need") / F.size("notice")).alias("least"))
+        .where(F.col("share") >= F.col("least") - 1e-9)
         .groupBy("row_id", "label")
         .agg(F.max("share").alias("share"))
     )
@@ -103,8 +130,10 @@ def scan_licenses(
     Words are runs of digits, letters and non-ASCII characters, with A-Z
     lower-cased. ``n_base`` counts the places of the phrases, ``first_word``
     and ``last_word`` are the smallest and largest word number at which one
-    starts. ``labels`` adds those of the notices of which a block (a line of
-    the text) holds at least the ``containment`` share of different words.
+    starts. ``labels`` adds those of the notices of which a block holds at least
+    the ``containment`` share of different words. A block is a line of the text,
+    or neighbouring lines without an empty one between them over which the
+    notice can be wrapped.
     ``score`` is 1 where a phrase occurs, else the largest such share, else 0.
 
     A null text counts as empty: no words, null places, empty labels. Null
@@ -115,6 +144,10 @@ def scan_licenses(
     vocabulary = F.array(*[F.lit(w) for w in sorted({w for _, notice in templates for w in notice.split()})])
     lowered = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), UPPER, LOWER)
     lines = documents.select("doc_id", F.regexp_replace(lowered, r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+", " ").alias("lines"))
+
+    def line_tokens(line: Column) -> Column:
+        return F.struct(F.array_intersect(F.split(line, " "), vocabulary).alias("tokens"), (_spaces(F.trim(line)) + 1).alias("words"))
+
     labels = F.array_compact(F.array(*[F.when(F.col("words").contains(f" {p} "), F.lit(x)) for p, x in phrases.items()]))
     facts = (
         lines.select("doc_id", "lines", F.concat(F.lit(" "), F.trim(F.regexp_replace("lines", r"[ \n]+", " ")), F.lit(" ")).alias("words"))
@@ -125,12 +158,12 @@ def scan_licenses(
             "n_words",
             *_phrase_places(list(phrases)),
             F.array_distinct(labels).alias("base"),
-            F.filter(F.transform(F.split("lines", "\n"), lambda x: F.array_intersect(F.split(x, " "), vocabulary)), lambda x: F.size(x) > 0).alias("blocks"),
+            F.transform(F.split("lines", r"\n ?\n[ \n]*"), lambda x: F.transform(F.split(x, "\n"), line_tokens)).alias("paragraphs"),
         )
         .checkpoint()
     )
     found = (
-        _matches(facts.select("row_id", F.explode("blocks").alias("tokens")), templates, containment)
+        _matches(facts.select("row_id", F.explode("paragraphs").alias("lines")), templates, containment)
         .groupBy("row_id")
         .agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
     )

@@ -1,4 +1,5 @@
 import re
+import textwrap
 
 from cardledger.llm import licenses
 
@@ -36,3 +37,22 @@ def test_blocks_that_hold_a_notice(documents):
     assert labels[9] == labels[12] == ("gpl-3", 1.0)
     assert labels[11] == ("", 0.0)
     assert licenses.scan_licenses(documents([])).count() == 0
+
+
+def test_notices_wrapped_over_several_lines(documents):
+    rows, expected = [], {}
+    for k, (label, notice) in enumerate(licenses.TEMPLATES):
+        for width, mark in ((24, ""), (40, " * "), (72, "# ")):
+            expected[len(rows)] = label
+            lines = ["Some file", "", *textwrap.wrap(f"Copyright the authors. {notice}, and so on.", width), "", "Code"]
+            rows.append((len(rows), "\r\n".join(mark + x for x in lines)))
+    found = {r.doc_id: r for r in licenses.scan_licenses(documents(rows)).collect()}
+    assert all(label in found[k].labels.split(",") and found[k].score == 1 for k, label in expected.items())
+
+
+def test_words_far_apart_are_no_notice(documents):
+    words = MIT.split()
+    apart = "\n".join(f"{w} " + "filler " * 30 for w in words)
+    paragraphs = "\n\n".join((" ".join(words[:10]), " ".join(words[10:])))
+    found = licenses.scan_licenses(documents([(0, apart), (1, paragraphs), (2, "\n".join(words))])).collect()
+    assert {r.doc_id: r.labels for r in found} == {0: "", 1: "", 2: "mit"}
