@@ -47,6 +47,8 @@ ASIDE_WORDS = frozenset(
 )
 #: Classes that only say what a page has beside an element, such as no-sidebar or has-comments.
 BESIDE = re.compile(r"\b(?:no|has|with|without)[-_][\w-]+")
+#: Elements that hold the whole page.
+WHOLE = frozenset("page html body".split())
 MAIN_WORDS = frozenset("article articlebody content entry main maincontent post story".split())
 
 
@@ -127,9 +129,10 @@ def _blocks(element: Element, inside: bool) -> Iterator[str]:
     yield "".join(held)
 
 
-def block_text(elements: list[Element], inside: bool = True) -> str:
-    """The blocks of some elements, each with single spaces, joined by line breaks."""
-    found = (" ".join(html.unescape(b.replace("\0", "").replace("\1", "")).split()) for e in elements for b in _blocks(e, inside))
+def block_text(elements: list[Element]) -> str:
+    """The blocks of some elements, each with single spaces, joined by line breaks; a header of the whole page is left out."""
+    blocks = (b for e in elements for b in _blocks(e, e.tag not in WHOLE))
+    found = (" ".join(html.unescape(b.replace("\0", "").replace("\1", "")).split()) for b in blocks)
     return "\n".join(filter(None, found))
 
 
@@ -217,7 +220,8 @@ def main_region(wrapper: Wrapper) -> list[str]:
     """The labels on the way to the element that holds the article.
 
     An article or main element is taken if there is one with text, then one
-    that is named like it; otherwise the smallest region with most of the text.
+    that is named like it; otherwise the smallest region beside which there is
+    no text outside links and surroundings.
     """
     best: dict[int, tuple[int, list[str]]] = {}
 
@@ -238,7 +242,7 @@ def main_region(wrapper: Wrapper) -> list[str]:
     path, node = [wrapper.label], wrapper
     while node.kids:
         inner = max(node.kids, key=_own_text)
-        if inner.repeated or inner.label == "#" or _own_text(inner) < 0.7 * _own_text(node) or inner.label.partition(".")[0] in ("p", "h1", "li"):
+        if inner.repeated or inner.label == "#" or not 0 < _own_text(node) <= _own_text(inner) or inner.label.partition(".")[0] in ("p", "h1", "li"):
             break
         node, path = inner, [*path, inner.label]
     return path
@@ -256,7 +260,7 @@ def main_text(page: str | None, path: list[str] | None) -> str:
     """The article of a page: the region its host's wrapper names, or its own wrapper where that finds nothing."""
     tree = parse(page)
     text = block_text(_regions(tree, path)) if path else ""
-    return text or block_text(_regions(tree, own := main_region(wrapper_of(tree))), inside=len(own) > 3)
+    return text or block_text(_regions(tree, main_region(wrapper_of(tree))))
 
 
 def infer_wrapper(pages: list[str]) -> Wrapper:

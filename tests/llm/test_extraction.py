@@ -50,3 +50,11 @@ def test_long_and_broken_pages():
 def test_classes_that_name_what_is_beside_an_element():
     html = '<body><div class="page no-sidebar has-comments"><p>a</p><p>b</p></div><ol class="commentlist"><li>c</li></ol><div class="left-sidebar">d</div></body>'
     assert X.main_text(html, None) == "a\nb"
+
+
+def test_text_beside_the_largest_element_is_kept():
+    story = "<p>" + "story " * 50
+    html = f"<html><body><header>Site</header><nav>Menu</nav><div><h1>Head</h1><p>Lead</p><div>{story}</div></div><footer>f</footer></body></html>"
+    wanted = "Head\nLead\n" + ("story " * 50).strip()
+    assert X.main_text(html, None) == wanted
+    assert X.main_text(html.replace("<div><h1>", "<h1>").replace("</div></div>", "</div>"), None) == wanted
