@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import html
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,8 +17,8 @@ from pyspark.sql import functions as F
 from cardledger.llm.url_filter import url_host
 from cardledger.session import scratch_path, ship_package
 
-#: Pages of a host from which its wrapper is inferred, the first in hash order.
-SAMPLE_PAGES = 24
+#: Characters of the pages whose wrappers a task holds before it passes them on.
+HELD_CHARS = 1 << 24
 #: Longest run of sibling elements that counts as one repeated group.
 GROUP = 4
 
@@ -158,7 +160,7 @@ class Wrapper:
 def _merge(a: Wrapper, b: Wrapper) -> Wrapper:
     """One node for two of the same label: texts that differ become a slot, the contents are aligned."""
     return Wrapper(
-        a.label, _align(a.kids, b.kids), a.optional or b.optional, a.repeated or b.repeated, a.aside or b.aside,
+        a.label, _align(a.kids, b.kids), a.optional or b.optional, a.repeated or b.repeated, a.aside and b.aside,
         a.text if a.text == b.text else None, a.chars + b.chars, a.linked + b.linked,
     )
 
@@ -216,51 +218,74 @@ def _own_text(wrapper: Wrapper) -> int:
     return sum(map(_own_text, wrapper.kids)) if wrapper.kids else wrapper.chars - wrapper.linked
 
 
-def main_region(wrapper: Wrapper) -> list[str]:
-    """The labels on the way to the element that holds the article.
+def _rank(label: str) -> int:
+    """How surely an element is the article by its name: 3 for article, 2 for main, 1 for a class or id like it, else 0."""
+    tag, *words = label.split(".")
+    return 3 if tag == "article" else 2 if tag == "main" else int(tag not in WHOLE and not MAIN_WORDS.isdisjoint(words))
 
-    An article or main element is taken if there is one with text, then one
-    that is named like it; otherwise the smallest region beside which there is
-    no text outside links and surroundings.
+
+def layout(element: Element) -> int:
+    """A number that is equal for pages with the same places of elements named like an article."""
+    found: set[str] = set()
+
+    def visit(node: Element, path: str, rank: int) -> None:
+        path, own = f"{path} {node.label}", _rank(node.label)
+        if own > rank:
+            found.add(path)
+        for kid in node.kids if max(own, rank) < 3 else ():
+            if isinstance(kid, Element) and not kid.aside:
+                visit(kid, path, max(own, rank))
+
+    visit(element, "", 0)
+    return int.from_bytes(blake2b("\n".join(sorted(found)).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def _named(node: Wrapper, path: list[str], rank: int) -> list[tuple[list[str], int]]:
+    """(path, characters) of the elements named like an article; one within another only if the outer one has no more text."""
+    if node.aside:
+        return []
+    path, own = [*path, node.label], _rank(node.label)
+    inner = [found for kid in node.kids for found in _named(kid, path, max(own, rank))] if max(own, rank) < 3 else []
+    if own <= rank:
+        return inner
+    size = _own_text(node)
+    return inner if not size or inner and sum(n for _, n in inner) == size else [(path, size)]
+
+
+def main_regions(wrapper: Wrapper) -> list[list[str]]:
+    """The labels on the way to each element that holds a part of the article.
+
+    Elements named like an article are taken if there are any with text;
+    otherwise the smallest region beside which there is no text outside links
+    and surroundings.
     """
-    best: dict[int, tuple[int, list[str]]] = {}
-
-    def visit(node: Wrapper, path: list[str]) -> None:
-        if node.aside:
-            return
-        path, size = [*path, node.label], _own_text(node)
-        tag, *words = node.label.split(".")
-        rank = 3 if tag == "article" else 2 if tag == "main" else 1 if not MAIN_WORDS.isdisjoint(words) and tag not in ("html", "body") else 0
-        if rank and size > best.get(rank, (0, []))[0]:
-            best[rank] = size, path
-        for kid in node.kids:
-            visit(kid, path)
-
-    visit(wrapper, [])
-    if best:
-        return best[max(best)][1]
+    if named := _named(wrapper, [], 0):
+        return [list(path) for path in dict.fromkeys(tuple(path) for path, _ in named)]
     path, node = [wrapper.label], wrapper
     while node.kids:
         inner = max(node.kids, key=_own_text)
         if inner.repeated or inner.label == "#" or not 0 < _own_text(node) <= _own_text(inner) or inner.label.partition(".")[0] in ("p", "h1", "li"):
             break
         node, path = inner, [*path, inner.label]
-    return path
+    return [path]
 
 
-def _regions(element: Element, path: list[str]) -> list[Element]:
-    """The elements of a page at the end of a path of labels."""
-    found = [element] if element.label == path[0] else []
-    for label in path[1:]:
-        found = [kid for own in found for kid in own.kids if isinstance(kid, Element) and kid.label == label]
-    return found
+def _regions(element: Element, paths: list[list[str]]) -> Iterator[Element]:
+    """The elements of a page at the ends of paths of labels, in page order."""
+    own = [path[1:] for path in paths if path[0] == element.label]
+    if not all(own):
+        yield element
+    elif own:
+        for kid in element.kids:
+            if isinstance(kid, Element) and not kid.aside:
+                yield from _regions(kid, own)
 
 
-def main_text(page: str | None, path: list[str] | None) -> str:
-    """The article of a page: the region its host's wrapper names, or its own wrapper where that finds nothing."""
+def main_text(page: str | None, paths: list[list[str]] | None) -> str:
+    """The article of a page: the regions its layout's wrapper names, or its own wrapper where those hold nothing."""
     tree = parse(page)
-    text = block_text(_regions(tree, path)) if path else ""
-    return text or block_text(_regions(tree, main_region(wrapper_of(tree))))
+    text = block_text(list(_regions(tree, paths))) if paths else ""
+    return text or block_text(list(_regions(tree, main_regions(wrapper_of(tree)))))
 
 
 def infer_wrapper(pages: list[str]) -> Wrapper:
@@ -271,28 +296,80 @@ def infer_wrapper(pages: list[str]) -> Wrapper:
     return wrapper
 
 
-def _infer(pages: pa.Table) -> pa.Table:
-    ordered = pages.sort_by("place")
-    wrapper = infer_wrapper(ordered["html"].to_pylist())
-    return pa.table({"host": ordered["host"][:1], "wrapper": [str(wrapper)], "region": pa.array([main_region(wrapper)], pa.list_(pa.string()))})
+def _dump(wrapper: Wrapper) -> bytes:
+    """A wrapper as a flat list of its nodes, so that deep pages need no deep recursion to be stored."""
+    nodes, left = [], [wrapper]
+    while left:
+        w = left.pop()
+        nodes.append((w.label, len(w.kids), w.optional, w.repeated, w.aside, w.text, w.chars, w.linked))
+        left += w.kids
+    return pickle.dumps(nodes)
+
+
+def _load(stored: bytes) -> Wrapper:
+    done: list[Wrapper] = []
+    for label, kids, *rest in reversed(pickle.loads(stored)):
+        own = done[len(done) - kids :]
+        del done[len(done) - kids :]
+        done.append(Wrapper(label, own, *rest))
+    return done[0]
+
 
+def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One wrapper for the pages of each host and layout in a task, or several where they would fill the memory."""
+    held: dict[tuple[str | None, int], Wrapper] = {}
+    chars = 0
 
-def infer_wrappers(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
-    """(host, wrapper, region) of each host, from at most ``sample_pages`` of its pages."""
+    def stored() -> pa.RecordBatch:
+        hosts, layouts = [h for h, _ in held], [n for _, n in held]
+        columns = [pa.array(hosts, pa.string()), pa.array(layouts, pa.int64()), pa.array(map(_dump, held.values()), pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["host", "layout", "part"])
+
+    for batch in batches:
+        for host, page in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            tree = parse(text := page.as_py())
+            key, own = (host, layout(tree)), wrapper_of(tree)
+            if key in held:
+                held[key] = _merge(held[key], own)
+                continue
+            held[key] = own
+            chars += len(text)
+            if chars > HELD_CHARS:
+                yield stored()
+                held, chars = {}, 0
+    yield stored()
+
+
+def _join_wrappers(parts: pa.Table) -> pa.Table:
+    wrapper, *others = map(_load, sorted(parts["part"].to_pylist()))
+    for other in others:
+        wrapper = _merge(wrapper, other)
+    regions = pa.array([main_regions(wrapper)], pa.list_(pa.list_(pa.string())))
+    return pa.table({"host": parts["host"][:1], "layout": parts["layout"][:1], "wrapper": [str(wrapper)], "regions": regions})
+
+
+def infer_wrappers(pages: DataFrame) -> DataFrame:
+    """(host, layout, wrapper, regions) of each host's layouts, from all of its pages.
+
+    Each task merges the pages it reads, so that a large host is worked on by
+    many; then the wrappers of the tasks are merged.
+    """
     ship_package(pages.sparkSession)
-    page_hash = F.xxhash64("html")
-    place = F.row_number().over(Window.partitionBy("host").orderBy("order", "html"))
     return (
         pages.where("html is not null and html <> ''")
-        .select(url_host(F.col("url")).alias("host"), F.col("html").cast("string").alias("html"), page_hash.alias("order"))
-        .withColumn("place", place)
-        .where(F.col("place") <= sample_pages)
-        .select("host", "html", "place")
-        .groupBy("host")
-        .applyInArrow(lambda own: _infer(own), "host string, wrapper string, region array<string>")
+        .select(url_host(F.col("url")).alias("host"), F.col("html").cast("string").alias("html"))
+        .mapInArrow(_partial_wrappers, "host string, layout long, part binary")
+        .groupBy("host", "layout")
+        .applyInArrow(lambda own: _join_wrappers(own), "host string, layout long, wrapper string, regions array<array<string>>")
     )
 
 
+def _with_layout(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        layouts = pa.array([layout(parse(page.as_py())) for page in batch.column("html")], pa.int64())
+        yield pa.RecordBatch.from_arrays([*batch.columns, layouts], [*batch.schema.names, "layout"])
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [main_text(page.as_py(), path.as_py()) for page, path in zip(batch.column(2), batch.column(3), strict=True)]
@@ -306,19 +383,21 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     references decoded and white space collapsed. Menus, headers, footers,
     sidebars, notices, adverts, forms, scripts, styles and reader comments are
     left out; nothing else is. A null or empty page, or one without an article,
-    has an empty text. Pages without a host share one wrapper; repeated rows
+    has an empty text. Pages of a host with the same layout share one wrapper,
+    as do those without a host; repeated rows
     are extracted alike; an empty table gives no rows.
     """
     spark = pages.sparkSession
     path = scratch_path(spark, "wrappers")
-    infer_wrappers(pages).select("host", "region").write.parquet(path)
+    infer_wrappers(pages).select("host", "layout", "regions").write.parquet(path)
     # Read back, the table's size is known: Spark broadcasts it where it is small and splits large hosts where not.
     wrappers = spark.read.parquet(path)
     rows = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), url_host(F.col("url")).alias("host"))
     kinds = dict(pages.dtypes)
     return (
-        rows.join(wrappers, "host", "left")
-        .select("page_id", "url", "html", "region")
+        rows.mapInArrow(_with_layout, f"page_id {kinds['page_id']}, url {kinds['url']}, html string, host string, layout long")
+        .join(wrappers, ["host", "layout"], "left")
+        .select("page_id", "url", "html", "regions")
         .mapInArrow(_extract, f"page_id {kinds['page_id']}, url {kinds['url']}, text string")
     )
 

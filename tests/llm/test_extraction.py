@@ -58,3 +58,17 @@ def test_text_beside_the_largest_element_is_kept():
     wanted = "Head\nLead\n" + ("story " * 50).strip()
     assert X.main_text(html, None) == wanted
     assert X.main_text(html.replace("<div><h1>", "<h1>").replace("</div></div>", "</div>"), None) == wanted
+
+
+def test_rare_layouts_of_a_host_keep_their_text(spark):
+    usual = '<body><div class="content"><p>Text {n}</p></div></body>'
+    beside = '<body><div class="content"><p>Lead {n}</p></div><article><p>Story {n}</p></article></body>'
+    within = '<body><div class="content"><p>Lead {n}</p><article><p>Story {n}</p></article></div></body>'
+    rows = [(n, f"http://h.org/{n}", (beside if n == 7 else within if n == 8 else usual).format(n=n), "", 0) for n in range(200)]
+    found = {r.page_id: r.text for r in X.extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {n: f"Lead {n}\nStory {n}" if n in (7, 8) else f"Text {n}" for n in range(200)}
+
+
+def test_stored_wrappers_are_whole():
+    wrapper = X.infer_wrapper([page(n) for n in range(5)])
+    assert X._load(X._dump(wrapper)) == wrapper
