@@ -18,10 +18,8 @@ from cardledger.session import ship_package
 
 #: Labelled documents that examples are taken from; beyond it, the first in hash order.
 MAX_LABELLED = 20_000
-#: Terms that tell the labels apart, at most.
-MAX_TERMS = 256
-#: A term is in so many toxic examples at least, in this share of them, and so many times as often as in others.
-MIN_DOCUMENTS, MIN_SHARE, MIN_LIFT = 3, 0.01, 5.0
+#: A term tells the labels apart if it is in so many toxic examples at least, and so many times as often as in others.
+MIN_DOCUMENTS, MIN_LIFT = 3, 5.0
 #: Neighbours that vote, and the weight of the share of toxic documents beside theirs.
 NEIGHBOURS, PRIOR_WEIGHT = 15, 0.05
 #: Lengths of the word starts that count as terms beside whole words; they join inflected forms.
@@ -123,7 +121,7 @@ class ExampleIndex:
     ids: np.ndarray
     toxic: np.ndarray
     postings: dict[int, tuple[np.ndarray, np.ndarray]]
-    ceilings: np.ndarray
+    ceilings: dict[int, tuple[np.ndarray, np.ndarray]]
     prior: float
     slope: float = 1.0
     shift: float = 0.0
@@ -141,7 +139,10 @@ class ExampleIndex:
         weights allow, until none can still reach the k-th best found.
         """
         terms, weights = self.vector(counts)
-        bounds = weights @ self.ceilings[terms]
+        bounds = np.zeros(-(-len(self.ids) // BLOCK))
+        for term, weight in zip(terms.tolist(), weights.tolist(), strict=True):
+            blocks, largest = self.ceilings[term]
+            bounds[blocks] += weight * largest
         score, least = np.zeros(len(self.ids)), 0.0
         order = np.argsort(-bounds, kind="stable")
         i, step = 0, 4
@@ -230,10 +231,10 @@ def fit_examples(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
     sizes = counted.where("term = ''").first()
     bad, good = (sizes.bad, sizes.good) if sizes else (0, 0)
     lift = ((F.col("bad") + 0.1) / (bad + 1)) / ((F.col("good") + 0.1) / (good + 1))
+    # The bound on the labelled texts also bounds their terms.
     picked = (
-        counted.where((F.col("term") != "") & (F.col("bad") >= max(MIN_DOCUMENTS, MIN_SHARE * bad)) & (lift >= MIN_LIFT))
+        counted.where((F.col("term") != "") & (F.col("bad") >= MIN_DOCUMENTS) & (lift >= MIN_LIFT))
         .orderBy(F.desc("bad"), "term")
-        .limit(MAX_TERMS)
         .collect()
     )
     terms = {r.term: k for k, r in enumerate(picked)}
@@ -258,16 +259,16 @@ def fit_examples(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
     counts = [Counter(dict(zip(r.terms, r.counts, strict=True))) for r in rows]
     toxic = np.array([r.toxic for r in rows], np.int64)
     plain_bad, plain = max(0, bad - int(toxic.sum())), max(0, bad + good - len(rows))
-    index = ExampleIndex(terms, idf, np.array([r.doc_id for r in rows], np.int64), toxic, {}, np.zeros((0, 0)), (plain_bad + 1) / (plain + 20))
+    index = ExampleIndex(terms, idf, np.array([r.doc_id for r in rows], np.int64), toxic, {}, {}, (plain_bad + 1) / (plain + 20))
     lists: dict[int, tuple[list[int], list[float]]] = {k: ([], []) for k in range(len(idf))}
     for i, c in enumerate(counts):
         for term, weight in zip(*index.vector(c), strict=True):
             lists[int(term)][0].append(i)
             lists[int(term)][1].append(weight)
     index.postings = {k: (np.array(i, np.int64), np.array(w)) for k, (i, w) in lists.items()}
-    index.ceilings = np.zeros((len(idf), -(-len(rows) // BLOCK)))
     for k, (i, w) in index.postings.items():
-        np.maximum.at(index.ceilings[k], i // BLOCK, w)
+        blocks, first = np.unique(i // BLOCK, return_index=True)
+        index.ceilings[k] = blocks, np.maximum.reduceat(w, first) if len(w) else w
     index.calibrate(counts)
     return index
 

@@ -1,3 +1,4 @@
+import itertools
 import random
 
 from cardledger.llm import mixing, toxicity
@@ -86,3 +87,14 @@ def test_a_rare_use_in_a_long_text_is_not_like_a_rant(spark, documents):
     labels = spark.createDataFrame([(n, int(n <= 30)) for n, _ in rows if n % 5], "doc_id long, toxic int")
     found = {r.doc_id: r.score for r in toxicity.score_toxicity(documents(rows), labels).collect()}
     assert all((found[n] >= 0.5) == (n <= 30) for n in found if n % 5 == 0)
+
+
+def test_rare_insults_are_known(spark):
+    # Insults made up for the test: 300 words, each in three of 900 toxic texts.
+    insults = ["".join(w) for w in itertools.islice(itertools.product("bdgkmnprtz", repeat=3), 300)]
+    rows = [(k, f"you are such a {insults[k // 3]}", 1) for k in range(900)] + [(k, "you are such a good friend", 0) for k in range(900, 1800)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = toxicity.fit_examples(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"))
+    lexicon = toxicity.Lexicon(index.terms)
+    assert all(index.score(lexicon.count(f"what a {word} he is"))[0] >= 0.5 for word in insults)
+    assert index.score(lexicon.count("what a friend he is"))[0] < 0.5
