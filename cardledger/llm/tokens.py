@@ -28,7 +28,7 @@ def default_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_symbols() -> dict[str, int]:
+def byte_symbols() -> dict[str, int]:
     """The character by which byte-level vocabulary files write each byte."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
@@ -47,7 +47,7 @@ class TokenIds:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         special = {t["content"] for t in spec["added_tokens"]}
-        symbols = _byte_symbols()
+        symbols = byte_symbols()
         self.word_end = spec["model"].get("end_of_word_suffix") or ""
         ranks = {}
         for token, rank in spec["model"]["vocab"].items():
