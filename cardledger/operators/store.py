@@ -28,7 +28,7 @@ from cardledger.functions.fingerprint import row_fingerprint
 from cardledger.functions.text import categorize
 from cardledger.operators.ordering import dense_ids
 from cardledger.session import checkpoint_dir
-from cardledger.sources.catalog import LedgerStore, new_load_id, value_columns
+from cardledger.sources.catalog import LedgerStore, hashed_keys, new_load_id, value_columns
 
 REQUIRED = ["bank", "trans_date", "post_date", "description", "amount"]
 _ALIASES = {"trans_date": ["trans_date", "trans date"], "post_date": ["post_date", "post date"]}
@@ -67,8 +67,12 @@ def prepare(df: DataFrame, ledger: str, keep: list[str] | None = None) -> DataFr
     return out.withColumn("row_hash", row_fingerprint(category="category" if with_category else None))
 
 
-def new_rows(prepared: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """Batch rows whose ``(account_id, row_hash)`` is not stored; batch repeats kept."""
+def new_rows(prepared: DataFrame, stored: DataFrame, category: str | None = "category") -> DataFrame:
+    """Batch rows whose fingerprint no stored row of the account has; batch repeats kept.
+
+    Only stored rows with an account and date of the batch are hashed.
+    """
+    stored_keys = hashed_keys(stored, prepared, category)
     return prepared.join(stored_keys, ["account_id", "row_hash"], "left_anti").select(*prepared.columns)
 
 
@@ -121,23 +125,23 @@ def upsert(store: LedgerStore, ledger: str, batch: DataFrame, order: list[str],
 
     ``order`` names the arrival-order columns; the first row by that order
     wins within a fingerprint. Validation happens before anything is written.
+    If another job changes the ledger meanwhile, the batch is checked again.
     """
     keep = list(dict.fromkeys(["account_id", *order, *(keep or [])]))
     # Dealt like the stored keys, so only the batch moves, whatever the session's partition count.
     prepared = prepare(batch, ledger, keep=keep).repartition(store.buckets, "account_id", "row_hash")
     checkpoint_dir(batch.sparkSession)
-    classified = classify(prepared, store.fingerprints(ledger), order).checkpoint(eager=True)
-    c = counts_of(classified).collect()[0]
-    inserted = inserted_of(classified)
     load_id = load_id or new_load_id(ledger)
-    if c["inserted"]:
-        first_id = store.next_entry_id(ledger)
-        numbered, n = dense_ids(inserted, first_id)
-        rows = numbered.withColumn("stored_at", F.current_timestamp())
-        store.register_load(ledger, load_id, first_id, n)
-        store.write_rows(ledger, rows, load_id)
-    return UpsertResult(inserted, int(c["received"]), int(c["known"]), int(c["collapsed"]),
-                        int(c["inserted"]), load_id)
+    while True:
+        state = store.state(ledger)
+        classified = classify(prepared, store.fingerprints(ledger, prepared, state), order).checkpoint(eager=True)
+        c = counts_of(classified).collect()[0]
+        inserted = inserted_of(classified)
+        if c["inserted"]:
+            numbered, n = dense_ids(inserted, state.next_entry_id)
+            if not store.add(ledger, numbered.withColumn("stored_at", F.current_timestamp()), load_id, state, n):
+                continue
+        return UpsertResult(inserted, int(c["received"]), int(c["known"]), int(c["collapsed"]), int(c["inserted"]), load_id)
 
 
 def recategorize(store: LedgerStore, keywords: list[tuple[str, str]]) -> DataFrame:
@@ -149,12 +153,15 @@ def recategorize(store: LedgerStore, keywords: list[tuple[str, str]]) -> DataFra
     contents before the change, whose files stay.
     """
     first = Window.partitionBy("account_id", "row_hash").orderBy(F.asc_nulls_first("seq"), "entry_id")
-    charges = (
-        store.read("charges")
-        .withColumn("new_category", categorize("description", "category", keywords))
-        .withColumn("row_hash", row_fingerprint(category="new_category"))
-        .withColumn("stays", F.row_number().over(first) == 1)
-        .withColumnsRenamed({"category": "old_category"})
-    )
-    store.replace("charges", charges.where("stays").withColumn("category", F.col("new_category")))
+    while True:
+        state = store.state("charges")
+        charges = (
+            store.read("charges", state)
+            .withColumn("new_category", categorize("description", "category", keywords))
+            .withColumn("row_hash", row_fingerprint(category="new_category"))
+            .withColumn("stays", F.row_number().over(first) == 1)
+            .withColumnsRenamed({"category": "old_category"})
+        )
+        if store.replace("charges", charges.where("stays").withColumn("category", F.col("new_category")), state):
+            break
     return charges.where(~F.col("stays") | ~F.col("old_category").eqNullSafe(F.col("new_category")))

@@ -13,7 +13,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.functions.fingerprint import row_fingerprint
 from cardledger.functions.rules import CATEGORY_RULES
 from cardledger.operators import statements as S
 from cardledger.operators import store as ST
@@ -21,7 +20,7 @@ from cardledger.plans.reports import _fingerprint_sql
 from cardledger.plans.statements import PARSED_LINES_SQL
 from cardledger.session import checkpoint_dir, scratch_path
 from cardledger.sources import tables
-from cardledger.sources.catalog import LEDGERS, LedgerStore
+from cardledger.sources.catalog import LEDGERS, LedgerStore, hashed_keys
 
 BATCH_ORDER = ["seq"]
 STATEMENT_ORDER = ["uploaded_at", "doc_id", "line_no"]
@@ -56,14 +55,14 @@ def prepare_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming charges whose fingerprint the account's stored ledger does not hold."""
-    stored = tables.charge_ledger(spark, tables_dir).select("account_id", row_fingerprint().alias("row_hash"))
-    return ST.new_rows(prepare_transactions(spark, tables_dir), stored)
+    return ST.new_rows(prepare_transactions(spark, tables_dir), tables.charge_ledger(spark, tables_dir))
 
 
 def added_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows that saving ``charge_batch`` would add to the stored charges, without saving it."""
-    stored = tables.charge_ledger(spark, tables_dir).select("account_id", row_fingerprint().alias("row_hash"))
-    return ST.inserted_of(ST.classify(prepare_transactions(spark, tables_dir), [stored], BATCH_ORDER))
+    batch = prepare_transactions(spark, tables_dir)
+    stored = hashed_keys(tables.charge_ledger(spark, tables_dir), batch, "category")
+    return ST.inserted_of(ST.classify(batch, [stored], BATCH_ORDER))
 
 
 def _inserted(result: ST.UpsertResult, ledger: str) -> DataFrame:
@@ -189,7 +188,7 @@ def compact_ledgers(store: LedgerStore) -> DataFrame:
     """Merge the files that a store's loads left behind, and report each ledger's rows and files."""
     rows = []
     for ledger in LEDGERS:
-        loads, before = len(store.loads(ledger)), len(store.read(ledger).inputFiles())
+        loads, before = store.loads(ledger), len(store.read(ledger).inputFiles())
         store.merge_loads(ledger)
         merged = store.read(ledger)
         held = merged.agg(F.count("*"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)")).first()

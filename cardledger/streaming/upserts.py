@@ -41,40 +41,36 @@ def _checkpoint(store: LedgerStore, name: str) -> str:
     return f"{store.location}/_streams/{name}"
 
 
-def ensure_monthly_deltas(store: LedgerStore) -> None:
-    """Create the delta table and seed it with the monthly spend of the rows already stored."""
-    spark = store.spark
-    if store.exists(MONTHLY_DELTAS):
-        return
-    spark.sql(
-        f"CREATE TABLE {store.table(MONTHLY_DELTAS)} (account_id BIGINT, month DATE, "
-        f"total_spend DECIMAL(28,2), load_id STRING) USING parquet PARTITIONED BY (load_id) "
-        f"LOCATION '{store.location}/{MONTHLY_DELTAS}'"
-    )
-    _overwrite_delta(store, monthly_spend(store.read("charges")), "base")
+def ensure_monthly_deltas(store: LedgerStore) -> str:
+    """The delta table of the ledger's present revision, made from the stored loads if it is new.
+
+    Merging loads keeps every row and its load, so the table stays right. A
+    revision such as new categories can remove rows, and gets a new table.
+    """
+    name = f"{MONTHLY_DELTAS}_{store.state('charges').revisions}"
+    if not store.exists(name):
+        loads = monthly_spend(store.read("charges"), ["account_id", "load_id"]).select("account_id", "month", "total_spend", "load_id")
+        path = f"{store.location}/{name}-{uuid.uuid4().hex[:12]}"
+        loads.write.partitionBy("load_id").format("parquet").option("path", path).saveAsTable(store.table(name))
+    return name
 
 
-def _overwrite_delta(store: LedgerStore, delta: DataFrame, load_id: str) -> None:
+def _record_monthly_delta(store: LedgerStore, load_id: str) -> None:
     """Replace exactly one load's partition of the delta table."""
-    view = f"_delta_{uuid.uuid4().hex}"
-    delta.select("account_id", "month", "total_spend").createOrReplaceTempView(view)
+    name, view = ensure_monthly_deltas(store), f"_delta_{uuid.uuid4().hex}"
+    monthly_spend(store.read("charges").where(F.col("load_id") == load_id)).createOrReplaceTempView(view)
     try:
         store.spark.sql(
-            f"INSERT OVERWRITE TABLE {store.table(MONTHLY_DELTAS)} PARTITION (load_id = '{load_id}') "
+            f"INSERT OVERWRITE TABLE {store.table(name)} PARTITION (load_id = '{load_id}') "
             f"SELECT account_id, month, total_spend FROM {view}"
         )
     finally:
         store.spark.catalog.dropTempView(view)
 
 
-def _record_monthly_delta(store: LedgerStore, load_id: str) -> None:
-    inserted = store.read("charges").filter(F.col("load_id") == load_id)
-    _overwrite_delta(store, monthly_spend(inserted), load_id)
-
-
 def current_monthly_spend(store: LedgerStore) -> DataFrame:
     """Monthly spend per account as the sum of all recorded deltas."""
-    return store.spark.table(store.table(MONTHLY_DELTAS)).groupBy("account_id", "month").agg(
+    return store.spark.table(store.table(ensure_monthly_deltas(store))).groupBy("account_id", "month").agg(
         F.sum("total_spend").cast("decimal(28,2)").alias("total_spend")
     )
 

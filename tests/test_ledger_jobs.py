@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardledger.operators import forecast as FC
+from cardledger.operators import reports
 from cardledger.operators import statements as S
 from cardledger.operators import store as ST
 from cardledger.plans import anomalies, forecast, store
 from cardledger.sources import tables
 from cardledger.sources.catalog import LedgerStore
+from cardledger.streaming import upserts
 
 VALUES = "account_id BIGINT, bank STRING, trans_date DATE, post_date DATE, description STRING, category STRING, amount DECIMAL(18,2)"
 DAY = dt.date(2024, 3, 1)
@@ -54,21 +56,45 @@ def test_rules_change_the_store_once(spark):
     assert (known.known, known.inserted_count) == (3, 0)
 
 
-def test_a_load_during_a_rewrite_is_not_lost(spark, monkeypatch):
+@pytest.mark.parametrize("rewrite", [lambda ledgers: ledgers.merge_loads("charges"), lambda ledgers: ST.recategorize(ledgers, [("GYM", "Health")])])
+def test_a_save_during_a_rewrite_is_kept(spark, monkeypatch, rewrite):
     ledgers = LedgerStore(spark, f"t_{uuid.uuid4().hex[:10]}", tempfile.mkdtemp(prefix="cardledger-store-"))
     ledgers.ensure()
-    row = spark.createDataFrame([(1, 1, "B", DAY, DAY, "GYM", "a", D(1))], f"seq BIGINT, {VALUES}")
-    ledgers.append_as_is("charges", row)
+    rows = [(n, 1, "B", DAY, DAY, f"GYM {n}", "a", D(1)) for n in range(3)]
+    for row in rows[:2]:
+        ST.upsert(ledgers, "charges", spark.createDataFrame([row], f"seq BIGINT, {VALUES}"), ["seq"])
     write = ledgers.write_rows
 
-    def write_late(ledger, rows, load_id, version=None):
-        write(ledger, rows, load_id, version)
-        write(ledger, row.withColumn("row_hash", F.lit("late")), "late")
+    def write_late(*args, **kwargs):
+        done = write(*args, **kwargs)
+        monkeypatch.undo()
+        ST.upsert(ledgers, "charges", spark.createDataFrame(rows[1:], f"seq BIGINT, {VALUES}"), ["seq"])
+        return done
 
     monkeypatch.setattr(ledgers, "write_rows", write_late)
-    with pytest.raises(RuntimeError, match="received a load"):
-        ledgers.replace("charges", ledgers.read("charges"))
-    assert ledgers.read("charges").count() == 2
+    rewrite(ledgers)
+    assert sorted(r.seq for r in ledgers.read("charges").collect()) == [0, 1, 2]
+    assert len({r.entry_id for r in ledgers.read("charges").collect()}) == 3
+
+
+def test_monthly_totals_outlast_rewrites(spark):
+    ledgers = LedgerStore(spark, f"t_{uuid.uuid4().hex[:10]}", tempfile.mkdtemp(prefix="cardledger-store-"))
+    ledgers.ensure()
+    for epoch, description in enumerate(("GYM", "GYM ", "BAR")):
+        batch = spark.createDataFrame([(epoch, 1, "B", DAY, DAY, description, f"c{epoch}", D(40 + epoch // 2 * 2))], f"seq BIGINT, {VALUES}")
+        ST.upsert(ledgers, "charges", batch, ["seq"], load_id=f"s-{epoch}")
+        upserts._record_monthly_delta(ledgers, f"s-{epoch}")
+
+    def totals(frame):
+        return [(r.account_id, r.month, r.total_spend) for r in frame.collect()]
+
+    for rewrite in (lambda: ledgers.merge_loads("charges"), lambda: ST.recategorize(ledgers, [("GYM", "Health")])):
+        rewrite()
+        # The stream repeats its last epoch, whose row is stored.
+        ST.upsert(ledgers, "charges", batch, ["seq"], load_id="s-2")
+        upserts._record_monthly_delta(ledgers, "s-2")
+        assert totals(upserts.current_monthly_spend(ledgers)) == totals(reports.monthly_spend(ledgers.read("charges")))
+    assert totals(upserts.current_monthly_spend(ledgers)) == [(1, DAY, D(82))]
 
 
 def test_backtest_sees_no_later_charges(spark, tmp_path):

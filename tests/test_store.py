@@ -2,6 +2,7 @@ import datetime as dt
 import hashlib
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal as D
 
 import pytest
@@ -11,7 +12,7 @@ from cardledger.functions.fingerprint import row_fingerprint
 from cardledger.operators import statements as S
 from cardledger.operators import store as ST
 from cardledger.plans.store import save_batches, save_statements
-from cardledger.sources.catalog import LedgerStore
+from cardledger.sources.catalog import LedgerStore, hashed_keys
 
 from golden import golden_tables
 
@@ -122,10 +123,9 @@ def test_attached_ledgers_are_not_copied(spark, sf0001):
     store.attach("charges", f"{sf0001}/charge_ledger.parquet")
     assert store.read("charges").select(*stored.columns).exceptAll(stored).count() == 0
     assert store.read("charges").count() == stored.count()
-    assert spark.table(store.table("charges")).count() == 0
     known = ST.upsert(store, "charges", stored.withColumn("seq", F.col("entry_id")), ["seq"])
     assert (known.known, known.inserted_count) == (stored.count(), 0)
-    assert spark.table(store.table("charges")).count() == 0
+    assert not any(store.state("charges").writes.values())
 
 
 def test_a_load_has_at_most_one_file_per_bucket(spark):
@@ -133,7 +133,7 @@ def test_a_load_has_at_most_one_file_per_bucket(spark):
     d = dt.date(2024, 3, 1)
     rows = [(n, n % 7, "CIBC", d, d, f"SHOP {n}", "Retail", D("1.00")) for n in range(300)]
     result = ST.upsert(store, "charges", _batch(spark, rows).repartition(5), ["seq"])
-    load = spark.table(store.table("charges")).where(F.col("load_id") == result.load_id)
+    load = store.read("charges").where(F.col("load_id") == result.load_id)
     assert load.count() == 300
     assert len(load.inputFiles()) <= store.buckets
 
@@ -142,9 +142,11 @@ def test_stored_keys_are_not_shuffled(spark):
     store = LedgerStore(spark, f"t_{uuid.uuid4().hex[:10]}", tempfile.mkdtemp(prefix="cardledger-store-"), buckets=5)
     store.ensure()
     d = dt.date(2024, 3, 1)
-    batch = ST.prepare(_batch(spark, [(1, 1, "CIBC", d, d, "A", "B", D("1.00"))]), "charges", keep=["account_id", "seq"])
+    row = _batch(spark, [(1, 1, "CIBC", d, d, "A", "B", D("1.00"))])
+    store.append_as_is("charges", row)
+    batch = ST.prepare(row, "charges", keep=["account_id", "seq"])
     dealt = batch.repartition(store.buckets, "account_id", "row_hash")
-    plan = ST.classify(dealt, store.fingerprints("charges"), ["seq"])._jdf.queryExecution().executedPlan().toString()
+    plan = ST.classify(dealt, store.fingerprints("charges", batch), ["seq"])._jdf.queryExecution().executedPlan().toString()
     stored_side = plan[plan.index("FileScan") - 600:plan.index("FileScan")]
     assert plan.count("Exchange hashpartitioning") == 1, stored_side
 
@@ -179,3 +181,53 @@ def test_rerun_after_a_stop_between_the_ledgers(spark):
     assert (rerun["charges"].known, rerun["charges"].inserted) == (11, 0)
     assert rerun["payments"].inserted == 4
     assert store.read("charges").count() == 10 and store.read("payments").count() == 4
+
+
+def test_saves_at_the_same_time_store_each_charge_once(spark):
+    store = _store(spark)
+    d = dt.date(2024, 3, 1)
+    batches = [_batch(spark, [(n, 1, "CIBC", d, d, f"SHOP {n}", "Retail", D("1.00")) for n in range(first, first + 40)]) for first in (0, 20, 0)]
+    with ThreadPoolExecutor(3) as pool:
+        results = list(pool.map(lambda batch: ST.upsert(store, "charges", batch, ["seq"]), batches))
+    rows = store.read("charges").collect()
+    assert sorted(r.seq for r in rows) == list(range(60))
+    assert len({r.entry_id for r in rows}) == 60
+    assert sum(r.inserted_count for r in results) == 60
+    assert spark.table(store.table("charges")).count() == 60
+
+
+def test_a_stopped_write_is_not_seen(spark, monkeypatch):
+    store = _store(spark)
+    d = dt.date(2024, 3, 1)
+    batch = _batch(spark, [(1, 1, "CIBC", d, d, "SHOP", "Retail", D("1.00"))])
+
+    def stop(*_args, **_changes):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(store, "commit", stop)
+        ST.upsert(store, "charges", batch, ["seq"], load_id="stream-1")
+    assert store.read("charges").count() == 0
+    assert ST.upsert(store, "charges", batch, ["seq"], load_id="stream-1").inserted_count == 1
+    assert store.read("charges").count() == 1
+
+
+def test_reading_hashes_nothing(spark, sf0001):
+    store = _store(spark)
+    store.attach("charges", f"{sf0001}/charge_ledger.parquet")
+    for frame in (store.read("charges"), spark.table(store.table("charges")), store.define_views()):
+        assert "sha2" not in frame._jdf.queryExecution().toString()
+
+
+def test_only_rows_the_batch_can_meet_are_hashed(spark):
+    d, later = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+    stored = _batch(spark, [
+        (1, 1, "CIBC", d, d, "SHOP", "Retail", D("1.00")), (2, 1, "CIBC", None, d, "SHOP", "Retail", D("1.00")),
+        (3, 1, "CIBC", later, d, "SHOP", "Retail", D("1.00")), (4, 2, "CIBC", d, d, "SHOP", "Retail", D("1.00")),
+    ])
+    batch = ST.prepare(_batch(spark, [
+        (5, 1, "cibc", d, d, "shop ", "Retail", D("1.00")), (6, 1, "CIBC", None, d, "SHOP", "Retail", D("1.00")),
+        (7, 1, "CIBC", d, d, "OTHER", "Retail", D("1.00")), (8, 3, "CIBC", d, d, "SHOP", "Retail", D("1.00")),
+    ]), "charges", keep=["seq", "account_id"])
+    assert hashed_keys(stored, batch, "category").count() == 2
+    assert sorted(r.seq for r in ST.new_rows(batch, stored).collect()) == [7, 8]
