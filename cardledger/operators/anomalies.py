@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from cardledger.functions import rules
 from cardledger.operators.joins import join_lookup
-from cardledger.operators.ordering import positions, top_per_group
+from cardledger.operators.ordering import top_per_group
 from cardledger.session import checkpoint_dir
 
 BY = ["account_id"]
 CONTAMINATION = 0.03
 MIN_ROWS = 30
 TOP_FLAGGED = 50
+#: Accuracy of the sketch that narrows an exact quantile down.
+NEAR = 10_000
 FEATURES = ["amount", "log_amount", "day_of_month", "day_of_week", "month", "cat_median_delta", "merch_median_delta"]
 
 
@@ -162,29 +164,43 @@ def eligible_groups(clean: DataFrame, by: list[str] = BY, min_rows: int = MIN_RO
 
 
 def group_quantile(df: DataFrame, value: str, p: float, by: list[str] = BY, exact: bool = True,
-                   accuracy: int = 100000, tie: str = "entry_id") -> DataFrame:
-    """Quantile ``p`` of ``value`` per group, as column ``q``.
+                   accuracy: int = 100000) -> DataFrame:
+    """Quantile ``p`` of ``value`` per group, as column ``q``; null values do not count.
 
-    Exact: positions from a range-partitioned sort (a hot group spans many
-    tasks), then the two neighbouring values around position (n - 1) * p,
-    linearly interpolated. Approximate: a mergeable quantile sketch.
+    Exact: the two neighbouring values around position (n - 1) * p, linearly
+    interpolated. A mergeable sketch gives a narrow range that holds them; only
+    values in it are told apart, those outside are counted. So neither a sort nor
+    a task holds a whole group. Approximate: the sketch's own quantile.
     """
     if not exact:
         return df.groupBy(*by).agg(F.percentile_approx(F.col(value), p, accuracy).alias("q"))
-    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = positions(df.select(*by, value, tie), by, [F.col(value).asc(), F.col(tie).asc()], name="_pos")
-    h = (F.col("_n") - 1) * F.lit(p)
-    lo = F.floor(h).cast("long")
-    picked = join_lookup(ranked, counts, by).filter(
-        (F.col("_pos") == lo + 1) | (F.col("_pos") == F.least(lo + 2, F.col("_n")))
+    margin = 4 / NEAR
+    ends = F.array(F.lit(max(p - margin, 0.0)), F.lit(min(p + margin, 1.0)))
+    rows = df.where(F.col(value).isNotNull()).select(*by, F.col(value).alias("_v"))
+    ranges = rows.groupBy(*by).agg(F.count("*").alias("_n"), F.percentile_approx("_v", ends, NEAR).alias("_ends"))
+    side = F.when(F.col("_v") < F.col("_ends")[0], -1).when(F.col("_v") > F.col("_ends")[1], 1).otherwise(0)
+    values = (
+        join_lookup(rows, ranges, by)
+        .withColumn("_side", side)
+        .groupBy(*by, "_n", "_side", F.when(F.col("_side") == 0, F.col("_v")).alias("_at"))
+        # Of the values on either side, the one next to the range is known.
+        .agg(F.count("*").alias("_rows"), F.when(F.col("_side") < 0, F.max("_v")).otherwise(F.min("_v")).alias("_v"))
     )
-    return picked.groupBy(*by).agg(
-        F.first(h).alias("_h"),
-        F.min_by(F.col(value), F.col("_pos")).alias("_lo_v"),
-        F.max_by(F.col(value), F.col("_pos")).alias("_hi_v"),
-    ).select(
-        *by, (F.col("_lo_v") + (F.col("_h") - F.floor("_h")) * (F.col("_hi_v") - F.col("_lo_v"))).alias("q")
+    until = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_side", "_at"))
+    placed = values.withColumn("_until", until).withColumns({
+        "_first": F.when(F.col("_side") < 0, F.col("_until") - 1).otherwise(F.col("_until") - F.col("_rows")),
+        "_last": F.when(F.col("_side") > 0, F.col("_until") - F.col("_rows")).otherwise(F.col("_until") - 1),
+    })
+    h = (F.col("_n") - 1) * F.lit(p)
+    low = F.floor(h).cast("long")
+    high = F.least(low + 1, F.col("_n") - 1)
+    missed = F.raise_error(F.lit("the quantile lies outside its sketched range"))
+    found = placed.groupBy(*by, "_n").agg(
+        F.max(F.when(low.between(F.col("_first"), F.col("_last")), F.col("_v"))).alias("_low"),
+        F.max(F.when(high.between(F.col("_first"), F.col("_last")), F.col("_v"))).alias("_high"),
     )
+    low_v, high_v = (F.coalesce(F.col(c), missed.cast("double")) for c in ("_low", "_high"))
+    return found.select(*by, (low_v + (h - F.floor(h)) * (high_v - low_v)).alias("q"))
 
 
 def flag_by_contamination(scored: DataFrame, raw: str = "raw", contamination: float = CONTAMINATION,

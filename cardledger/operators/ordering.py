@@ -54,24 +54,24 @@ def positions(df: DataFrame, group_cols: list[str], order: list[Column], name: s
     ).drop("_range", "_row", "_first", "_before")
 
 
-def positions_by(df: DataFrame, group_cols: list[str], leading: Column, order: list[Column],
-                 name: str = "position", newest_first: bool = True) -> DataFrame:
-    """Position of each row in its group, by a ``leading`` value that many rows share, then ``order``.
+def positions_by(df: DataFrame, group_cols: list[str], leading: list[Column], order: list[Column],
+                 name: str = "position") -> DataFrame:
+    """Position of each row in its group, by ``leading`` values that many rows share, then ``order``.
 
-    Rows are counted per (group, value) and the counts summed up along the
-    values, so no sort holds more than the rows of one value. Null values
-    come first. ``order`` must be total among the rows of a value.
+    Leading values descend, nulls first. Rows are counted per group and leading
+    values and the counts summed up along them, so no sort holds more than the
+    rows of equal leading values. ``order`` must be total among these.
     """
-    by = F.col("_lead").desc_nulls_first() if newest_first else F.col("_lead").asc_nulls_first()
-    rows = df.withColumn("_lead", leading)
-    keys = [*group_cols, "_lead"]
-    earlier = Window.partitionBy(*group_cols).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+    leads = [f"_lead{k}" for k in range(len(leading))]
+    rows = df.withColumns(dict(zip(leads, leading)))
+    keys = [*group_cols, *leads]
+    earlier = Window.partitionBy(*group_cols).orderBy(*(F.col(c).desc_nulls_first() for c in leads)).rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
         *keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
     placed = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     joined = join_lookup(placed, offsets, keys, null_safe=True)
-    return joined.withColumn(name, (F.col("_before") + F.col("_place")).cast("int")).drop("_lead", "_place", "_before")
+    return joined.withColumn(name, (F.col("_before") + F.col("_place")).cast("int")).drop(*leads, "_place", "_before")
 
 
 def top_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int,

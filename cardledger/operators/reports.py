@@ -18,6 +18,8 @@ from cardledger.operators.ordering import positions_by, top_per_group
 BY = ["account_id"]
 # Largest k for which Spark cuts groups before the shuffle (windowGroupLimitThreshold).
 GROUP_LIMIT = 1000
+#: Storage ids that are ordered at a time within one date.
+ID_BLOCK = 100_000
 TOP_MERCHANTS = 200
 
 
@@ -179,7 +181,9 @@ def recent_rows(ledger: DataFrame, limit: int | None = None, by: list[str] = BY,
         order = [F.col("trans_date").desc_nulls_first(), F.col("entry_id").desc()]
         out = top_per_group(hashed, by, order, int(limit), name="position")
     else:
-        out = positions_by(hashed, by, F.col("trans_date"), [F.col("entry_id").desc()])
+        # Blocks of ids divide a date with very many rows, such as that of all undated ones.
+        block = F.floor(F.col("entry_id") / ID_BLOCK)
+        out = positions_by(hashed, by, [F.col("trans_date"), block], [F.col("entry_id").desc()])
         out = out.filter(F.col("position") <= int(limit)) if limit else out
     cols = [*by, "position", "entry_id", "bank", "trans_date", "post_date", "description"]
     if with_category:

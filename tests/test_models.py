@@ -71,6 +71,21 @@ def test_quantile_matches_numpy(spark):
         assert abs(got[acc] - np.quantile(grp["raw"], 0.03)) < 1e-12
 
 
+def test_quantile_of_a_hot_group_with_ties(spark):
+    rng = np.random.default_rng(6)
+    n = 120_000
+    pdf = pd.DataFrame({"account_id": np.where(rng.random(n) < 0.5, 1, rng.integers(2, 400, n)), "raw": np.round(rng.normal(size=n), 3) ** 3})
+    pdf.loc[pdf.account_id == 5, "raw"] = 1.0
+    pdf = pd.concat([pdf, pd.DataFrame({"account_id": [999, 1000, 1000], "raw": [2.0, 1.0, 5.0]})])
+    for p in (0.0, 0.03, 0.5, 1.0):
+        frame = A.group_quantile(spark.createDataFrame(pdf), "raw", p)
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "rangepartitioning" not in plan
+        got = {r.account_id: r.q for r in frame.collect()}
+        for account, group in pdf.groupby("account_id"):
+            assert abs(got[account] - np.quantile(group["raw"], p)) < 1e-12
+
+
 def _charges(n, outliers, account=1):
     """Invented charges; the first ``outliers`` rows are 100 times the usual amount."""
     rng = np.random.default_rng(11)

@@ -95,6 +95,24 @@ def test_recent_positions_match_row_number(spark, data_root):
     assert_same(got, duck(tables_dir), reports.RECENT_TRANSACTIONS_POSITIONS_SQL)
 
 
+def test_undated_rows_are_ordered_in_several_blocks(spark, monkeypatch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from cardledger.operators import reports as operators
+
+    monkeypatch.setattr(operators, "ID_BLOCK", 100)
+    day = F.when(F.col("id") % 3 == 0, F.lit(dt.date(2024, 1, 1)))
+    text = F.lit("x")
+    rows = spark.range(1, 2001).select(
+        F.col("id").alias("entry_id"), F.lit(1).alias("account_id"), day.alias("trans_date"), day.alias("post_date"),
+        text.alias("bank"), text.alias("description"), text.alias("category"), F.lit(1).cast("decimal(18,2)").alias("amount"))
+    found = operators.recent_rows(rows).orderBy("position").collect()
+    assert [r.position for r in found] == list(range(1, 2001))
+    assert [r.entry_id for r in found] == sorted(range(1, 2001), key=lambda i: (i % 3 == 0, -i))
+
+
 def test_parse_coverage_agrees_with_the_audit(spark, data_root):
     from pyspark.sql import functions as F
 
