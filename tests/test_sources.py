@@ -2,7 +2,7 @@ import os
 import tempfile
 
 from cardledger.operators import statements as S
-from cardledger.sources.files import statement_files
+from cardledger.sources.files import decoded_files, file_texts, json_pages, statement_files
 
 from golden import GOLDEN_ENTRIES, GOLDEN_LINES
 
@@ -21,3 +21,13 @@ def test_text_files_give_the_same_entries_as_the_tables(spark):
     got = [(r.line_no - 1, r.kind, r.trans_date, r.post_date, r.description, r.category, r.amount) for r in entries]
     assert got == GOLDEN_ENTRIES
     assert {r.account_id for r in entries} == {42}
+
+
+def test_an_unreadable_file_stops_nothing(spark, tmp_path):
+    for name, content in {"1.json": b'["a", null, "b"]', "2.json": b'["a", nu', "3.json": b"[]", "4.json": b"\xff", "note.txt": b""}.items():
+        (tmp_path / name).write_bytes(content)
+    found = {r.doc_id: r for r in file_texts(decoded_files(spark, str(tmp_path), json_pages, "*.json")).collect()}
+    assert {doc: (r.readable, r.pages, r.text) for doc, r in found.items()} == {
+        1: (True, 3, "a\n\nb"), 2: (False, None, None), 3: (True, 0, ""), 4: (False, None, None)}
+    assert found[2].error.startswith("JSONDecodeError") and found[1].error is None
+    assert decoded_files(spark, str(tmp_path), json_pages, "*.pdf").count() == 0
