@@ -23,7 +23,7 @@ HELD_CHARS = 1 << 24
 GROUP = 4
 
 #: Elements whose content is no text of the page.
-RAW = "script|style|noscript|template|textarea|select|svg|math|iframe|object|canvas|video|audio|title|button"
+RAW = "script|style|noscript|template|textarea|select|svg|annotation|iframe|object|canvas|video|audio|title|button"
 TOKEN = re.compile(
     rf"<(?:!--.*?(?:-->|\Z)|({RAW})\b(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+>.*?(?:</\1\s*>|\Z)"
     r"|(/?)([a-zA-Z][\w:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|[!?/][^>]*>)",
@@ -33,7 +33,8 @@ NAMED = re.compile(r"\b(class|id|role|aria-hidden|hidden)\b(?:\s*=\s*(?:\"([^\"]
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements within a line of text. They shape no wrapper; all others end a block.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
+    "math menclose mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics".split()
 )
 #: What an opening element closes if it is still open.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -47,8 +48,13 @@ ASIDE_WORDS = frozenset(
     "disqus footer menu nav navbar navigation newsletter notice pagination popup promo promoted related search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
-#: Classes that only say what a page has beside an element, such as no-sidebar or has-comments.
-BESIDE = re.compile(r"\b(?:no|has|with|without)[-_][\w-]+")
+#: Words that say where or how something is shown, not what it is about: ad-box is an advert, search-algorithms is no search form.
+PLACE_WORDS = frozenset(
+    "area bar block body bottom box btn button buttons col column container content fixed form global group header icons inner item items left line link links "
+    "list main module outer page panel post posts primary right row secondary section site sticky story stories text title top wrap wrapper".split()
+)
+#: Elements may be this deep; what is deeper becomes part of the last one, as in browsers.
+DEEPEST = 256
 #: Elements that hold the whole page.
 WHOLE = frozenset("page html body".split())
 MAIN_WORDS = frozenset("article articlebody content entry main maincontent post story".split())
@@ -70,15 +76,17 @@ class Element:
 
 def _label(tag: str, attributes: str) -> tuple[str, bool]:
     """The label of an element and whether it surrounds the article."""
-    words, marks, hidden = [], set(), False
+    words, hidden, surrounds = [], False, False
     for name, *values in NAMED.findall(attributes) if attributes.strip(" /") else ():
         value = next(filter(None, values), "").lower()
         if name.lower() in ("hidden", "aria-hidden"):
             hidden |= value != "false"
         else:
-            words += re.findall(r"[a-z]+", value)
-            marks.update(re.findall(r"[a-z]+", BESIDE.sub("", value)))
-    aside = tag in ASIDE_TAGS or hidden or tag not in ("body", "html", "article", "main") and not ASIDE_WORDS.isdisjoint(marks)
+            for mark in value.split():
+                own = re.findall(r"[a-z]+", mark)
+                words += own
+                surrounds |= not ASIDE_WORDS.isdisjoint(own) and all(word in ASIDE_WORDS or word in PLACE_WORDS for word in own)
+    aside = tag in ASIDE_TAGS or hidden or tag not in ("body", "html", "main") and surrounds
     return ".".join((tag, *sorted(set(words)))), aside
 
 
@@ -86,34 +94,48 @@ def parse(page: str | None) -> Element:
     """The element tree of a page; unclosed and stray tags are settled as browsers mostly do."""
     root = Element("page", False)
     stack, at, page = [root], 0, page or ""
+    # Tags open beyond the deepest level, each with the element that takes its content.
+    beyond: list[tuple[str, Element]] = []
+    into = root
     for token in TOKEN.finditer(page):
         if token.start() > at:
-            stack[-1].kids.append(page[at : token.start()])
+            into.kids.append(page[at : token.start()])
         at = token.end()
         tag = (token[3] or "").lower()
         if not tag:
             continue
         if tag in INLINE:
             if tag == "br":
-                stack[-1].kids.append(" ")
+                into.kids.append(" ")
             elif tag == "a":
                 # Links are kept as marks, to tell lists of links from text.
-                stack[-1].kids.append("\0" if token[2] else "\1")
+                into.kids.append("\0" if token[2] else "\1")
             continue
         if token[2]:
-            place = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if place:
+            if place := next((i for i in range(len(beyond), 0, -1) if beyond[i - 1][0] == tag), 0):
+                del beyond[place - 1 :]
+                into = beyond[-1][1] if beyond else stack[-1]
+                into.kids.append(Element("#end", False))
+            elif place := next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0):
                 del stack[place:]
+                beyond, into = [], stack[-1]
             continue
         closed = CLOSES.get(tag, set()) | ({"p"} if tag in CLOSED_BY_BLOCKS else set())
-        while stack[-1].tag in closed:
+        while not beyond and stack[-1].tag in closed:
             stack.pop()
+        into = beyond[-1][1] if beyond else stack[-1]
         element = Element(*_label(tag, token[4]))
-        stack[-1].kids.append(element)
-        if tag not in VOID:
+        into.kids.append(element)
+        if tag in VOID:
+            continue
+        if len(stack) < DEEPEST:
             stack.append(element)
+            into = element
+        else:
+            into = element if element.aside and not into.aside else into
+            beyond.append((tag, into))
     if at < len(page):
-        stack[-1].kids.append(page[at:])
+        into.kids.append(page[at:])
     return root
 
 

@@ -72,3 +72,27 @@ def test_rare_layouts_of_a_host_keep_their_text(spark):
 def test_stored_wrappers_are_whole():
     wrapper = X.infer_wrapper([page(n) for n in range(5)])
     assert X._load(X._dump(wrapper)) == wrapper
+
+
+def test_classes_about_a_subject_are_text():
+    story = '<div class="post share-buttons-on"><p>Story</p><section class="related-work"><p>Work</p></section><section class="search-algorithms">Search</section></div>'
+    html = f'<body>{story}<div class="share-buttons">Share</div><div class="related-posts"><p>More</p></div></body>'
+    assert X.main_text(html, None) == "Story\nWork\nSearch"
+
+
+def test_comments_may_be_articles():
+    html = '<body><article class="post"><p>Story</p></article><article class="comment"><p>First!</p></article></body>'
+    assert X.main_text(html, None) == "Story"
+
+
+def test_formulas_are_text():
+    html = "<article><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds.</p></article>"
+    assert X.main_text(html, None) == "So x=2 holds."
+
+
+def test_very_deep_pages(spark):
+    deep = "<div>" * 5000 + "<p>In</p><div>side</div>text" + "</div>" * 4990 + "<p>after</p>" + "</div>" * 10 + "<p>end</p>"
+    aside = "<div>" * 400 + "<p>Text</p><nav><div>Menu</div></nav><p>more</p>" + "</div>" * 400
+    rows = [(1, "http://h.org/1", f"<body>{deep}</body>", "", 0), (2, "http://i.org/2", f"<body>{aside}</body>", "", 0)]
+    found = {r.page_id: r.text for r in X.extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {1: "In\nside\ntext\nafter\nend", 2: "Text\nmore"}
