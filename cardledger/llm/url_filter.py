@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from cardledger.llm.components import connected_components
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Tags that can name another address of their page, and an attribute with its value.
+TAG = r"""(?i)<(?:link|meta)\b(?:[^"'>]++|"[^"]*+"|'[^']*+')*+>"""
+ATTRIBUTE = r"""([^\s"'>/=]+)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 #: (rule, decision): a host with all its subdomains, then the start of a path.
 RULES = (
     ("com/", "allow"),
@@ -47,13 +50,31 @@ def _node(url: Column) -> Column:
     return F.concat(url_host(url), url_path(url), query)
 
 
+def _attribute(name: str) -> Column:
+    """The value of an attribute of ``tag``, without quotes; null if it has none."""
+    names = F.transform(F.regexp_extract_all("tag", F.lit(ATTRIBUTE), 1), F.lower)
+    place = F.array_position(names, F.lit(name)).cast("int")
+    value = F.try_element_at(F.regexp_extract_all("tag", F.lit(ATTRIBUTE), 2), F.when(place > 0, place))
+    return F.regexp_replace(value, r"""^["']|["']$""", "")
+
+
+def _decoded(url: Column) -> Column:
+    """A url in html with the character references of its punctuation resolved."""
+    for character in "/:=?#%+-_.,;~&":
+        code = ord(character)
+        url = F.regexp_replace(url, f"(?i)&#(?:0*{code}|x0*{code:x});" + "|&amp;" * (character == "&"), character)
+    return url
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """(url, target) of each canonical link and meta refresh in the pages' html, targets made absolute."""
-    tags = F.regexp_extract_all("html", F.lit(r"(?is)(<(?:link|meta)\b[^>]*\b(?:canonical|refresh)\b[^>]*>)"), 1)
-    tag = pages.where("url is not null and html is not null").select("url", F.explode(tags).alias("tag"))
-    href = F.regexp_extract("tag", r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
-    refresh = F.regexp_extract("tag", r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1)
-    target = F.when(F.col("tag").rlike(r"(?i)^<link"), href).otherwise(refresh)
+    held = pages.where("url is not null and html is not null").select("url", F.explode(F.regexp_extract_all("html", F.lit(TAG), 0)).alias("tag"))
+    canonical = F.array_contains(F.split(F.lower(_attribute("rel")), r"\s+"), "canonical")
+    refresh = F.lower(F.trim(_attribute("http-equiv"))) == "refresh"
+    later = F.regexp_extract(_attribute("content"), r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1)
+    link = F.col("tag").rlike("(?i)^<link")
+    tag = held.where(F.when(link, canonical).otherwise(refresh))
+    target = F.trim(_decoded(F.when(link, _attribute("href")).otherwise(later)))
     scheme, site = F.regexp_extract("url", r"^(.*?:)//", 1), F.regexp_extract("url", r"^(.*?://[^/?#]*)", 1)
     folder = F.regexp_extract("url", r"^(.*?://[^/?#]*(?:[^?#]*/)?)", 1)
     return (

@@ -1,3 +1,5 @@
+import random
+
 from cardledger.llm.url_filter import judge_urls
 
 SCHEMA = "page_id long, url string, html string, host int, rule string"
@@ -47,3 +49,34 @@ def test_blocks_reach_aliases_unless_allowed(spark):
     assert found == {0: "block", 1: "block", 2: "allow", 3: "allow", 4: "allow", 5: "allow"}
     more = spark.createDataFrame([("https://e.org/six", "https://x.net/fr/"), ("https://e.org/six", "https://d.org/five")], "url string, target string")
     assert [v[3] for v in verdicts(spark, rows, redirects=more).values()].count("block") == 5
+
+
+def test_only_true_aliases_are_linked(spark):
+    rows = [
+        ("https://a.org/", '<link rel="stylesheet" href="/canonical.css"><meta name=refresh content="0;url=https://x.net/es/">'),
+        ("https://x.net/es/", '<link rel="stylesheet" href="https://a.org/canonical.css">'),
+        ("https://b.org/", '<link title="rel=canonical > here" href="https://x.net/es/">'),
+        ("https://c.org/?a=1&b=2", None),
+        ("https://x.net/fr/1", "<link href='https://c.org/?a=1&amp;b&#61;2' rel='shortlink Canonical'>"),
+        ("https://d.org/", '<link rel=canonical href="https:&#x2F;&#47;x.net/fr/1">'),
+    ]
+    assert [v[3] for _, v in sorted(verdicts(spark, rows).items())] == ["allow", "block", "allow", "block", "block", "block"]
+
+
+def test_verdicts_equal_a_search_from_every_page(spark):
+    random_ = random.Random(7)
+    urls = [f"https://h{n}.{random_.choice(['org', 'com', 'net'])}/{random_.choice(['', 'es/', 'fr/'])}{n}" for n in range(60)]
+    links = [(random_.choice(urls), random_.choice(urls)) for _ in range(35)]
+    pages = [(url, "".join(f'<link rel="canonical" href="{t}">' for u, t in links if u == url)) for url in urls]
+    expected = []
+    for url in urls:
+        reached, left = {url}, [url]
+        while left:
+            here = left.pop()
+            new = {b for a, b in links if a == here} | {a for a, b in links if b == here}
+            left += new - reached
+            reached |= new
+        blocked = any(".net/es/" in u or ".net/fr/" in u for u in reached)
+        own = ".com/" in url
+        expected.append("allow" if own or not blocked else "block")
+    assert [v[3] for _, v in sorted(verdicts(spark, pages).items())] == expected
