@@ -38,15 +38,17 @@ def byte_symbols() -> dict[str, int]:
 class TokenIds:
     """Encodes texts with a byte-level or a word-end BPE vocabulary file.
 
-    Strings of special tokens inside a text are ordinary text.
+    Names of special tokens inside a text become their ids, as in the library,
+    or are ordinary text with ``special_as_text``.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, special_as_text: bool = False) -> None:
         self.exact = Tokenizer.from_file(path)
-        self.exact.encode_special_tokens = True
+        self.exact.encode_special_tokens = special_as_text
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         special = {t["content"] for t in spec["added_tokens"]}
+        self.special = () if special_as_text else tuple(special)
         symbols = byte_symbols()
         self.word_end = spec["model"].get("end_of_word_suffix") or ""
         ranks = {}
@@ -66,7 +68,7 @@ class TokenIds:
         """The ids of a text as 32-bit integers; none for a null or empty text."""
         if not text:
             return np.zeros(0, np.uint32)
-        if NOT_PLAIN.search(text):
+        if NOT_PLAIN.search(text) or any(name in text for name in self.special):
             return np.array(self.exact.encode(text, add_special_tokens=False).ids, np.uint32)
         if self.word_end:
             return self._look_up(text.lower().split())
@@ -96,6 +98,6 @@ class TokenIds:
 
 
 @lru_cache(maxsize=4)
-def load(path: str) -> TokenIds:
+def load(path: str, special_as_text: bool = False) -> TokenIds:
     """The encoder of a vocabulary file, built once in each process."""
-    return TokenIds(path)
+    return TokenIds(path, special_as_text)

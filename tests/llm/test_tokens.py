@@ -13,13 +13,15 @@ ODD_TEXTS = [
 ]
 
 
+@pytest.mark.parametrize("special_as_text", [False, True])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_ids_equal_the_tokenizers_library(name):
+def test_ids_equal_the_tokenizers_library(name, special_as_text):
     path = tokens.default_path(name)
     exact = Tokenizer.from_file(path)
-    exact.encode_special_tokens = True
+    if special_as_text:
+        exact.encode_special_tokens = True
     for text in ODD_TEXTS:
-        assert tokens.load(path).encode(text).tolist() == exact.encode(text or "", add_special_tokens=False).ids
+        assert tokens.load(path, special_as_text).encode(text).tolist() == exact.encode(text or "", add_special_tokens=False).ids
 
 
 def test_codes_round_trip_and_direct_access():
