@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+import warnings
 import zlib
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -21,8 +22,8 @@ TARGETS = {"good": 0.9, "poor": 0.1}
 MAX_LABELLED = 20_000
 #: Beside what keeps the domain of largest weight whole, so that soft memberships lose none of it.
 SPARE = 1.05
-#: Largest relative error of a domain's tokens, and steps after which the fit ends anyhow.
-TOLERANCE, MAX_STEPS = 0.001, 60
+#: Largest relative error of a domain's words, and steps without a smaller error after which the targets count as out of reach.
+TOLERANCE, PATIENCE = 0.001, 5
 #: Features of a text: the share of each ASCII character, of other bytes, of different words, and its length.
 FEATURES = 131
 
@@ -78,10 +79,14 @@ class DomainClassifier:
 
 @dataclass(frozen=True)
 class Mixture:
-    """A classifier and the gradient steps that turn posteriors into rates."""
+    """A classifier and the gradient steps that turn posteriors into rates.
+
+    ``errors`` has the relative error that is left for each domain.
+    """
 
     classifier: DomainClassifier
     steps: np.ndarray
+    errors: Mapping[str, float] = field(default_factory=dict)
 
     def rates(self, posteriors: np.ndarray) -> np.ndarray:
         """Each document's rate: one, moved along every step and kept from falling below zero."""
@@ -110,13 +115,17 @@ def _posterior_rows(batches: Iterator[pa.RecordBatch], classifier: DomainClassif
 
 
 def _totals(batches: Iterator[pa.RecordBatch], mixture: Mixture) -> Iterator[pa.RecordBatch]:
-    """Expected words of each domain under the mixture, summed within the task."""
-    total = np.zeros(len(mixture.classifier.domains))
+    """Expected words of each domain under the mixture, and how far the domains overlap in documents that can still lose some."""
+    k = len(mixture.classifier.domains)
+    total, overlap = np.zeros(k), np.zeros((k, k))
     for batch in batches:
         if batch.num_rows:
-            shares = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
-            total += (mixture.rates(shares) * batch.column(0).to_numpy()) @ shares
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["domain", "words"])
+            shares, words = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1), batch.column(0).to_numpy()
+            rates = mixture.rates(shares)
+            total += (rates * words) @ shares
+            overlap += (shares * ((rates > 0) * words)[:, None]).T @ shares
+    found = np.concatenate((total, overlap.ravel()))
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found)], ["place", "words"])
 
 
 def fit_mixture(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float] = TARGETS) -> Mixture:
@@ -124,9 +133,11 @@ def fit_mixture(documents: DataFrame, labelled: DataFrame, targets: Mapping[str,
 
     ``labelled`` has doc_id and domain; rows of other domains and null ones are
     left out. The rates solve a nonnegative least squares problem over all
-    documents by projected gradient steps. A step needs only the domains'
-    current totals, one small row for each task, so rates are never stored:
-    they follow from a document's posteriors and the list of steps.
+    documents by projected gradient steps, scaled by how far the domains
+    overlap. A step needs only the domains' current totals and overlaps, a few
+    small rows for each task, so rates are never stored: they follow from a
+    document's posteriors and the list of steps. The fit ends when all targets
+    are met, or with a warning when they come no closer.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -146,20 +157,34 @@ def fit_mixture(documents: DataFrame, labelled: DataFrame, targets: Mapping[str,
     classifier = DomainClassifier.fit(domains, x, np.array([domains.index(d) for d in rows["domain"].to_pylist()], np.int64))
     members = texts.select("text").mapInArrow(partial(_posterior_rows, classifier=classifier), "words long, shares array<double>").checkpoint()
 
-    def totals(mixture: Mixture) -> np.ndarray:
-        found = members.mapInArrow(partial(_totals, mixture=mixture), "domain long, words double").groupBy("domain").agg(F.sum("words").alias("words"))
-        held = {r.domain: r.words for r in found.collect()}
-        return np.array([held.get(k, 0.0) for k in range(len(domains))])
+    k = len(domains)
+
+    def totals(mixture: Mixture) -> tuple[np.ndarray, np.ndarray]:
+        rows = members.mapInArrow(partial(_totals, mixture=mixture), "place long, words double").groupBy("place").agg(F.sum("words").alias("words"))
+        held = np.zeros(k + k * k)
+        for place, words in rows.collect():
+            held[place] = words
+        return held[:k], held[k:].reshape(k, k)
 
-    mixture = Mixture(classifier, np.zeros((0, len(domains))))
-    now = given = totals(mixture)
+    best = mixture = Mixture(classifier, np.zeros((0, k)))
+    now, overlap = totals(mixture)
     weight = np.array([targets[d] for d in domains]) / sum(targets.values())
-    goal = weight * SPARE * given[weight.argmax()] / weight.max()
-    # Divided by the given totals, the largest eigenvalue of the problem is one, so full steps converge.
-    while given.all() and len(mixture.steps) < MAX_STEPS and (np.abs(now - goal) > TOLERANCE * goal).any():
-        mixture = Mixture(classifier, np.vstack((mixture.steps, (now - goal) / given)))
-        now = totals(mixture)
-    return mixture
+    goal = weight * SPARE * now[weight.argmax()] / weight.max()
+    least, waited = math.inf, 0
+    while now.any():
+        errors = np.abs(now - goal) / np.maximum(goal, 1)
+        waited = 0 if errors.max() < 0.99 * least else waited + 1
+        if errors.max() < least:
+            least, best = errors.max(), replace(mixture, errors=dict(zip(domains, errors.tolist(), strict=True)))
+        if least <= TOLERANCE:
+            break
+        if waited == PATIENCE:
+            warnings.warn(f"the documents can't be mixed to the target weights; relative errors: {best.errors}", stacklevel=2)
+            break
+        step = np.linalg.lstsq(overlap, now - goal, rcond=1e-9)[0]
+        mixture = Mixture(classifier, np.vstack((mixture.steps, step)))
+        now, overlap = totals(mixture)
+    return best
 
 
 def _rate_rows(batches: Iterator[pa.RecordBatch], mixture: Mixture) -> Iterator[pa.RecordBatch]:

@@ -197,14 +197,17 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_bits: int =
 def one_per_group(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The documents with one row left of each near-duplicate group: that of the smallest doc_id.
 
-    All columns are kept. Of rows that repeat a doc_id one stays; rows without
-    a doc_id belong to no group and all stay.
+    All columns are kept. Of rows that repeat a doc_id the one with the first
+    text stays, null before others; rows without a doc_id belong to no group and
+    all stay.
     """
     groups = simhash_groups(documents, shingle_words, max_bits)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = documents.where(F.col("doc_id").isNotNull())
-    kept = named.join(first.withColumnRenamed("doc_id", "first_id"), F.col("doc_id") == F.col("first_id"), "left_semi")
-    return kept.dropDuplicates(["doc_id"]).unionByName(documents.where(F.col("doc_id").isNull()))
+    kept = documents.where(F.col("doc_id").isNotNull()).join(first, "doc_id", "left_semi").select(*documents.columns)
+    # A hash of the whole row decides between equal texts, so that a repeated run keeps the same one.
+    order = F.struct("text", F.xxhash64(*documents.columns))
+    chosen = kept.groupBy("doc_id").agg(F.min_by(F.struct(*documents.columns), order).alias("row")).select("row.*")
+    return chosen.unionByName(documents.where(F.col("doc_id").isNull()))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 import itertools
 import random
 
+import numpy as np
+import pytest
+
 from cardledger.llm import mixing, toxicity
 
 #: Words made up to stand for insults.
@@ -73,6 +76,29 @@ def test_rates_meet_the_targets(spark, documents):
     assert repeated.count() == sum(r.copies for r in found)
 
 
+def test_rates_are_the_least_squares_solution(spark, documents):
+    random.seed(3)
+    rows = [(n, "".join(random.choices("ab c! ", weights=[9, 3, 3, 3, n % 7, 1], k=300))) for n in range(400)]
+    labels = spark.createDataFrame([(n, "good" if n % 7 < random.randint(0, 7) else "poor") for n in range(0, 400, 2)], "doc_id long, domain string")
+    found = mixing.mixing_rates(documents(rows), labels, {"good": 0.55, "poor": 0.45}).collect()
+    shares = np.array([[r.domains["good"], r.domains["poor"]] for r in found])
+    words, rates = np.array([r.n_words for r in found]), np.array([r.rate for r in found])
+    assert rates.min() > 0
+    # Of all rates with these totals, those closest to one, each document counting by its words.
+    wanted, root = (rates * words) @ shares, np.sqrt(words)
+    direct = 1 + np.linalg.lstsq((shares * root[:, None]).T, wanted - words @ shares, rcond=None)[0] / root
+    assert np.allclose(rates, direct, atol=1e-6)
+    assert abs(wanted[0] / wanted.sum() - 0.55) < 0.002
+
+
+def test_targets_out_of_reach_are_reported(spark, documents):
+    rows = [(n, "calm words here") for n in range(50)]
+    labels = spark.createDataFrame([(n, "good" if n % 2 else "poor") for n in range(50)], "doc_id long, domain string")
+    with pytest.warns(UserWarning, match="target weights"):
+        mixture = mixing.fit_mixture(documents(rows), labels, {"good": 0.9, "poor": 0.1})
+    assert max(mixture.errors.values()) > 0.1
+
+
 def test_mixing_without_labels_or_documents(spark, documents):
     none = spark.createDataFrame([], "doc_id long, domain string")
     assert len({r.rate for r in mixing.mixing_rates(documents([(1, "a b"), (2, "C!")]), none).collect()}) == 1

@@ -83,3 +83,14 @@ def test_components_of_chains_stars_and_repeats(spark):
     found = {r.node: r.component for r in connected_components(table).collect()}
     assert found == {i: 0 for i in range(41)} | {n: 100 for n in range(100, 130)} | {200: 200, 201: 200}
     assert connected_components(table.limit(0)).count() == 0
+
+
+def test_one_row_stays_whatever_the_columns_are_called(spark):
+    text = "one two three four five six"
+    rows = [(1, text, 7), (2, text, 8), (3, "b other words", 1), (3, "a wholly different text of its own", 2), (3, None, 3), (None, text, 4), (None, text, 5)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, first_id int")
+    for parts in (1, 3):
+        kept = simhash.one_per_group(table.repartition(parts))
+        assert kept.columns == table.columns
+        assert sorted(r.first_id for r in kept.collect() if r.doc_id is None or r.doc_id < 3) == [4, 5, 7]
+        assert [r.text for r in kept.collect() if r.doc_id == 3] == [None]
