@@ -1,4 +1,4 @@
-"""Reviews of the stored charges: spend counted twice, and merchants that charge month after month."""
+"""Reviews of charges: spend counted twice or not at all, merchants that charge month after month, missing categories."""
 
 from __future__ import annotations
 
@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions.fingerprint import norm_text, row_fingerprint
-from cardledger.functions.text import strip_ws
+from cardledger.functions.text import categorize, strip_ws
 from cardledger.operators import anomalies as A
+from cardledger.operators.joins import join_lookup
+from cardledger.plans.anomalies import MERCHANT_KEY_SQL
+from cardledger.plans.reports import CATEGORIZE_SQL, _fingerprint_sql, _norm_text_sql
+from cardledger.plans.statements import INGEST_STATEMENT_CHARGES_SQL, ingest_statement_charges
 from cardledger.plans.store import added_charges
 from cardledger.sources import tables
 
@@ -75,7 +79,65 @@ def recurring_charges(spark: SparkSession, tables_dir: str, min_months: int = MI
     )
 
 
-# DuckDB SQL for the recurring charges, over views named after the tables.
+def uncounted_repeats(spark: SparkSession, tables_dir: str, default_year: int | None = None) -> DataFrame:
+    """Purchases that one statement lists several times, and the spend that the ledger misses of them.
+
+    The ledger keeps one charge for each account and fingerprint. The upload
+    with most of them counts, so a file uploaded again adds nothing.
+    """
+    charges = ingest_statement_charges(spark, tables_dir, default_year).withColumn("row_hash", row_fingerprint())
+    same = ["trans_date", "description", "amount"]
+    listed = (
+        charges.withColumn("description", norm_text("description"))
+        .groupBy("account_id", "row_hash", "doc_id")
+        .agg(F.count("*").alias("times"), *[F.first(c).alias(c) for c in same])
+        .where("times > 1")
+    )
+    most = F.min(F.struct((-F.col("times")).alias("less"), F.col("doc_id"))).alias("most")
+    return listed.groupBy("account_id", "row_hash").agg(most, *[F.first(c).alias(c) for c in same]).select(
+        "account_id", "row_hash", "most.doc_id", *same, (-F.col("most.less")).alias("times"),
+        (F.col("amount") * (-F.col("most.less") - 1)).cast("decimal(28,2)").alias("missing_spend"),
+    )
+
+
+def category_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every charge without a category, the one that most charges of its merchant have in all accounts.
+
+    Votes are counted for each merchant and category first, so that a merchant
+    with very many charges is no large group.
+    """
+    charges = tables.charge_ledger(spark, tables_dir).select(
+        "entry_id", "account_id", A.merchant_key().alias("merchant"), norm_text(categorize("description", "category")).alias("category")
+    )
+    named = charges.where((F.col("category") != "") & (strip_ws(F.col("merchant")) != ""))
+    votes = named.groupBy("merchant", "category").agg(F.count("*").alias("n"))
+    best = F.min(F.struct((-F.col("n")).alias("less"), F.col("category"))).alias("best")
+    choice = votes.groupBy("merchant").agg(best, F.sum("n").alias("voters"))
+    return join_lookup(charges.where("category = ''").drop("category"), choice, ["merchant"], "left").select(
+        "entry_id", "account_id", "merchant", F.col("best.category").alias("suggestion"),
+        F.coalesce(-F.col("best.less"), F.lit(0)).alias("votes"), F.coalesce("voters", F.lit(0)).alias("voters"),
+    )
+
+
+# DuckDB SQL for these reviews, over views named after the tables.
+UNCOUNTED_REPEATS_SQL = (
+    "WITH c AS (SELECT *, " + _fingerprint_sql("category") + " AS row_hash, " + _norm_text_sql("description") + " AS named "
+    "FROM (" + INGEST_STATEMENT_CHARGES_SQL + ")), "
+    "u AS (SELECT account_id, row_hash, doc_id, trans_date, named, amount, count(*) AS times FROM c GROUP BY ALL HAVING count(*) > 1) "
+    "SELECT account_id, row_hash, doc_id, trans_date, named AS description, amount, times, CAST(amount * (times - 1) AS DECIMAL(28,2)) AS missing_spend "
+    "FROM u QUALIFY row_number() OVER (PARTITION BY account_id, row_hash ORDER BY times DESC, doc_id) = 1"
+)
+
+CATEGORY_SUGGESTIONS_SQL = (
+    "WITH c AS (SELECT m.*, " + _norm_text_sql("new_category") + " AS category FROM (" + MERCHANT_KEY_SQL + ") m "
+    "JOIN (" + CATEGORIZE_SQL + ") USING (entry_id)), "
+    "v AS (SELECT merchant, category, count(*) AS n FROM c WHERE category <> '' AND regexp_matches(merchant, '\\S') GROUP BY ALL), "
+    "b AS (SELECT merchant, category AS suggestion, n AS votes, CAST(sum(n) OVER (PARTITION BY merchant) AS BIGINT) AS voters FROM v "
+    "QUALIFY row_number() OVER (PARTITION BY merchant ORDER BY n DESC, category) = 1) "
+    "SELECT entry_id, account_id, merchant, suggestion, coalesce(votes, 0) AS votes, coalesce(voters, 0) AS voters "
+    "FROM c LEFT JOIN b USING (merchant) WHERE c.category = ''"
+)
+
 RECURRING_CHARGES_SQL = r"""
 WITH c AS (
   SELECT account_id, left(split_part(replace(upper(coalesce(description, '')), 'ẞ', 'SS'), chr(10), 1), 30) AS merchant,
