@@ -165,3 +165,33 @@ def recategorize(store: LedgerStore, keywords: list[tuple[str, str]]) -> DataFra
         if store.replace("charges", charges.where("stays").withColumn("category", F.col("new_category")), state):
             break
     return charges.where(~F.col("stays") | ~F.col("old_category").eqNullSafe(F.col("new_category")))
+
+
+def withdraw(store: LedgerStore, ledger: str, entries: DataFrame, withdrawn: DataFrame, order: list[str]) -> DataFrame:
+    """Take the rows that came from withdrawn uploads out of a ledger, and list them.
+
+    ``entries`` are the parsed rows of all uploads, ``withdrawn`` has the
+    doc_id of those to take back. A row that a remaining upload also has stays,
+    with the values of the first such row by ``order``. Withdrawing again
+    changes nothing. The listing reads the contents before the change, whose
+    files stay.
+    """
+    prepared = prepare(entries, ledger, keep=["account_id", *order]).join(withdrawn, "doc_id", "left_anti")
+    first = classify(prepared, [], order).select("account_id", "row_hash", F.col("_first").alias("_new")).checkpoint()
+    taken = withdrawn.select("doc_id", F.lit(True).alias("_taken")).distinct()
+
+    def change(rows: DataFrame) -> DataFrame:
+        marked = rows.join(taken, "doc_id", "left").join(first, ["account_id", "row_hash"], "left")
+        kept = marked.where(F.col("_taken").isNull() | F.col("_new").isNotNull())
+        values = {c: F.when(F.col("_taken"), F.col("_new")[c]).otherwise(F.col(c)) for c in ("doc_id", "line_no", *value_columns(ledger))}
+        return kept.withColumns(values).select(*rows.columns)
+
+    while True:
+        state = store.state(ledger)
+        before = store.read(ledger, state).join(withdrawn, "doc_id", "left_semi")
+        if store.revise(ledger, state, withdrawn, change):
+            break
+    return before.join(first, ["account_id", "row_hash"], "left").select(
+        F.lit(ledger).alias("ledger"), "account_id", "row_hash", "doc_id", "line_no", F.col("_new").isNotNull().alias("stays"),
+        F.col("_new.doc_id").alias("new_doc_id"), F.col("_new.line_no").alias("new_line_no"),
+    )

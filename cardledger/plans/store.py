@@ -184,6 +184,24 @@ def recategorize_ledger_job(spark: SparkSession, tables_dir: str,
     )
 
 
+def withdraw_uploads(store: LedgerStore, entries: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """Take the entries of withdrawn uploads (doc_id) out of both ledgers, refresh the views, and list them."""
+    charges = ST.withdraw(store, "charges", S.charges_of_with_order(entries), withdrawn, STATEMENT_ORDER)
+    payments = ST.withdraw(store, "payments", S.payments_of_with_order(entries), withdrawn, STATEMENT_ORDER)
+    store.define_views()
+    return charges.unionByName(payments)
+
+
+def withdraw_uploads_job(spark: SparkSession, tables_dir: str, sessions: list[int] | None = None) -> DataFrame:
+    """Save all statements, then take those of some upload sessions back out; by default of all odd ones."""
+    store = seeded_store(spark, tables_dir)
+    uploads = tables.uploads(spark, tables_dir)
+    entries = S.statement_entries(S.statement_texts(uploads, tables.pages(spark, tables_dir))).checkpoint()
+    save_statements(store, entries)
+    chosen = F.pmod("upload_batch", F.lit(2)) == 1 if sessions is None else F.col("upload_batch").isin(sessions)
+    return withdraw_uploads(store, entries, uploads.where(chosen).select("doc_id"))
+
+
 def compact_ledgers(store: LedgerStore) -> DataFrame:
     """Merge the files that a store's loads left behind, and report each ledger's rows and files."""
     rows = []
@@ -286,3 +304,16 @@ STATEMENT_SAVE_JOB_SQL = (
     "AS collapsed, count(DISTINCT (account_id, row_hash)) FILTER (WHERE NOT known) AS inserted "
     "FROM k GROUP BY kind"
 )
+
+WITHDRAW_UPLOADS_SQL = (
+    "WITH e AS (SELECT p.*, CASE kind WHEN 'charge' THEN 'charges' ELSE 'payments' END AS ledger, upload_batch % 2 = 1 AS withdrawn "
+    "FROM (" + _PARSED_HASHED_SQL + ") p JOIN (SELECT doc_id, upload_batch FROM statement_uploads) USING (doc_id)), "
+    "s AS (SELECT 'charges' AS ledger, account_id, " + _fingerprint_sql("category") + " AS row_hash FROM charge_ledger "
+    "UNION SELECT 'payments', account_id, " + _fingerprint_sql(None) + " FROM payment_ledger), "
+    "saved AS (SELECT * FROM e ANTI JOIN s USING (ledger, account_id, row_hash) "
+    "QUALIFY row_number() OVER (PARTITION BY ledger, account_id, row_hash ORDER BY uploaded_at, doc_id, line_no) = 1), "
+    "rest AS (SELECT ledger, account_id, row_hash, doc_id AS new_doc_id, line_no AS new_line_no FROM e WHERE NOT withdrawn "
+    "QUALIFY row_number() OVER (PARTITION BY ledger, account_id, row_hash ORDER BY uploaded_at, doc_id, line_no) = 1) "
+    "SELECT ledger, account_id, row_hash, doc_id, line_no, new_doc_id IS NOT NULL AS stays, new_doc_id, new_line_no "
+    "FROM saved LEFT JOIN rest USING (ledger, account_id, row_hash) WHERE withdrawn"
+)

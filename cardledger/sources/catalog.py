@@ -26,7 +26,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -261,6 +263,27 @@ class LedgerStore:
         writes = self.write_rows(ledger, rows, F.col("load_id"), name)
         return self.commit(ledger, state, writes={name: writes}, given=None, revisions=state.revisions + 1)
 
+    def revise(self, ledger: str, state: LedgerState, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> bool:
+        """Change stored rows of some uploads; False if the ledger has changed since ``state``.
+
+        ``touched`` has the uploads' doc_id. ``change`` gets all rows of the
+        writes that hold some of theirs and returns what is to be stored instead;
+        other writes and attached rows stay as they are.
+        """
+        old, parts = set(), []
+        for part in self._written(ledger, state):
+            # At most one name for each write of the ledger.
+            held = {r.write_id for r in part.join(touched, "doc_id", "left_semi").select("write_id").distinct().collect()}
+            if held:
+                parts.append(part.where(F.col("write_id").isin(list(held))).drop("write_id"))
+                old |= held
+        if not old:
+            return True
+        table = next(reversed(state.writes))
+        new = self.write_rows(ledger, change(reduce(DataFrame.unionByName, parts)), F.col("load_id"), table)
+        writes = {name: [w for w in own if w not in old] for name, own in state.writes.items()}
+        return self.commit(ledger, state, writes=writes | {table: writes[table] + new}, revisions=state.revisions + 1)
+
     def loads(self, ledger: str) -> int:
         """How many writes make up the ledger, attached files counting as one."""
         state = self.state(ledger)

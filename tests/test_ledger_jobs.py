@@ -97,6 +97,24 @@ def test_monthly_totals_outlast_rewrites(spark):
     assert totals(upserts.current_monthly_spend(ledgers)) == [(1, DAY, D(82))]
 
 
+def test_withdrawn_uploads_leave_what_the_others_would_have_stored(spark, sf0001):
+    uploads, pages = tables.uploads(spark, sf0001), tables.pages(spark, sf0001)
+    entries = S.statement_entries(S.statement_texts(uploads, pages))
+    # Some files are uploaded again later, in a session that is not withdrawn.
+    again = entries.where("doc_id % 3 = 0").withColumns({"doc_id": F.col("doc_id") + 10**6, "uploaded_at": F.col("uploaded_at") + F.expr("interval 1 day")})
+    entries = entries.unionByName(again).checkpoint()
+    odd = uploads.where("upload_batch % 2 = 1").select("doc_id")
+    both, alone = store.scratch_store(spark), store.scratch_store(spark)
+    store.save_statements(both, entries)
+    store.save_statements(alone, entries.join(odd, "doc_id", "left_anti"))
+    assert store.withdraw_uploads(both, entries, odd).where("stays").count() > 0
+    for _ in range(2):
+        for ledger in ("charges", "payments"):
+            left, wanted = (s.read(ledger).drop("entry_id", "stored_at", "load_id") for s in (both, alone))
+            assert left.exceptAll(wanted).isEmpty() and wanted.exceptAll(left).isEmpty()
+        assert store.withdraw_uploads(both, entries, odd).isEmpty()
+
+
 def test_backtest_sees_no_later_charges(spark, tmp_path):
     months = [dt.date(2021 + i // 12, i % 12 + 1, 9) for i in range(30) if i != 20]
     rows = [(i, 1, "B", m, m, "X", "c", D(100 + 7 * i), None) for i, m in enumerate(months)] + [(99, 2, "B", DAY, DAY, "X", "c", D(1), None)]

@@ -25,6 +25,7 @@ CASES = [
     (anomalies.log_amount, anomalies.LOG_AMOUNT_SQL),
     (anomalies.category_deviation, anomalies.CATEGORY_DEVIATION_SQL),
     (anomalies.flag_by_contamination, anomalies.FLAG_BY_CONTAMINATION_SQL),
+    (store.withdraw_uploads_job, store.WITHDRAW_UPLOADS_SQL),
     (reviews.uncounted_repeats, reviews.UNCOUNTED_REPEATS_SQL),
     (reviews.category_suggestions, reviews.CATEGORY_SUGGESTIONS_SQL),
     (forecast.smoothed_spend, forecast.SMOOTHED_SPEND_SQL),
