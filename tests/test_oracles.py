@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from cardledger.plans import anomalies, forecast, reports, reviews, statements, store
+from cardledger.plans import anomalies, forecast, merchants, reports, reviews, settlement, statements, store
 
 from oracle import assert_same, duck
 
@@ -28,6 +28,8 @@ CASES = [
     (store.withdraw_uploads_job, store.WITHDRAW_UPLOADS_SQL),
     (reviews.uncounted_repeats, reviews.UNCOUNTED_REPEATS_SQL),
     (reviews.category_suggestions, reviews.CATEGORY_SUGGESTIONS_SQL),
+    (settlement.charge_payoff, settlement.CHARGE_PAYOFF_SQL),
+    (merchants.merchant_groups, merchants.MERCHANT_GROUPS_SQL),
     (forecast.smoothed_spend, forecast.SMOOTHED_SPEND_SQL),
     (statements.duplicate_upload_audit, statements.DUPLICATE_UPLOAD_AUDIT_SQL),
     (reports.normalize_fields, reports.NORMALIZE_FIELDS_SQL),
