@@ -13,13 +13,17 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm.components import connected_components
+from cardledger.operators.components import connected_components
 from cardledger.session import checkpoint_dir, ship_package
 
 #: The trees' vantage points and radii are fitted on at most this many fingerprints, the first in hash order.
 TREE_SAMPLE = 20_000
 #: Fingerprints that a leaf of a tree should hold.
 LEAF_SIZE = 2_048
+#: Fingerprints of a leaf that one task compares; larger leaves are cut into slices, which meet two by two.
+TASK_ROWS = 32_768
+#: At most so many leaves are cut; beyond that, slices are larger.
+CUT_LEAVES = 100_000
 #: Cells of a distance matrix held at once.
 CELLS = 1 << 21
 
@@ -110,15 +114,45 @@ class VantageTree:
         return row, node, home
 
 
-def _route(batches: Iterator[pa.RecordBatch], trees: list[VantageTree]) -> Iterator[pa.RecordBatch]:
+def _leaf_sizes(batches: Iterator[pa.RecordBatch], trees: list[VantageTree]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for k, tree in enumerate(trees):
+            leaf, n = np.unique(tree.route(batch.column(1).to_numpy().view(np.uint64))[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(leaf * len(trees) + k), pa.array(n)], ["leaf", "n"])
+
+
+def _slices(nodes: DataFrame, trees: list[VantageTree], task_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The leaves too large for one task, in order, and how many slices each is cut into."""
+    sizes = (
+        nodes.mapInArrow(partial(_leaf_sizes, trees=trees), "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n")).checkpoint()
+    )
+    # No more than total / limit leaves can be larger than the limit, so few reach the driver.
+    limit = max(task_rows, (sizes.agg(F.sum("n")).first()[0] or 0) // CUT_LEAVES)
+    large = sorted((row.leaf, -(-2 * row.n // limit)) for row in sizes.where(F.col("n") > limit).collect())
+    return np.array([leaf for leaf, _ in large], np.int64), np.array([n for _, n in large], np.int64)
+
+
+def _route(batches: Iterator[pa.RecordBatch], trees: list[VantageTree], large: np.ndarray, slices: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each fingerprint in the leaves it visits; in a leaf with slices, once with each other slice."""
+
+    def rows_of(leaf: np.ndarray, pair: np.ndarray, row: np.ndarray, home: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array(leaf), pa.array(pair), pa.array(node[row]), pa.array(bits[row]), pa.array(home)]
+        return pa.RecordBatch.from_arrays(columns, ["leaf", "pair", "node", "bits", "home"])
+
     for batch in batches:
         node, bits = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         for k, tree in enumerate(trees):
             row, leaf, home = tree.route(bits.view(np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(leaf * len(trees) + k), pa.array(node[row]), pa.array(bits[row]), pa.array(home)],
-                ["leaf", "node", "bits", "home"],
-            )
+            leaf = leaf * len(trees) + k
+            cut = np.isin(leaf, large)
+            yield rows_of(leaf[~cut], np.zeros((~cut).sum(), np.int64), row[~cut], home[~cut])
+            row, leaf, home = row[cut], leaf[cut], home[cut]
+            n = slices[np.searchsorted(large, leaf)]
+            own = (bits[row].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % n
+            for other in range(n.max(initial=0)):
+                met = (other < n) & (other != own)
+                pair = np.minimum(own, other) * n + np.maximum(own, other)
+                yield rows_of(leaf[met], pair[met], row[met], home[met])
 
 
 def _union(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -152,7 +186,7 @@ def _links(table: pa.Table, max_bits: int) -> pa.Table:
     return pa.table({"a": node[moved], "b": node[root[moved]]})
 
 
-def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4, segments: int = 3) -> DataFrame:
+def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4, segments: int = 3, task_rows: int = TASK_ROWS) -> DataFrame:
     """(doc_id, bits, component_id): documents grouped by chains of close fingerprints.
 
     Two fingerprints are linked if they differ in at most ``max_bits`` bits.
@@ -160,6 +194,8 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_bits: int =
     are cut into ``segments``: a linked pair agrees in one of them up to
     ``max_bits // segments`` bits, and a vantage-point tree over each segment
     brings such pairs into one leaf, where whole fingerprints are compared.
+    A leaf of more than ``task_rows`` fingerprints, as a large group of near
+    copies makes it, is cut into slices; every two of them are one task.
 
     A null or empty text has fingerprint 0 and is linked like any other; rows
     with a null doc_id are returned without a component; repeated rows appear
@@ -182,9 +218,10 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_bits: int =
         VantageTree.fit(sample, low, high - low, max_bits // segments, depth, seed)
         for seed, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False))
     ]
+    large, slices = _slices(nodes, trees, task_rows)
     links = (
-        nodes.mapInArrow(partial(_route, trees=trees), "leaf long, node long, bits long, home boolean")
-        .groupBy("leaf")
+        nodes.mapInArrow(partial(_route, trees=trees, large=large, slices=slices), "leaf long, pair long, node long, bits long, home boolean")
+        .groupBy("leaf", "pair")
         .applyInArrow(lambda leaf: _links(leaf, max_bits), "a long, b long")
     )
     classes = connected_components(links)

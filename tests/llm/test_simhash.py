@@ -1,10 +1,12 @@
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from cardledger.llm import simhash
-from cardledger.llm.components import connected_components
+from cardledger.operators.components import connected_components
 
 
 def plain_fingerprint(text):
@@ -51,6 +53,35 @@ def test_groups_equal_brute_force(spark, documents):
     assert kept.columns == documents(rows).columns
 
 
+def test_large_leaves_are_compared_in_slices(spark, documents):
+    random.seed(5)
+    words = [f"w{n}" for n in range(400)]
+    rows = []
+    for n in range(600):
+        text = list(words if n % 3 else words[::-1])
+        text[random.randrange(400)] = f"x{n}"
+        rows.append((n, " ".join(text)))
+    rows += [(1000 + n, " ".join(random.choices(words, k=30))) for n in range(100)]
+    groups = plain_groups({i: simhash.fingerprint(t) for i, t in rows})
+    for task_rows in (40, 250, 10_000):
+        found = simhash.simhash_groups(documents(rows), task_rows=task_rows).collect()
+        assert {r.doc_id: r.component_id for r in found} == groups
+
+
+def test_slices_bound_the_rows_of_a_task(spark):
+    near = [(n, n << 20 ^ n) for n in range(4000)]
+    nodes = spark.createDataFrame(near, "node long, bits long")
+    tree = simhash.VantageTree.fit(np.array([b for _, b in near], np.uint64), 43, 21, 1, 0, 0)
+    large, slices = simhash._slices(nodes, [tree], 500)
+    assert large.tolist() == [1] and slices.tolist() == [16]
+    batch = pa.RecordBatch.from_arrays([pa.array([n for n, _ in near]), pa.array([b for _, b in near])], ["node", "bits"])
+    tasks = Counter()
+    for part in simhash._route([batch], [tree], large, slices):
+        tasks.update(part["pair"].to_pylist())
+    assert len(tasks) == 16 * 15 // 2 and sum(tasks.values()) == 4000 * 15
+    assert max(tasks.values()) < 700
+
+
 def test_empty_table(documents):
     assert simhash.simhash_groups(documents([])).count() == 0
     assert simhash.one_per_group(documents([])).count() == 0
