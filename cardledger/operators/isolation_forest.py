@@ -19,6 +19,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +31,13 @@ N_TREES = 200
 SUBSAMPLE = 256
 SEED = 42
 ROWS_PER_TASK = 200_000
+#: Fitting is slow for its little data, so accounts are dealt to tasks of about so many rows.
+ROWS_PER_PARTITION = 50_000
 _EULER = 0.5772156649
 
 FOREST_SCHEMA = "account_id BIGINT, tree INT, psi INT, feature ARRAY<INT>, threshold ARRAY<DOUBLE>, size ARRAY<INT>"
 SCORE_SCHEMA = "entry_id BIGINT, account_id BIGINT, is_new BOOLEAN, raw DOUBLE"
-_SCORE_CHUNK = 4096
+_SCORE_CHUNK = 1024
 
 
 def average_path(k):
@@ -67,89 +70,83 @@ def grow_forest(drawn: np.ndarray, rng: np.random.Generator):
     n_trees, psi, n_feat = drawn.shape
     depth = int(math.ceil(math.log2(max(psi, 2))))
     nodes = 2 ** (depth + 1) - 1
-    xs = drawn.reshape(n_trees * psi, n_feat).astype(np.float32)
-    tree_of = np.repeat(np.arange(n_trees, dtype=np.int32), psi)
-    node = np.zeros(n_trees * psi, dtype=np.int32)
-    active = np.ones(n_trees * psi, dtype=bool)
+    n_rows = n_trees * psi
+    columns = np.ascontiguousarray(drawn.reshape(n_rows, n_feat).T, dtype=np.float32)
     feature = np.full(n_trees * nodes, -1, dtype=np.int32)
     threshold = np.zeros(n_trees * nodes, dtype=np.float32)
     size = np.zeros(n_trees * nodes, dtype=np.int32)
+    # The level's nodes in any order; each node's rows lie side by side in ``rows``.
+    rows, root, node = np.arange(n_rows), np.arange(n_trees) * nodes, np.zeros(n_trees, dtype=np.int64)
+    counts = np.full(n_trees, psi)
     for level in range(depth + 1):
-        # Active samples in (tree, node) order, so each node's samples are one segment.
-        idx = np.flatnonzero(active)
-        key = tree_of[idx] * nodes + node[idx]
-        order = np.argsort(key, kind="stable")
-        idx, key = idx[order], key[order]
-        starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-        here = key[starts]
-        counts = np.diff(np.r_[starts, key.size])
+        here = root + node
         size[here] = counts
         if level == depth:
             break
         # Draw one feature per node and reduce only that column; a node whose
         # draw is constant falls back to the spread of every feature, so the
         # split feature is uniform among the features not constant in it.
-        seg = np.repeat(np.arange(here.size), counts)
-        f = rng.integers(0, n_feat, size=here.size)
-        vals = xs[idx, f[seg]]
-        lo_f = np.minimum.reduceat(vals, starts)
-        hi_f = np.maximum.reduceat(vals, starts)
-        ok = hi_f > lo_f
-        redo = np.flatnonzero((counts >= 2) & ~ok)
+        # Random numbers are dealt in (tree, node) order.
+        order, starts = np.argsort(here), np.cumsum(counts) - counts
+        f, part = np.empty(here.size, dtype=np.int64), np.empty(here.size, dtype=np.float32)
+        f[order] = rng.integers(0, n_feat, size=here.size)
+        vals = columns.take(rows + np.repeat(f * n_rows, counts))
+        lo, hi = np.minimum.reduceat(vals, starts), np.maximum.reduceat(vals, starts)
+        splits = (counts >= 2) & (hi > lo)
+        redo = np.flatnonzero((counts >= 2) & ~splits)
         if redo.size:
-            pick = np.isin(seg, redo)
-            sub_seg = seg[pick]
-            sub_starts = np.flatnonzero(np.r_[True, sub_seg[1:] != sub_seg[:-1]])
-            xsub = xs[idx[pick]]
-            lo = np.minimum.reduceat(xsub, sub_starts, axis=0)
-            hi = np.maximum.reduceat(xsub, sub_starts, axis=0)
-            spread = hi > lo
-            draw = rng.random((redo.size, n_feat))
+            own, again = counts[redo], np.zeros(here.size, dtype=bool)
+            again[redo] = True
+            pick = np.flatnonzero(np.repeat(again, counts))
+            sub, sub_starts = columns.take(rows.take(pick), axis=1), np.cumsum(own) - own
+            sub_lo, sub_hi = np.minimum.reduceat(sub, sub_starts, axis=1), np.maximum.reduceat(sub, sub_starts, axis=1)
+            spread = (sub_hi > sub_lo).T
+            draw = np.empty((redo.size, n_feat))
+            draw[np.argsort(here[redo])] = rng.random((redo.size, n_feat))
             draw[~spread] = -1.0
-            g = draw.argmax(axis=1)
-            rows = np.arange(redo.size)
-            f[redo] = g
-            lo_f[redo] = lo[rows, g]
-            hi_f[redo] = hi[rows, g]
-            ok[redo] = spread.any(axis=1)
-        can = (counts >= 2) & ok
-        t = lo_f + rng.random(here.size, dtype=np.float32) * (hi_f - lo_f)
-        feature[here[can]] = f[can]
-        threshold[here[can]] = t[can]
-        f_of = feature[key]
-        moving = f_of >= 0
-        go_left = xs[idx, np.maximum(f_of, 0)] <= threshold[key]
-        local = node[idx]
-        child = np.where(go_left, 2 * local + 1, 2 * local + 2)
-        node[idx[moving]] = child[moving]
-        active[idx[~moving]] = False
-        if not active.any():
+            g, k = draw.argmax(axis=1), np.arange(redo.size)
+            f[redo], lo[redo], hi[redo], splits[redo] = g, sub_lo[g, k], sub_hi[g, k], spread.any(axis=1)
+            vals[pick] = sub[np.repeat(g, own), np.arange(pick.size)]
+        part[order] = rng.random(here.size, dtype=np.float32)
+        # Rows of a leaf are on neither side of NaN, so they go no further.
+        t = np.where(splits, lo + part * (hi - lo), np.float32(np.nan))
+        feature[here[splits]], threshold[here[splits]] = f[splits], t[splits]
+        if not splits.any():
             break
+        t_of = np.repeat(t, counts)
+        left = vals <= t_of
+        n_left = np.add.reduceat(left, starts, dtype=np.int64)
+        rows = np.concatenate((rows.take(np.flatnonzero(left)), rows.take(np.flatnonzero(vals > t_of))))
+        counts = np.concatenate((n_left, np.where(splits, counts - n_left, 0)))
+        held = np.flatnonzero(counts)
+        root, node = np.tile(root, 2)[held], np.concatenate((2 * node + 1, 2 * node + 2))[held]
+        counts = counts[held]
     shape = (n_trees, nodes)
     return feature.reshape(shape), threshold.reshape(shape), size.reshape(shape)
 
 
-def _trees(account: int, drawn: np.ndarray, seed: int) -> pd.DataFrame:
-    """The trees of one account as rows."""
-    feature, threshold, size = grow_forest(drawn, np.random.default_rng([seed, account & 0x7FFFFFFF, 1]))
-    return pd.DataFrame(
-        {
-            "account_id": account,
-            "tree": np.arange(len(drawn), dtype=np.int32),
-            "psi": drawn.shape[1],
-            "feature": list(feature),
-            "threshold": list(threshold),
-            "size": list(size),
-        }
-    )
+def _forest(account: int, drawn: np.ndarray, seed: int):
+    """The trees of one account."""
+    return grow_forest(drawn, np.random.default_rng([seed, account & 0x7FFFFFFF, 1]))
 
 
 def fit_forest(features: list[str], n_trees: int = N_TREES, seed: int = SEED):
     """A grouped-map function: one account's drawn rows (with tree and slot) in, its trees out."""
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        drawn = pdf.sort_values(["tree", "slot"])[features].to_numpy(dtype=float)
-        return _trees(int(pdf["account_id"].iloc[0]), drawn.reshape(n_trees, -1, len(features)), seed)
+        account = int(pdf["account_id"].iloc[0])
+        drawn = pdf.sort_values(["tree", "slot"])[features].to_numpy(dtype=float).reshape(n_trees, -1, len(features))
+        feature, threshold, size = _forest(account, drawn, seed)
+        return pd.DataFrame(
+            {
+                "account_id": account,
+                "tree": np.arange(n_trees, dtype=np.int32),
+                "psi": drawn.shape[1],
+                "feature": list(feature),
+                "threshold": list(threshold),
+                "size": list(size),
+            }
+        )
 
     return fit
 
@@ -158,28 +155,33 @@ def path_lengths(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, size
     """Mean path length of each row over all trees (trees in implicit layout)."""
     n_trees, nodes = feature.shape
     depth = int(round(math.log2(nodes + 1))) - 1
-    leaf_extra = average_path(size)
+    place = np.arange(nodes)
+    length = (np.floor(np.log2(place + 1)) + average_path(size)).ravel()
+    inner = feature.ravel() >= 0
+    column = np.where(inner, feature.ravel(), 0).astype(np.int64)
+    # A row at a leaf stays there: the leaf is its own left child, and no value is above its threshold.
+    slot = np.arange(n_trees * nodes)
+    left = np.where(inner, slot + np.tile(place + 1, n_trees), slot)
+    split = np.where(inner, threshold.ravel(), np.float32(np.inf))
+    x = np.where(np.isnan(x), np.float32(np.inf), x)
     out = np.empty(x.shape[0])
-    tree_idx = np.arange(n_trees)[:, None]
     for start in range(0, x.shape[0], _SCORE_CHUNK):
-        xc = x[start:start + _SCORE_CHUNK]
-        cols = np.arange(xc.shape[0])[None, :]
-        node = np.zeros((n_trees, xc.shape[0]), dtype=np.int64)
-        steps = np.zeros((n_trees, xc.shape[0]))
+        values = x[start:start + _SCORE_CHUNK].T
+        n_rows = values.shape[1]
+        values, first, row = values.ravel(), column * n_rows, np.arange(n_rows)
+        node = np.repeat(slot[::nodes, None], n_rows, axis=1)
         for _ in range(depth):
-            f = feature[tree_idx, node]
-            inner = f >= 0
-            if not inner.any():
-                break
-            val = xc[cols, np.maximum(f, 0)]
-            child = np.where(val <= threshold[tree_idx, node], 2 * node + 1, 2 * node + 2)
-            node = np.where(inner, child, node)
-            steps += inner
-        out[start:start + xc.shape[0]] = (steps + leaf_extra[tree_idx, node]).mean(axis=0)
+            node = left.take(node) + (values.take(first.take(node) + row) > split.take(node))
+        out[start:start + n_rows] = length.take(node).mean(axis=0)
     # The order of a sum depends on the chunk's size; rounded, equal rows get equal scores.
     return out.round(10)
 
 
+def _raw(x: np.ndarray, psi: int, feature: np.ndarray, threshold: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Raw scores of rows by trees of ``psi`` rows each."""
+    return -np.power(2.0, -path_lengths(x.astype(np.float32), feature, threshold, size) / average_path([psi])[0])
+
+
 def score_slice(features: list[str]):
     """A cogroup function: rows of one (account, slice) and the account's forest in, raw scores out."""
 
@@ -187,12 +189,9 @@ def score_slice(features: list[str]):
         if rows.empty or forest.empty:
             return rows[["entry_id", "account_id", "is_new"]].head(0).assign(raw=pd.Series([], dtype=float))
         forest = forest.sort_values("tree")
-        feature = np.stack(forest["feature"].to_numpy()).astype(np.int64)
+        feature, size = np.stack(forest["feature"].to_numpy()), np.stack(forest["size"].to_numpy())
         threshold = np.stack(forest["threshold"].to_numpy()).astype(np.float32)
-        size = np.stack(forest["size"].to_numpy()).astype(float)
-        psi = int(forest["psi"].iloc[0])
-        mean_path = path_lengths(rows[features].to_numpy(dtype=np.float32), feature, threshold, size)
-        raw = -np.power(2.0, -mean_path / average_path([psi])[0])
+        raw = _raw(rows[features].to_numpy(dtype=float), int(forest["psi"].iloc[0]), feature, threshold, size)
         return rows[["entry_id", "account_id", "is_new"]].assign(raw=raw)
 
     return score
@@ -200,12 +199,15 @@ def score_slice(features: list[str]):
 
 def fit_and_score(features: list[str], n_trees: int = N_TREES, subsample: int = SUBSAMPLE, seed: int = SEED):
     """A grouped-map function for an account small enough for one task: pool, fit and score in place."""
-    score = score_slice(features)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        account = int(pdf["account_id"].iloc[0])
-        x = pdf[~pdf["is_new"].astype(bool)].sort_values("entry_id")[features].to_numpy(dtype=float)
-        return score(pdf, _trees(account, x[drawn_places(account, len(x), n_trees, subsample, seed)], seed))
+    def run(rows: pa.Table) -> pa.Table:
+        account = rows.column("account_id")[0].as_py()
+        x = np.column_stack([rows.column(f).to_numpy() for f in features])
+        stored = np.flatnonzero(~rows.column("is_new").to_numpy())
+        stored = stored[np.argsort(rows.column("entry_id").to_numpy()[stored], kind="stable")]
+        places = drawn_places(account, len(stored), n_trees, subsample, seed)
+        raw = _raw(x, places.shape[1], *_forest(account, x[stored[places]], seed))
+        return rows.select(["entry_id", "account_id", "is_new"]).append_column("raw", pa.array(raw))
 
     return run
 
@@ -244,12 +246,14 @@ def raw_scores(feats: DataFrame, features: list[str], groups: DataFrame, by: lis
         feats = feats.withColumn("is_new", F.lit(False))
     # The features are read by every step below; compute them once.
     rows = join_lookup(feats.select("entry_id", "is_new", *by, *features), groups, by).checkpoint()
+    total, largest = rows.agg(F.count(F.lit(1)), F.max("held")).first()
+    tasks = max(2 * feats.sparkSession.sparkContext.defaultParallelism, total // ROWS_PER_PARTITION)
     small = rows.filter(F.col("held") <= rows_per_task)
-    scored_small = small.groupBy(*by).applyInPandas(
+    scored_small = small.repartition(tasks, *by).groupBy(*by).applyInArrow(
         fit_and_score(features, n_trees, subsample, seed), SCORE_SCHEMA
     )
     large = rows.filter(F.col("held") > rows_per_task)
-    if large.isEmpty():
+    if (largest or 0) <= rows_per_task:
         return scored_small
     sizes = large.select(*by, "n", "held").distinct()
     draws = sizes.mapInPandas(

@@ -131,8 +131,9 @@ def scored_charges(clean: DataFrame, contamination: float = A.CONTAMINATION) ->
     checkpoint_dir(clean.sparkSession)
     # The forest is the costly step; its scores feed both the quantile and the flags.
     raw = raw_scores(feats, model_features, eligible, ["account_id"]).checkpoint(eager=True)
-    rows = clean.select("entry_id", "account_id", *PASSTHROUGH).join(raw.select("entry_id", "raw"), "entry_id")
-    return A.flag_by_contamination(rows, contamination=contamination)
+    # Flagged before they meet the charges, so the large join runs once.
+    flags = A.flag_by_contamination(raw.select("entry_id", "account_id", "raw"), contamination=contamination)
+    return clean.select("entry_id", "account_id", *PASSTHROUGH).join(flags.drop("account_id"), "entry_id")
 
 
 def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,6 +66,14 @@ def test_large_accounts_get_the_scores_of_small_ones(spark):
     assert len(scores[0]) == 301 and min(scores[0], key=scores[0].get) == 1000
 
 
+def test_forests_of_small_accounts_are_dealt_over_tasks(spark):
+    rows = [(n, n % 80, *[float(n * k % 37) for k in range(len(FEATURES))]) for n in range(80 * 30)]
+    frame = spark.createDataFrame(rows, "entry_id BIGINT, account_id BIGINT, " + ", ".join(f"{f} DOUBLE" for f in FEATURES))
+    scores = raw_scores(frame, FEATURES, eligible_groups(frame), ["account_id"], n_trees=5)
+    per_task = [r["count"] for r in scores.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == len(rows) and max(per_task) < len(rows) / 2
+
+
 @pytest.mark.parametrize("high", [2.0, 0.5])
 def test_forecast_keeps_a_yearly_pattern_from_charges_on(spark, high):
     months = [dt.date(2020 + i // 12, i % 12 + 1, 5) for i in range(48)]
