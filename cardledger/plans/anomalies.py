@@ -144,7 +144,7 @@ def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scored_incoming(clean: DataFrame, incoming: DataFrame, contamination: float = A.CONTAMINATION) -> DataFrame:
-    """Scores of ``incoming`` charges (with a unique seq) by the forest of their account's stored ones.
+    """Scores of ``incoming`` charges by the forest of their account's stored ones.
 
     Medians, forest and threshold come from the stored charges alone, so a
     score does not depend on what else arrives. Charges without date or amount,
@@ -154,15 +154,16 @@ def scored_incoming(clean: DataFrame, incoming: DataFrame, contamination: float
     checkpoint_dir(clean.sparkSession)
     medians = A.amount_medians(clean).checkpoint()
     stored = A.anomaly_features(clean, medians=medians).withColumn("is_new", F.lit(False))
-    new = A.anomaly_features(A.clean_ledger(incoming).withColumn("entry_id", F.col("seq")), medians=medians)
-    new = new.withColumn("is_new", F.lit(True)).checkpoint()
+    new = A.anomaly_features(A.clean_ledger(incoming), medians=medians)
+    # Batches may count their rows alike, so the scores are joined back by an id of their own.
+    new = new.withColumns({"is_new": F.lit(True), "entry_id": F.monotonically_increasing_id()}).checkpoint()
     model = ["entry_id", "is_new", *by, F.col("amount_f").alias("amount"), *A.FEATURES[1:]]
     feats = stored.select(*model).unionByName(new.select(*model))
     raw = raw_scores(feats, A.FEATURES, A.eligible_groups(clean), by).checkpoint()
     threshold = A.group_quantile(raw.where("not is_new"), "raw", contamination)
-    scores = raw.where("is_new").select(F.col("entry_id").alias("seq"), "raw")
+    scores = raw.where("is_new").select("entry_id", "raw")
     return (
-        join_lookup(new.join(scores, "seq"), threshold, by)
+        join_lookup(new.join(scores, "entry_id"), threshold, by)
         .withColumn("anomaly_score", F.col("raw") - F.col("q"))
         .withColumn("is_anomaly", F.col("anomaly_score") < 0)
     )

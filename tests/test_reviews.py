@@ -74,6 +74,17 @@ def test_forests_of_small_accounts_are_dealt_over_tasks(spark):
     assert sum(per_task) == len(rows) and max(per_task) < len(rows) / 2
 
 
+def test_incoming_charges_with_equal_batch_numbers_are_scored_once(spark):
+    # Made-up charges of two accounts whose batches both count from 0.
+    stored = [(n, n % 2, DAY, "SHOP A", "Retail", D(10 + n % 7)) for n in range(80)]
+    arrived = [(seq, account, DAY, "SHOP A", "Retail", D(amount)) for seq, amount in enumerate((12, 480)) for account in (0, 1)]
+    columns = "account_id BIGINT, trans_date DATE, description STRING, category STRING, amount DECIMAL(18,2)"
+    scored = anomalies.scored_incoming(
+        spark.createDataFrame(stored, f"entry_id BIGINT, {columns}"), spark.createDataFrame(arrived, f"seq BIGINT, {columns}")
+    ).collect()
+    assert sorted((r.seq, r.account_id) for r in scored) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+
+
 @pytest.mark.parametrize("high", [2.0, 0.5])
 def test_forecast_keeps_a_yearly_pattern_from_charges_on(spark, high):
     months = [dt.date(2020 + i // 12, i % 12 + 1, 5) for i in range(48)]
