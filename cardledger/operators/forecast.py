@@ -16,7 +16,7 @@ three outputs are clipped at 0.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from cardledger.session import ship_package
@@ -61,8 +61,8 @@ def forecast_calendar(smoothed: DataFrame, horizon: int = DEFAULT_HORIZON, by: l
     return history.unionByName(future)
 
 
-def fourier_terms(ds: pd.Series, order: int = FOURIER_ORDER, period: float = PERIOD_DAYS) -> np.ndarray:
-    days = (pd.to_datetime(ds) - pd.Timestamp("1970-01-01")).dt.days.to_numpy(dtype=float)
+def fourier_terms(days: np.ndarray, order: int = FOURIER_ORDER, period: float = PERIOD_DAYS) -> np.ndarray:
+    """Sines and cosines of dates given as days since 1970."""
     cols = []
     for k in range(1, order + 1):
         angle = 2.0 * np.pi * k * days / period
@@ -70,14 +70,15 @@ def fourier_terms(ds: pd.Series, order: int = FOURIER_ORDER, period: float = PER
     return np.column_stack(cols)
 
 
-def fit_predict(frame: pd.DataFrame, by: list[str] = BY, penalty: float = RIDGE_PENALTY) -> pd.DataFrame:
+def fit_predict(rows: pa.Table, by: list[str] = BY, penalty: float = RIDGE_PENALTY) -> pa.Table:
     """Fit one group's history rows and predict all its rows (history and future)."""
-    frame = frame.sort_values("ds").reset_index(drop=True)
-    hist = ~frame["is_future"].astype(bool).to_numpy()
-    y = frame.loc[hist, "y"].to_numpy(dtype=float)
+    days = rows.column("ds").cast(pa.int32()).to_numpy()
+    order = np.argsort(days)
+    rows, days = rows.take(order), days[order].astype(float)
+    hist = ~rows.column("is_future").to_numpy()
+    y = rows.column("y").to_numpy()[hist].astype(float)
     n_months = int(hist.sum())
-    x_all = fourier_terms(frame["ds"])
-    design = np.column_stack([np.ones(len(frame)), x_all])
+    design = np.column_stack([np.ones(len(days)), fourier_terms(days)])
     scale = float(np.max(np.abs(y))) or 1.0
     a = design[hist]
     weight = np.ones(n_months)
@@ -92,17 +93,9 @@ def fit_predict(frame: pd.DataFrame, by: list[str] = BY, penalty: float = RIDGE_
     yhat = np.maximum(fitted, 0.0)
     lower = np.maximum(fitted - BAND_Z * sigma, 0.0)
     upper = np.maximum(fitted + BAND_Z * sigma, 0.0)
-    return pd.DataFrame(
-        {
-            **{c: frame[c].to_numpy() for c in by},
-            "ds": frame["ds"].to_numpy(),
-            "y": frame["y"].to_numpy(dtype=float),
-            "yhat": yhat,
-            "yhat_lower": np.minimum(lower, yhat),
-            "yhat_upper": np.maximum(upper, yhat),
-            "n_months": n_months,
-        }
-    )
+    found = {"yhat": yhat, "yhat_lower": np.minimum(lower, yhat), "yhat_upper": np.maximum(upper, yhat),
+             "n_months": np.full(len(days), n_months, dtype=np.int32)}
+    return pa.table({c: rows.column(c) for c in [*by, "ds", "y"]} | {c: pa.array(v) for c, v in found.items()})
 
 
 def forecast_spend(calendar: DataFrame, by: list[str] = BY) -> DataFrame:
@@ -112,7 +105,10 @@ def forecast_spend(calendar: DataFrame, by: list[str] = BY) -> DataFrame:
     eligible = calendar.join(months.filter(F.col("_m") >= 2).select(*by), by, "left_semi")
     types = dict(calendar.dtypes)
     schema = ", ".join([*(f"{c} {types[c]}" for c in by), FORECAST_COLUMNS])
-    return eligible.groupBy(*by).applyInPandas(lambda pdf: fit_predict(pdf, by), schema)
+    # Fitting is slow for its little data, which would else be left to a few tasks.
+    spark = calendar.sparkSession
+    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return eligible.repartition(tasks, *by).groupBy(*by).applyInArrow(lambda rows: fit_predict(rows, by), schema)
 
 
 def backtest(months: DataFrame, horizon: int, origins: int = BACKTEST_ORIGINS) -> DataFrame:

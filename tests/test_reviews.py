@@ -99,6 +99,14 @@ def test_forecast_keeps_a_yearly_pattern_from_charges_on(spark, high):
         assert abs(r.yhat - pattern[r.account_id, r.ds.month]) <= 0.05 * pattern[r.account_id, r.ds.month]
 
 
+def test_forecasts_are_dealt_over_tasks(spark):
+    rows = [(account, dt.date(2023, month, 5), D(account + month)) for account in range(60) for month in range(1, 8)]
+    charges = spark.createDataFrame(rows, "account_id BIGINT, trans_date DATE, amount DECIMAL(18,2)")
+    found = FC.forecast_spend(FC.forecast_calendar(FC.smoothed_spend(charges)))
+    per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 60 * 10 and max(per_task) < 300
+
+
 @pytest.mark.parametrize("limit", [0, 5, 2000])
 def test_recent_rows_equal_row_number(spark, limit):
     rows = [(n, 1 if n % 2 else n % 9, "B", None if n % 11 == 0 else DAY + dt.timedelta(n % 13), DAY, "D", "C", D(n)) for n in range(3000)]
