@@ -26,6 +26,9 @@ from cardledger.session import checkpoint_dir, ship_package
 
 Decoder = Callable[[bytes], list]
 
+#: Files are read by at most so many tasks for each core.
+TASKS_PER_CORE = 16
+
 FILE_SCHEMA = "path STRING, modified TIMESTAMP, length BIGINT, pages ARRAY<STRING>, error STRING"
 
 
@@ -56,17 +59,20 @@ def pdf_pages(content: bytes) -> list:
 
 def _decode(batches: Iterator[pa.RecordBatch], decoder: Decoder) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in range(batch.num_rows):
-            pages, error = None, None
+        pages, errors = [], []
+        for content in batch.column("content"):
+            found, error = None, None
             try:
-                pages = decoder(batch.column("content")[row].as_py())
+                found = decoder(content.as_py())
             except ImportError:
                 # A missing package concerns every file.
                 raise
             except Exception as err:
                 error = f"{type(err).__name__}: {err}"
-            own = batch.slice(row, 1).select(["path", "modified", "length"])
-            yield own.append_column("pages", pa.array([pages], pa.list_(pa.string()))).append_column("error", pa.array([error], pa.string()))
+            pages.append(found)
+            errors.append(error)
+        own = batch.select(["path", "modified", "length"])
+        yield own.append_column("pages", pa.array(pages, pa.list_(pa.string()))).append_column("error", pa.array(errors, pa.string()))
 
 
 def decoded_files(spark: SparkSession, folder: str, decoder: Decoder = text_pages, pattern: str = "*") -> DataFrame:
@@ -80,7 +86,9 @@ def decoded_files(spark: SparkSession, folder: str, decoder: Decoder = text_page
         .option("recursiveFileLookup", "true").load(folder)
     )
     found = files.select("path", F.col("modificationTime").alias("modified"), "length", "content")
-    return found.mapInArrow(partial(_decode, decoder=decoder), FILE_SCHEMA)
+    # Spark plans a task for every few small files; starting these would cost more than reading the files.
+    tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return found.coalesce(tasks).mapInArrow(partial(_decode, decoder=decoder), FILE_SCHEMA)
 
 
 def statement_files(spark: SparkSession, folder: str, decoder: Decoder = text_pages,

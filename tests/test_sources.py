@@ -31,3 +31,17 @@ def test_an_unreadable_file_stops_nothing(spark, tmp_path):
         1: (True, 3, "a\n\nb"), 2: (False, None, None), 3: (True, 0, ""), 4: (False, None, None)}
     assert found[2].error.startswith("JSONDecodeError") and found[1].error is None
     assert decoded_files(spark, str(tmp_path), json_pages, "*.pdf").count() == 0
+
+
+def test_many_files_share_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for k in range(20 * cores):
+        (tmp_path / f"{k}.json").write_text(f'["{k}"]')
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1b")
+    try:
+        files = decoded_files(spark, str(tmp_path), json_pages)
+        assert files.rdd.getNumPartitions() < 20 * cores
+        assert {r.doc_id: r.text for r in file_texts(files).collect()} == {k: str(k) for k in range(20 * cores)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
