@@ -30,3 +30,9 @@ def test_report_scans_read_only_needed_columns(spark, data_root):
 def test_top_merchants_limits_groups_before_the_shuffle(spark, data_root):
     plan = _plan(reports.top_merchants(spark, os.path.join(data_root, "sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_only_stored_rows_near_the_batch_are_hashed(spark, data_root):
+    plan = store.added_charges(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "sha2" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "sha2" in line], plan
