@@ -36,3 +36,9 @@ def test_only_stored_rows_near_the_batch_are_hashed(spark, data_root):
     plan = store.added_charges(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "sha2" in plan
     assert not [line for line in plan.splitlines() if "Filter" in line and "sha2" in line], plan
+
+
+def test_entry_dates_are_made_from_numbers(spark, data_root):
+    plan = _plan(statements.entry_dates(spark, os.path.join(data_root, "sf0.001")))
+    assert "make_date" in plan
+    assert "format_string" not in plan and "gettimestamp" not in plan
