@@ -37,7 +37,7 @@ _EULER = 0.5772156649
 
 FOREST_SCHEMA = "account_id BIGINT, tree INT, psi INT, feature ARRAY<INT>, threshold ARRAY<DOUBLE>, size ARRAY<INT>"
 SCORE_SCHEMA = "entry_id BIGINT, account_id BIGINT, is_new BOOLEAN, raw DOUBLE"
-_SCORE_CHUNK = 1024
+_SCORE_CHUNK = 128
 
 
 def average_path(k):
@@ -53,81 +53,103 @@ def average_path(k):
 
 def drawn_places(account: int, n: int, n_trees: int, subsample: int, seed: int) -> np.ndarray:
     """For each tree the places (from 0) of its rows among the account's ``n``."""
+    if n <= subsample:
+        return np.tile(np.arange(n), (n_trees, 1))
     rng = np.random.default_rng([seed, account & 0x7FFFFFFF, 0])
-    return np.stack([rng.choice(n, size=min(subsample, n), replace=False) for _ in range(n_trees)])
+    return np.stack([rng.choice(n, size=subsample, replace=False) for _ in range(n_trees)])
 
 
-def grow_forest(drawn: np.ndarray, rng: np.random.Generator):
-    """Grow one isolation tree from each row sample in ``drawn`` (trees, rows, features), level by level.
+def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values`` at ``places``, which are known to exist; checking them would take as long again."""
+    return values.take(places, mode="clip")
+
+
+def _spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The places ``start, start + 1, ...`` of each span."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def _level(level: int) -> slice:
+    """The places of a level's nodes in the implicit layout."""
+    return slice(2 ** level - 1, 2 ** (level + 1) - 1)
+
+
+def grow_forest(x: np.ndarray, places: np.ndarray, rng: np.random.Generator):
+    """Grow one isolation tree from the rows of ``x`` at each of ``places`` (trees, rows), level by level.
 
     Trees are complete binary trees in implicit layout (children of node i are
     2i+1 and 2i+2) of depth ceil(log2(psi)). A node splits on a feature drawn
     uniformly among those not constant in it, at a uniform point of its
     range; a node with one row, no such feature or at full depth is a leaf.
     Returns (feature, threshold, size) arrays of shape (n_trees, nodes);
-    feature is -1 for leaves and unused slots.
+    feature is -1 for leaves and unused slots. Also returns where each tree's
+    rows ended: their places in a table (trees, rows of ``x``) and path lengths.
     """
-    n_trees, psi, n_feat = drawn.shape
+    (n_trees, psi), (n_rows, n_feat) = places.shape, x.shape
     depth = int(math.ceil(math.log2(max(psi, 2))))
-    nodes = 2 ** (depth + 1) - 1
-    n_rows = n_trees * psi
-    columns = np.ascontiguousarray(drawn.reshape(n_rows, n_feat).T, dtype=np.float32)
-    feature = np.full(n_trees * nodes, -1, dtype=np.int32)
-    threshold = np.zeros(n_trees * nodes, dtype=np.float32)
-    size = np.zeros(n_trees * nodes, dtype=np.int32)
-    # The level's nodes in any order; each node's rows lie side by side in ``rows``.
-    rows, root, node = np.arange(n_rows), np.arange(n_trees) * nodes, np.zeros(n_trees, dtype=np.int64)
-    counts = np.full(n_trees, psi)
+    shape = (n_trees, 2 ** (depth + 1) - 1)
+    feature, threshold, size = np.full(shape, -1, dtype=np.int32), np.zeros(shape, dtype=np.float32), np.zeros(shape, dtype=np.int32)
+    columns = np.ascontiguousarray(x.T, dtype=np.float32).ravel()
+    below = average_path(np.arange(psi + 1))
+    ended, lengths = [], []
+    # The level's nodes in any order, counted through all trees; each node's rows lie side by side in ``rows``.
+    rows, here, counts = places.ravel(), np.arange(n_trees), np.full(n_trees, psi)
     for level in range(depth + 1):
-        here = root + node
-        size[here] = counts
-        if level == depth:
+        held = np.zeros(n_trees << level, dtype=np.int32)
+        held[here] = counts
+        size[:, _level(level)] = held.reshape(n_trees, -1)
+        starts = np.cumsum(counts) - counts
+        splits = np.zeros(here.size, dtype=bool)
+        if level < depth:
+            # Draw one feature per node and reduce only that column; a node whose
+            # draw is constant falls back to the spread of every feature, so the
+            # split feature is uniform among the features not constant in it.
+            # Random numbers are dealt in (tree, node) order.
+            order = _take(np.cumsum(held > 0), here) - 1
+            f = _take(rng.integers(0, n_feat, size=here.size), order)
+            vals = _take(columns, rows + np.repeat(f * n_rows, counts))
+            lo, hi = np.minimum.reduceat(vals, starts), np.maximum.reduceat(vals, starts)
+            splits = hi > lo
+            redo = np.flatnonzero((counts > 1) & ~splits)
+            if redo.size:
+                own = counts[redo]
+                pick = _spans(starts[redo], own)
+                sub_rows, sub_starts = _take(rows, pick), np.cumsum(own) - own
+                sub = _take(columns, sub_rows + np.arange(n_feat)[:, None] * n_rows)
+                sub_lo, sub_hi = np.minimum.reduceat(sub, sub_starts, axis=1), np.maximum.reduceat(sub, sub_starts, axis=1)
+                spread = (sub_hi > sub_lo).T
+                draw = np.empty((redo.size, n_feat))
+                draw[np.argsort(order[redo])] = rng.random((redo.size, n_feat))
+                draw[~spread] = -1.0
+                g, k = draw.argmax(axis=1), np.arange(redo.size)
+                f[redo], lo[redo], hi[redo], splits[redo] = g, sub_lo[g, k], sub_hi[g, k], spread.any(axis=1)
+                vals[pick] = _take(columns, sub_rows + np.repeat(g * n_rows, own))
+            part = _take(rng.random(here.size, dtype=np.float32), order)
+        leaves = np.flatnonzero(~splits)
+        own = counts[leaves]
+        ended.append(_take(rows, _spans(starts[leaves], own)) + np.repeat((here[leaves] >> level) * n_rows, own))
+        lengths.append(np.repeat(level + below[own], own))
+        if leaves.size == here.size:
             break
-        # Draw one feature per node and reduce only that column; a node whose
-        # draw is constant falls back to the spread of every feature, so the
-        # split feature is uniform among the features not constant in it.
-        # Random numbers are dealt in (tree, node) order.
-        order, starts = np.argsort(here), np.cumsum(counts) - counts
-        f, part = np.empty(here.size, dtype=np.int64), np.empty(here.size, dtype=np.float32)
-        f[order] = rng.integers(0, n_feat, size=here.size)
-        vals = columns.take(rows + np.repeat(f * n_rows, counts))
-        lo, hi = np.minimum.reduceat(vals, starts), np.maximum.reduceat(vals, starts)
-        splits = (counts >= 2) & (hi > lo)
-        redo = np.flatnonzero((counts >= 2) & ~splits)
-        if redo.size:
-            own, again = counts[redo], np.zeros(here.size, dtype=bool)
-            again[redo] = True
-            pick = np.flatnonzero(np.repeat(again, counts))
-            sub, sub_starts = columns.take(rows.take(pick), axis=1), np.cumsum(own) - own
-            sub_lo, sub_hi = np.minimum.reduceat(sub, sub_starts, axis=1), np.maximum.reduceat(sub, sub_starts, axis=1)
-            spread = (sub_hi > sub_lo).T
-            draw = np.empty((redo.size, n_feat))
-            draw[np.argsort(here[redo])] = rng.random((redo.size, n_feat))
-            draw[~spread] = -1.0
-            g, k = draw.argmax(axis=1), np.arange(redo.size)
-            f[redo], lo[redo], hi[redo], splits[redo] = g, sub_lo[g, k], sub_hi[g, k], spread.any(axis=1)
-            vals[pick] = sub[np.repeat(g, own), np.arange(pick.size)]
-        part[order] = rng.random(here.size, dtype=np.float32)
         # Rows of a leaf are on neither side of NaN, so they go no further.
         t = np.where(splits, lo + part * (hi - lo), np.float32(np.nan))
-        feature[here[splits]], threshold[here[splits]] = f[splits], t[splits]
-        if not splits.any():
-            break
+        for table, values, unused in ((feature, np.where(splits, f, -1), -1), (threshold, np.where(splits, t, 0), 0)):
+            dealt = np.full(held.size, unused, dtype=table.dtype)
+            dealt[here] = values
+            table[:, _level(level)] = dealt.reshape(n_trees, -1)
         t_of = np.repeat(t, counts)
         left = vals <= t_of
         n_left = np.add.reduceat(left, starts, dtype=np.int64)
-        rows = np.concatenate((rows.take(np.flatnonzero(left)), rows.take(np.flatnonzero(vals > t_of))))
+        rows = np.concatenate((_take(rows, np.flatnonzero(left)), _take(rows, np.flatnonzero(vals > t_of))))
         counts = np.concatenate((n_left, np.where(splits, counts - n_left, 0)))
-        held = np.flatnonzero(counts)
-        root, node = np.tile(root, 2)[held], np.concatenate((2 * node + 1, 2 * node + 2))[held]
-        counts = counts[held]
-    shape = (n_trees, nodes)
-    return feature.reshape(shape), threshold.reshape(shape), size.reshape(shape)
+        some = np.flatnonzero(counts)
+        here, counts = np.concatenate((2 * here, 2 * here + 1))[some], counts[some]
+    return (feature, threshold, size), (np.concatenate(ended), np.concatenate(lengths))
 
 
-def _forest(account: int, drawn: np.ndarray, seed: int):
-    """The trees of one account."""
-    return grow_forest(drawn, np.random.default_rng([seed, account & 0x7FFFFFFF, 1]))
+def _forest(account: int, x: np.ndarray, places: np.ndarray, seed: int):
+    """The trees of one account, and where their rows ended."""
+    return grow_forest(x, places, np.random.default_rng([seed, account & 0x7FFFFFFF, 1]))
 
 
 def fit_forest(features: list[str], n_trees: int = N_TREES, seed: int = SEED):
@@ -135,13 +157,14 @@ def fit_forest(features: list[str], n_trees: int = N_TREES, seed: int = SEED):
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         account = int(pdf["account_id"].iloc[0])
-        drawn = pdf.sort_values(["tree", "slot"])[features].to_numpy(dtype=float).reshape(n_trees, -1, len(features))
-        feature, threshold, size = _forest(account, drawn, seed)
+        drawn = pdf.sort_values(["tree", "slot"])[features].to_numpy(dtype=float)
+        places = np.arange(len(drawn)).reshape(n_trees, -1)
+        (feature, threshold, size), _ = _forest(account, drawn, places, seed)
         return pd.DataFrame(
             {
                 "account_id": account,
                 "tree": np.arange(n_trees, dtype=np.int32),
-                "psi": drawn.shape[1],
+                "psi": places.shape[1],
                 "feature": list(feature),
                 "threshold": list(threshold),
                 "size": list(size),
@@ -151,35 +174,50 @@ def fit_forest(features: list[str], n_trees: int = N_TREES, seed: int = SEED):
     return fit
 
 
-def path_lengths(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Mean path length of each row over all trees (trees in implicit layout)."""
+def path_lengths(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, size: np.ndarray, ended=None) -> np.ndarray:
+    """Mean path length of each row over all trees (trees in implicit layout).
+
+    ``ended`` may give places in the table (trees, rows) whose path lengths are known already.
+    """
     n_trees, nodes = feature.shape
     depth = int(round(math.log2(nodes + 1))) - 1
-    place = np.arange(nodes)
-    length = (np.floor(np.log2(place + 1)) + average_path(size)).ravel()
-    inner = feature.ravel() >= 0
-    column = np.where(inner, feature.ravel(), 0).astype(np.int64)
-    # A row at a leaf stays there: the leaf is its own left child, and no value is above its threshold.
-    slot = np.arange(n_trees * nodes)
-    left = np.where(inner, slot + np.tile(place + 1, n_trees), slot)
-    split = np.where(inner, threshold.ravel(), np.float32(np.inf))
-    x = np.where(np.isnan(x), np.float32(np.inf), x)
+    below = average_path(np.arange(size.max() + 1))
+    # A row at a leaf goes on to the left down to the last level, where it finds the leaf's length.
+    columns, splits, length = [], [], below[size[:, :1]]
+    for level in range(depth):
+        inner = feature[:, _level(level)] >= 0
+        columns.append(np.where(inner, feature[:, _level(level)], 0).astype(np.int64).ravel())
+        splits.append(np.where(inner, threshold[:, _level(level)], np.float32(np.inf)).ravel())
+        length = np.where(np.repeat(inner, 2, axis=1), level + 1 + below[size[:, _level(level + 1)]], np.repeat(length, 2, axis=1))
+    length, n_feat = length.ravel(), x.shape[1]
+    values = np.where(np.isnan(x), np.float32(np.inf), x).ravel()
+
+    def descend(node, first):
+        for column, split in zip(columns, splits):
+            right = _take(values, _take(column, node) + first) > _take(split, node)
+            node = 2 * node + right
+        return _take(length, node)
+
     out = np.empty(x.shape[0])
-    for start in range(0, x.shape[0], _SCORE_CHUNK):
-        values = x[start:start + _SCORE_CHUNK].T
-        n_rows = values.shape[1]
-        values, first, row = values.ravel(), column * n_rows, np.arange(n_rows)
-        node = np.repeat(slot[::nodes, None], n_rows, axis=1)
-        for _ in range(depth):
-            node = left.take(node) + (values.take(first.take(node) + row) > split.take(node))
-        out[start:start + n_rows] = length.take(node).mean(axis=0)
+    if ended is not None:
+        paths = np.full(n_trees * x.shape[0], np.nan)
+        paths[ended[0]] = ended[1]
+        ahead = np.flatnonzero(np.isnan(paths))
+        tree = ahead // x.shape[0]
+        paths[ahead] = descend(tree, (ahead - tree * x.shape[0]) * n_feat)
+        out = paths.reshape(n_trees, -1).mean(axis=0)
+    else:
+        for start in range(0, x.shape[0], _SCORE_CHUNK):
+            first = np.arange(start, min(start + _SCORE_CHUNK, x.shape[0])) * n_feat
+            node = np.repeat(np.arange(n_trees)[:, None], first.size, axis=1)
+            out[start:start + first.size] = descend(node, first).mean(axis=0)
     # The order of a sum depends on the chunk's size; rounded, equal rows get equal scores.
     return out.round(10)
 
 
-def _raw(x: np.ndarray, psi: int, feature: np.ndarray, threshold: np.ndarray, size: np.ndarray) -> np.ndarray:
+def _raw(x: np.ndarray, psi: int, forest, ended=None) -> np.ndarray:
     """Raw scores of rows by trees of ``psi`` rows each."""
-    return -np.power(2.0, -path_lengths(x.astype(np.float32), feature, threshold, size) / average_path([psi])[0])
+    return -np.power(2.0, -path_lengths(x.astype(np.float32), *forest, ended) / average_path([psi])[0])
 
 
 def score_slice(features: list[str]):
@@ -191,7 +229,7 @@ def score_slice(features: list[str]):
         forest = forest.sort_values("tree")
         feature, size = np.stack(forest["feature"].to_numpy()), np.stack(forest["size"].to_numpy())
         threshold = np.stack(forest["threshold"].to_numpy()).astype(np.float32)
-        raw = _raw(rows[features].to_numpy(dtype=float), int(forest["psi"].iloc[0]), feature, threshold, size)
+        raw = _raw(rows[features].to_numpy(dtype=float), int(forest["psi"].iloc[0]), (feature, threshold, size))
         return rows[["entry_id", "account_id", "is_new"]].assign(raw=raw)
 
     return score
@@ -206,7 +244,9 @@ def fit_and_score(features: list[str], n_trees: int = N_TREES, subsample: int =
         stored = np.flatnonzero(~rows.column("is_new").to_numpy())
         stored = stored[np.argsort(rows.column("entry_id").to_numpy()[stored], kind="stable")]
         places = drawn_places(account, len(stored), n_trees, subsample, seed)
-        raw = _raw(x, places.shape[1], *_forest(account, x[stored[places]], seed))
+        forest, ended = _forest(account, x, stored[places], seed)
+        # Among few rows, most were drawn by most trees and need not be led through them again.
+        raw = _raw(x, places.shape[1], forest, ended if len(x) <= 4 * subsample else None)
         return rows.select(["entry_id", "account_id", "is_new"]).append_column("raw", pa.array(raw))
 
     return run

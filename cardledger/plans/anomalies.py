@@ -179,13 +179,13 @@ def incoming_charge_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def anomaly_review(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Score once, then derive the review list and the KPIs from the same scores.
 
-    The scores are checkpointed, so both outputs see one model run; the KPIs
-    (one row per account) are materialised as well.
+    The flagged charges, which both outputs read, are checkpointed, so they see
+    one model run; the KPIs (one row per account) are materialised as well.
     """
     checkpoint_dir(clean.sparkSession)
-    scored = scored_charges(clean).checkpoint(eager=True)
-    kpis = A.anomaly_kpis(clean, scored).checkpoint(eager=True)
-    return _top(scored), kpis
+    flagged = scored_charges(clean).where("is_anomaly").checkpoint(eager=True)
+    kpis = A.anomaly_kpis(clean, flagged).checkpoint(eager=True)
+    return _top(flagged), kpis
 
 
 def anomaly_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardledger.operators import anomalies as A
 from cardledger.operators import forecast as FC
+from cardledger.operators.isolation_forest import drawn_places, grow_forest, path_lengths
 from cardledger.operators.ordering import positions
 from cardledger.plans.anomalies import scored_charges
 
@@ -115,6 +116,17 @@ def test_isolation_forest_guard_and_planted_outliers(spark):
     assert all(r.anomaly_score < 0 for r in scored.filter("is_anomaly").collect())
 
 
+def test_rows_that_grew_a_tree_keep_the_leaf_they_ended_in():
+    rng = np.random.default_rng(13)
+    x = np.column_stack([rng.normal(size=300), rng.integers(0, 7, 300), np.ones(300)]).astype(np.float32)
+    x[:40] = x[0]
+    for n in (30, 256, 300):
+        places = drawn_places(1, n, 20, 256, 42)
+        forest, ended = grow_forest(x[:n], places, np.random.default_rng(1))
+        assert sorted(ended[0]) == sorted((places + np.arange(20)[:, None] * n).ravel())
+        assert (path_lengths(x[:n], *forest, ended) == path_lengths(x[:n], *forest)).all()
+
+
 def _series(spark, values):
     rows = []
     for i, v in enumerate(values):
