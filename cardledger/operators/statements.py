@@ -94,15 +94,15 @@ def _marker_section():
 
 def with_line_checks(lines: DataFrame) -> DataFrame:
     """Add the per-line facts the parser decides on, all as native expressions."""
-    out = lines.withColumns(
-        {
-            "_opens": _marker_section(),
-            "has_month": T.contains_month("line"),
-            "token": T.amount_token("line"),
-            "_toks": T.tokens("line"),
-            "_rest": T.head_rest("line"),
-        }
-    )
+    facts = {
+        "_opens": _marker_section(),
+        "has_month": T.contains_month("line"),
+        "token": T.amount_token("line"),
+        "_toks": T.tokens("line"),
+        "_rest": T.head_rest("line"),
+    }
+    # As one generated row, since Spark would match all patterns again in each filter on plain columns.
+    out = lines.select("*", F.inline(F.array(F.struct(*[fact.alias(name) for name, fact in facts.items()]))))
     out = out.withColumns(
         {
             "is_marker": F.col("_opens").isNotNull(),

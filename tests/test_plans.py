@@ -42,3 +42,9 @@ def test_entry_dates_are_made_from_numbers(spark, data_root):
     plan = _plan(statements.entry_dates(spark, os.path.join(data_root, "sf0.001")))
     assert "make_date" in plan
     assert "format_string" not in plan and "gettimestamp" not in plan
+
+
+def test_patterns_of_a_line_are_matched_once(spark, data_root):
+    plan = statements.combine_statements(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[0-9][0-9,]*") == 1, plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "split(line" in line], plan
